@@ -48,6 +48,12 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.for_all_emails(renter, history.issued_changes(statements))
 
 
+def audit_history(spark: SparkSession, book_dir: str, email: str) -> DataFrame:
+    """The audit rows, newest first, of the one customer who now has this email in the stored customer table."""
+    book = CustomerBook(spark, book_dir)
+    return history.for_email(book.customers.read(), book.audit.read(), email)
+
+
 def customer_renumber_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write customers, rentals and payments with their final customer ids, and report where each customer went."""
     tables = {name: read_table(spark, data_dir, name) for name in ("renter", "rental", "payment")}

@@ -84,17 +84,17 @@ def orders_cutover(
 # Comparing source and replica
 
 
-def orders_validation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Write and return the validation of the replica. A false verdict is logged as an error, or raised if `strict`."""
-    path = f"{output_dir or new_folder(spark, 'validation')}/validation_report"
+def validate_migration(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the validation report of the replica, and fail with it if the verdict is false."""
+    return validate(*_source_and_replica(spark, data_dir), f"{output_dir}/validation_report")
+
+
+def orders_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The report of `validate_migration` whatever its verdict. A false one is logged as an error."""
     try:
-        return validate(*_source_and_replica(spark, data_dir), path)
+        return validate_migration(spark, data_dir, output_dir or new_folder(spark, "validation"))
     except ValidationFailedError as failure:
-        if strict:
-            raise
-        logger.error("%s; see %s", failure, path)
+        logger.error("%s", failure)
         return failure.report
 
 

@@ -10,13 +10,16 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import row_numbers
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.plans.summaries import Summaries
 from tallyhouse.rental import activity, actors, customers, films, report_run, revenue, scheduled, search, stock
+from tallyhouse.rental.extract import extract_all
 from tallyhouse.rental.sql_api import publish_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments, rental_summaries
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.files import write_output
 from tallyhouse.sources.versioned import VersionedTable
@@ -199,6 +202,13 @@ def film_search_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_vectors(read_table(spark, data_dir, "film"))
 
 
+def search_films(spark: SparkSession, data_dir: str, phrase: str) -> DataFrame:
+    """The films whose title or description holds some form of every word of the phrase, best first."""
+    film = read_table(spark, data_dir, "film")
+    found = film.select("film_id", "title").join(search.find_films(search.lexeme_index(film), phrase), "film_id")
+    return found.orderBy(F.desc("hits"), "film_id")
+
+
 # Rentals and stock
 
 
@@ -320,6 +330,20 @@ def film_suggestions_append(
     return _run_at(spark, partial(scheduled.suggest_films, read_table(spark, data_dir, "film")), output_dir, run_times)
 
 
+# Databases and SQL
+
+
+def extract_rental_database(spark: SparkSession, url: str, output_dir: str) -> DataFrame:
+    """Extract the rental tables from the database at a JDBC URL into a data folder, and report what arrived."""
+    return extract_all(Database(spark, url), output_dir)
+
+
+def rental_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement over the rental tables, views and functions."""
+    publish_rental_sql(spark, data_dir)
+    return spark.sql(statement)
+
+
 def _paid_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.paid_films(*read_tables(spark, data_dir, "payment", "rental", "inventory", "film"))
 

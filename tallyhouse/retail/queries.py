@@ -4,33 +4,13 @@ Exports go to `output_dir`. Without one they use a new folder in the cluster's s
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.scratch import new_folder, pin
 from tallyhouse.retail import sales
-from tallyhouse.sources.datasets import read_table, read_tables
+from tallyhouse.retail.warehouse import read_retail
 from tallyhouse.sources.files import read_csv, write_csv
 
-# The warehouse table behind each retail table, and the names that the reports give its columns.
-_WAREHOUSE = {
-    "lines": ("lineitem", ("order_id", "product_id", "line_number", "quantity")),
-    "products": ("part", ("product_id", "product", "category", "price")),
-    "orders": ("orders", ("order_id", "client_id", "sale_date")),
-}
-
-
-def read_retail(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The named retail tables, out of 'lines', 'products', 'orders' and 'clients'."""
-
-    def read(name: str) -> DataFrame:
-        if name == "clients":
-            return _clients(*read_tables(spark, data_dir, "customer", "nation"))
-        table, columns = _WAREHOUSE[name]
-        return read_table(spark, data_dir, table).toDF(*columns)
-
-    return [read(name) for name in names]
-
 
 def retail_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its product, price and total."""
@@ -75,10 +55,3 @@ def retail_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures in one row."""
     return sales.headline_figures(*read_retail(spark, data_dir, "lines", "products", "orders"))
-
-
-def _clients(customer: DataFrame, nation: DataFrame) -> DataFrame:
-    """The warehouse knows no place finer than the nation, so that is reported as a client's city."""
-    places = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city"))
-    located = lookup(customer, places, "c_nationkey", "left")
-    return located.select(F.col("c_custkey").alias("client_id"), F.col("c_name").alias("client"), "city")

@@ -9,12 +9,12 @@ from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.sources.schemas import TABLES
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema of the named table."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """The Parquet files that land in a table's subfolder, as a stream with the table's declared schema.
+
+    By default Spark skips a file that is a week older than the newest it has seen. Here none is too old.
+    """
+    return spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d").parquet(f"{landing_dir}/{table}")
 
 
 def start(
@@ -32,3 +32,14 @@ def start(
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
