@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from typing import Any
 
@@ -17,6 +17,7 @@ from tallyhouse.measures import queries as measures
 from tallyhouse.migration import queries as migration
 from tallyhouse.migration.replica import OutOfSyncError
 from tallyhouse.migration.validation import ValidationFailedError
+from tallyhouse.people import queries as people
 from tallyhouse.quality import queries as quality
 from tallyhouse.rental import queries as rental
 from tallyhouse.retail import queries as retail
@@ -27,9 +28,15 @@ from tallyhouse.streaming import jobs as streaming
 
 logger = logging.getLogger(__name__)
 
-_MODULES = (rental, accounts, quality, market, migration, retail, measures, learning, streaming)
+_MODULES = (rental, accounts, quality, market, migration, retail, people, measures, learning, streaming)
 _WRITERS = {"parquet": write_output, "csv": write_csv, "json": write_json_lines}
 
+
+def _time(text: str) -> datetime:
+    """An ISO date or time, or 'now' for the current time in UTC."""
+    return datetime.now(UTC).replace(tzinfo=None) if text == "now" else datetime.fromisoformat(text)
+
+
 # How a parameter of each type is read from the command line. Parameters of other types keep their defaults.
 _ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
@@ -37,10 +44,10 @@ _ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     bool: {"action": "store_true"},
     Decimal: {"type": Decimal},
-    date: {"type": date.fromisoformat},
-    datetime: {"type": datetime.fromisoformat},
-    datetime | None: {"type": datetime.fromisoformat},
-    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
+    date: {"type": lambda text: _time(text).date()},
+    datetime: {"type": _time},
+    datetime | None: {"type": _time},
+    Sequence[datetime]: {"type": _time, "nargs": "+"},
 }
 
 

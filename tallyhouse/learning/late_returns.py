@@ -58,10 +58,11 @@ def train(rentals: DataFrame, cutoff: datetime, model_dir: str) -> None:
     )
     # Half a rental of each outcome keeps the fit defined when the history is empty or all of one kind.
     even_odds = from_rows(rentals.sparkSession, [(1, 0.0, late, 0.5) for late in (False, True)], _CELLS)
+    # There are at most some hundred habits per duration. One sorted file fixes the order in which they are summed.
     cells = pin(cells.union(even_odds).repartition(1).sortWithinPartitions(*cells.columns))
     examples = cells.select(_features(F.col("habit")), F.col("was_late").cast("double").alias("label"), "weight")
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, maxIter=30).fit(examples)
-    model.write().overwrite().save(f"{model_dir}/regression")
+    model.save(f"{model_dir}/regression")
 
 
 def score(rentals: DataFrame, model_dir: str) -> DataFrame:

@@ -3,16 +3,16 @@
 Films stand on shelves: one per category, and one that holds them all. A film's score for a customer is its share of
 all rentals times the customer's lift for the best of its shelves, which says how much more than others they rent from
 there. Within a shelf, scores thus follow popularity. A customer's exact top list is therefore among the first unseen
-films of the shelves they have used, and customers are never paired with the whole catalog.
+films of the shelves they favor, and customers are never paired with the whole catalog.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import row_numbers, top_per_group
-from tallyhouse.plans.scratch import pin_and_measure
+from tallyhouse.plans.scratch import pin, pin_and_measure
 
 # Lifts are estimated as if each customer had also made this many rentals of average taste.
 PRIOR_RENTALS = 10
@@ -48,22 +48,7 @@ def candidates(rented: DataFrame, n: int) -> DataFrame:
     films = rented.groupBy("film_id", "categories").agg(F.sum("rentals").alias("popularity"))
     shelved = films.select("film_id", "popularity", _shelves())
     slots = row_numbers(shelved, ["shelf", F.desc("popularity"), "film_id"], "slot")
-    shelves = slots.groupBy("shelf").agg(
-        F.min("slot").alias("first"), F.max("slot").alias("end"), (F.sum("popularity") / all_rentals).alias("share")
-    )
-
-    visits = (
-        rented.select("customer_id", "rentals", _shelves())
-        .groupBy("customer_id", "shelf")
-        .agg(F.sum("rentals").alias("rentals"), F.count("*").alias("seen"))
-    )
-    totals = rented.groupBy("customer_id").agg(F.sum("rentals").alias("own_rentals"))
-    lift = (F.col("rentals") / F.col("share") + PRIOR_RENTALS) / (F.col("own_rentals") + PRIOR_RENTALS)
-    # Among a shelf's first `seen + n` films, at least `n` are unseen.
-    last = F.least(F.col("first") + F.col("seen") + (n - 1), F.col("end"))
-    stretches = lookup(visits.join(totals, "customer_id"), shelves, "shelf", keys_like=visits).select(
-        "customer_id", lift.alias("lift"), "first", last.alias("last")
-    )
+    stretches = pin(_stretches(rented, slots, all_rentals, n))
 
     offered = lookup(_slots_of(stretches), slots.drop("shelf"), "slot")
     unseen = offered.join(rented, ["customer_id", "film_id"], "left_anti")
@@ -89,6 +74,26 @@ def _shelves() -> Column:
     return F.explode(F.array_union(F.lit([_ALL_FILMS]), F.coalesce(by_category, F.array()))).alias("shelf")
 
 
+def _stretches(rented: DataFrame, slots: DataFrame, all_rentals: int, n: int) -> DataFrame:
+    """Per customer and shelf: their `lift`, and the `first` and `last` slot that hold their `n` best unseen films.
+
+    Every film has lift 1 on the shelf of all films, so shelves with a lower lift add nothing and are left out.
+    """
+    share = (F.sum("popularity") / all_rentals).alias("share")
+    shelves = pin(slots.groupBy("shelf").agg(F.min("slot").alias("first"), F.max("slot").alias("end"), share))
+    visits = (
+        rented.select("customer_id", "rentals", _shelves())
+        .groupBy("customer_id", "shelf")
+        .agg(F.sum("rentals").alias("rentals"), F.count("*").alias("seen"))
+    )
+    # A customer's busiest shelf is that of all films. The window holds one row per shelf.
+    own_rentals = F.max("rentals").over(Window.partitionBy("customer_id"))
+    lift = (F.col("rentals") / F.col("share") + PRIOR_RENTALS) / (own_rentals + PRIOR_RENTALS)
+    last = F.least(F.col("first") + F.col("seen") + (n - 1), F.col("end"))
+    stretches = lookup(visits, shelves, "shelf").select("customer_id", lift.alias("lift"), "first", last.alias("last"))
+    return stretches.where(F.col("lift") >= 1)
+
+
 def _slots_of(stretches: DataFrame) -> DataFrame:
     """One row for each `slot` from a stretch's `first` to its `last`."""
     blocks = stretches.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_BLOCK))))

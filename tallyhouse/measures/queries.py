@@ -46,7 +46,7 @@ def film_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_partition_sizes(
     spark: SparkSession, data_dir: str, key: str = "customer_id", partitions: int = 4
 ) -> DataFrame:
-    """How many rentals each partition would get in a shuffle by `key`, to judge a key before partitioning by it."""
+    """How many rentals each partition would get in a shuffle by `key`, to assess a key before partitioning by it."""
     return partition_sizes(read_table(spark, data_dir, "rental"), partitions, key)
 
 

@@ -3,11 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.migration.cutover import CutoverLog
 from tallyhouse.migration.replica import KEY, OutOfSyncError, Replica
-from tallyhouse.operators.compare import match_rows
+from tallyhouse.operators.compare import count_differences
 from tallyhouse.sources.literals import from_rows
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -38,7 +37,8 @@ class Migration:
                 self.replica.copy_from(snapshot)
             elif phase == "catch_up":
                 self.replica.apply(log)
-            source_rows, target_rows, differing = self._compare(live)
+                self.replica.table.compact()
+            source_rows, target_rows, differing = count_differences(live, self.replica.read(), KEY)
             if phase == "cutover":
                 if differing:
                     raise OutOfSyncError(f"No cutover: {differing} orders differ between source and target.")
@@ -47,7 +47,3 @@ class Migration:
             entry = (phase, source_rows, target_rows, differing, not differing, self.cutovers.markers.state().rows)
             self.journal.append(from_rows(self.journal.spark, [entry], JOURNAL))
         return self.journal.read()
-
-    def _compare(self, live: DataFrame) -> tuple[int, int, int]:
-        matched = match_rows(live, self.replica.read(), KEY)
-        return tuple(matched.agg(F.count("source"), F.count("target"), F.count_if(F.col("kind") != "equal")).first())

@@ -113,6 +113,11 @@ def orders_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.row_differences(*_source_and_replica(spark, data_dir), KEY)
 
 
+def orders_spot_check(spark: SparkSession, data_dir: str, rows: int) -> DataFrame:
+    """The differences among the given number of lowest ids on each side, which takes no shuffle of either table."""
+    return compare.first_rows_differences(*_source_and_replica(spark, data_dir), KEY, rows)
+
+
 def orders_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that a repair of the replica would make."""
     return changes_between(*_source_and_replica(spark, data_dir))

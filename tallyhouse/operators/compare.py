@@ -68,6 +68,13 @@ def table_checksums(source: DataFrame, target: DataFrame) -> DataFrame:
     return _with_digests(_hashed(source, target).agg(*_sums()))
 
 
+def count_differences(source: DataFrame, target: DataFrame, key: str) -> tuple[int, int, int]:
+    """The rows of each side, and the number of keys that differ. Tables with equal checksums are not joined."""
+    summary = table_checksums(source, target).first()
+    differing = 0 if summary.matches else match_rows(source, target, key).where(F.col("kind") != "equal").count()
+    return summary.source_rows, summary.target_rows, differing
+
+
 def bucket_checksums(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
     """`table_checksums` for each `bucket` of `width` consecutive keys, and for the whole tables as bucket null."""
     toward_zero = F.call_function("div", F.col(key), F.lit(width))

@@ -61,9 +61,9 @@ def relabel(df: DataFrame, column: str, mapping: DataFrame, *, keys_like: DataFr
 
 def _tree_roots(edges: DataFrame) -> DataFrame:
     """For each node with a lower neighbor, where stepping to the lowest neighbor again and again ends."""
-    hooks = pin(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("value")))
+    hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("value"))
     hooked = hooks.select(F.col("node").alias("value"), F.col("node").alias("next"))
-    ends = follow_chains(lookup(hooks, hooked, "value", "left"))
+    ends = follow_chains(lookup(hooks, hooked, "value", "left", keys_like=edges.withColumnRenamed("b", "value")))
     return ends.select("node", F.col("value").alias("component"))
 
 

@@ -19,13 +19,22 @@ def export_people(people: DataFrame, csv_path: str, json_path: str) -> None:
     run_together(people.sparkSession, writes)
 
 
+def people_from_csv(
+    spark: SparkSession, path: str, schema: str | None = None, line_end: str | None = None
+) -> DataFrame:
+    """The people in CSV files, with types inferred unless `schema` declares them. See `read_csv` for `line_end`."""
+    rows = read_csv(spark, path, schema, line_end=line_end)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in as_struct(PERSON)))
+
+
+def people_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """The people in files of JSON lines."""
+    return read_json_lines(spark, path, PERSON)
+
+
 def import_people(
     spark: SparkSession, csv_path: str, json_path: str, csv_schema: str | None = None, *, line_end: str | None = None
 ) -> DataFrame:
-    """The people in both sets of files, led by their `file_format`.
-
-    The types in the CSV are inferred unless `csv_schema` declares them. See `read_csv` for `line_end`.
-    """
-    from_csv = read_csv(spark, csv_path, csv_schema, line_end=line_end)
-    from_csv = from_csv.select(*(F.col(field.name).cast(field.dataType) for field in as_struct(PERSON)))
-    return stack("file_format", {"csv": from_csv, "json": read_json_lines(spark, json_path, PERSON)})
+    """The people in both sets of files, led by their `file_format`."""
+    from_csv = people_from_csv(spark, csv_path, csv_schema, line_end)
+    return stack("file_format", {"csv": from_csv, "json": people_from_json(spark, json_path)})

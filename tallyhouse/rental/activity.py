@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import mean, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_summary, row_numbers_within, top_k, top_k_with_ties
+from tallyhouse.plans.scratch import pin
 from tallyhouse.rental import totals
 
 
@@ -62,13 +63,13 @@ def history(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: D
 
     Paid and unpaid rentals are found apart, because an outer join cannot split a rental with very many payments.
     """
-    rentals = rental.select("customer_id", "rental_id", "rental_date", "inventory_id")
+    titled = lookup(rental, _copy_titles(inventory, film), "inventory_id", "left")
+    rentals = pin(titled.select("customer_id", "rental_id", "rental_date", "title"))
     payments = payment.select("rental_id", "payment_id", "payment_date", "amount")
     unpaid = rentals.join(payments.select("rental_id").distinct(), "rental_id", "left_anti")
     lines = lookup(payments, rentals, "rental_id").unionByName(unpaid, allowMissingColumns=True)
-    titled = lookup(lines, _copy_titles(inventory, film), "inventory_id", "left", keys_like=rental).drop("inventory_id")
     order = [F.desc("rental_date"), "rental_id", "payment_date", "payment_id"]
-    return row_numbers_within(titled, ["customer_id"], order).select(
+    return row_numbers_within(lines, ["customer_id"], order).select(
         "customer_id", "position", "rental_id", "rental_date", "title", "payment_id", "payment_date", "amount"
     )
 

@@ -70,7 +70,8 @@ def film_casts(film: DataFrame, film_actor: DataFrame, capitalized_separator: st
 
 def filmographies(film: DataFrame, film_actor: DataFrame) -> DataFrame:
     """Each actor's films as one text of 'category: title, title' groups; null for an actor without any."""
-    titled = lookup(roles(film_actor), film.select("film_id", "title", "categories"), "film_id", "left", keys_like=film_actor)
+    titles = film.select("film_id", "title", "categories")
+    titled = lookup(roles(film_actor), titles, "film_id", "left", keys_like=film_actor)
     groups = (
         per_category(titled, keep_uncategorized=True)
         .groupBy(*ACTOR, "category")

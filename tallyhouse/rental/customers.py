@@ -165,7 +165,7 @@ def balances(
         film,
         payment.where(F.col("payment_date") <= moment(as_of)),
     )
-    accounts = renter.select("customer_id").join(add_up(entries.drop("booked_at"), "customer_id"), "customer_id", "left")
+    accounts = renter.join(add_up(entries.drop("booked_at"), "customer_id"), "customer_id", "left")
     cents = {name: or_zero(name) for name in ("rental_fees", "late_fees", "paid")}
     cents["balance"] = cents["rental_fees"] + cents["late_fees"] - cents["paid"]
     return accounts.select("customer_id", *(from_cents(value).alias(name) for name, value in cents.items()))

@@ -173,7 +173,8 @@ WITH texts AS (
 )
 SELECT film_id, token, count(*)::INT AS occurrences, string_agg(place, ',' ORDER BY place) AS positions
 FROM hits
-WHERE token NOT IN ('a', 'an', 'and', 'at', 'by', 'for', 'from', 'in', 'is', 'of', 'on', 's', 'the', 'to', 'who', 'with')
+WHERE token NOT IN
+    ('a', 'an', 'and', 'at', 'by', 'for', 'from', 'in', 'is', 'of', 'on', 's', 'the', 'to', 'who', 'with')
 GROUP BY ALL"""
 
 FILM_POPULARITY = """

@@ -18,7 +18,7 @@ from tallyhouse.plans.summaries import Summaries
 from tallyhouse.rental import activity, actors, customers, films, report_run, revenue, scheduled, search, stock
 from tallyhouse.rental.extract import extract_all
 from tallyhouse.rental.sql_api import publish_rental_sql
-from tallyhouse.rental.summaries import MonthlyPayments, rental_summaries
+from tallyhouse.rental.summaries import MonthlyPayments, refresh_revenue, rental_summaries
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.files import write_output
@@ -289,6 +289,12 @@ def category_sales_view(spark: SparkSession, data_dir: str, output_dir: str | No
     return summaries.read("category_sales")
 
 
+def refresh_summaries(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Refresh the stored monthly and film revenue, and show each item's revenue before and after."""
+    table = partial(read_table, spark, data_dir)
+    return refresh_revenue(rental_summaries(spark, output_dir, table, "monthly_revenue", "film_revenue"))
+
+
 def payments_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the payments into a table divided by month, and report what each month holds."""
     payments = MonthlyPayments(spark, f"{output_dir or new_folder(spark, 'payments')}/payment")

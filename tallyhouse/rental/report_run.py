@@ -1,5 +1,7 @@
 """The regular rental analysis: most rented films, best customers, and revenue by category and by rating."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def write_reports(spark: SparkSession, data_dir: str, output_dir: str) -> dict[s
             "categories": revenue.by_category(earnings),
             "ratings": revenue.by_rating(earnings),
         }
-        writes = [lambda name=name: write_output(reports[name], f"{output_dir}/{name}") for name in reports]
+        writes = [partial(write_output, rows, f"{output_dir}/{name}", "overwrite") for name, rows in reports.items()]
         return dict(zip(reports, run_together(spark, writes), strict=True))
 
 

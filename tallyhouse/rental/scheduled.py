@@ -19,7 +19,9 @@ logger = logging.getLogger(__name__)
 
 MAX_TITLE_LENGTH = 255
 
-COUNT_LOG = "id bigint, log_timestamp timestamp_ntz, total_customers bigint, total_rentals bigint, total_payments bigint"
+COUNT_LOG = (
+    "id bigint, log_timestamp timestamp_ntz, total_customers bigint, total_rentals bigint, total_payments bigint"
+)
 CATEGORY_HISTORY = "id bigint, category_name string, film_count bigint, calculated_at timestamp_ntz"
 CUSTOMER_METRICS = (
     "id bigint, customer_id bigint, customer_name string, total_rentals bigint, total_spent decimal(38,2), "

@@ -60,7 +60,9 @@ def search_vectors(film: DataFrame) -> DataFrame:
     entries = F.transform(
         "terms", lambda entry: F.concat(F.lit("'"), entry["term"], F.lit("':"), _comma_separated(entry["positions"]))
     )
-    vectors = grouped.select("film_id", F.size("terms").alias("lexemes"), F.array_join(entries, " ").alias("search_vector"))
+    vectors = grouped.select(
+        "film_id", F.size("terms").alias("lexemes"), F.array_join(entries, " ").alias("search_vector")
+    )
     return film.select("film_id").join(vectors, "film_id", "left").fillna({"lexemes": 0, "search_vector": ""})
 
 

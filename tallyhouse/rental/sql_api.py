@@ -87,6 +87,17 @@ TABLE_FUNCTIONS = {
         LEFT JOIN payment USING (rental_id)
         ORDER BY rental_date DESC, rental_id, payment_date, payment_id""",
     ),
+    "rewards_report": SqlFunction(
+        ("renter", "payment"),
+        f"""(min_purchases INT, min_amount DECIMAL(38,2), run_date DATE) RETURNS TABLE RETURN
+        SELECT * EXCEPT (address, address2, district, postal_code, phone, city_id, city, country)
+        FROM renter LEFT SEMI JOIN (
+            SELECT customer_id FROM payment
+            WHERE trunc(payment_date, 'month') = trunc(add_months(run_date, -{customers.REWARD_MONTHS_BACK}), 'month')
+            GROUP BY customer_id HAVING count(*) > min_purchases AND sum(amount) > min_amount
+        ) USING (customer_id)
+        WHERE assert_true(min_purchases > 0 AND min_amount > 0, 'Both limits must be above zero.') IS NULL""",
+    ),
     "film_in_stock": SqlFunction(("inventory_status",), _COPIES_WHERE.format(condition="in_stock")),
     "film_not_in_stock": SqlFunction(("inventory_status",), _COPIES_WHERE.format(condition="NOT in_stock")),
 }

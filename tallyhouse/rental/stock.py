@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import join_sorted
-from tallyhouse.operators.keys import latest_per_key
 
 # Id lists are written in pieces that each cover 2**20 consecutive ids.
 _PIECE_BITS = 20
@@ -15,14 +14,11 @@ def copy_status(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
     A copy is out while any rental of it is open. Of several open rentals, the latest names the holder.
     """
-    still_out = rental.where(F.col("return_date").isNull()).select("inventory_id", "rental_date", "rental_id", "customer_id")
-    holders = latest_per_key(still_out, ["inventory_id"], ["rental_date", "rental_id"])
+    still_out = rental.where(F.col("return_date").isNull())
+    holder = F.max_by("customer_id", F.struct("rental_date", "rental_id"))
+    holders = still_out.groupBy("inventory_id").agg(holder.alias("held_by"))
     return inventory.join(holders, "inventory_id", "left").select(
-        "inventory_id",
-        "film_id",
-        "store_id",
-        F.col("rental_id").isNull().alias("in_stock"),
-        F.col("customer_id").alias("held_by"),
+        "inventory_id", "film_id", "store_id", F.col("held_by").isNull().alias("in_stock"), "held_by"
     )
 
 

@@ -1,4 +1,7 @@
-"""CSV, JSON lines and Parquet output, with options under which every text survives a write and a read."""
+"""CSV, JSON lines and Parquet output, with options under which every text survives a write and a read.
+
+A writer refuses a folder that already exists, unless it is given Spark's `mode` 'overwrite'.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,9 +22,9 @@ _CSV = {
 _UNUSED_NULL_TOKEN = "\uffff\ufffe"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder's content with the rows as UTF-8 CSV, each file with a header."""
-    df.write.options(**_CSV, timestampNTZFormat=EXACT_JSON["timestampNTZFormat"]).csv(path, mode="overwrite")
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the rows to a folder as UTF-8 CSV, each file with a header."""
+    df.write.options(**_CSV, timestampNTZFormat=EXACT_JSON["timestampNTZFormat"]).csv(path, mode=mode)
 
 
 def read_csv(
@@ -37,9 +40,9 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Replace the folder's content with the rows as one JSON object per line."""
-    df.write.options(**EXACT_JSON).json(path, mode="overwrite")
+def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the rows to a folder as one JSON object per line."""
+    df.write.options(**EXACT_JSON).json(path, mode=mode)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -48,7 +51,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def write_output(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder's content with the rows as Parquet, and return them as read from there."""
-    df.write.parquet(path, mode="overwrite")
+def write_output(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write the rows to a folder as Parquet, and return them as read from there."""
+    df.write.parquet(path, mode=mode)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,63 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import as_images
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.scratch import pin
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import start
 
 TIME_TO_PAY = timedelta(hours=24)
 
-RENTALS = "rental_id bigint, customer_id bigint, rental_date timestamp_ntz, settled boolean"
-EARLY_PAYMENTS = "rental_id bigint, payment_date timestamp_ntz"
+OPEN_ITEMS = "kind string, rental_id bigint, customer_id bigint, rental_date timestamp_ntz, payment_date timestamp_ntz"
 
-
-def as_events(rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Rentals and positive payments as one table or stream, told apart by their `kind`."""
-    paid = payments.where(F.col("amount") > 0).select("rental_id", "payment_date")
-    return stack("kind", {"rental": rentals.select("rental_id", "customer_id", "rental_date"), "payment": paid})
+_COLUMNS = {"rental": ("rental_id", "customer_id", "rental_date"), "payment": ("rental_id", "payment_date")}
 
 
 class UnpaidRentals:
-    """The tables below one folder: every rental seen with whether it is settled, and payments that preceded theirs.
+    """The table of open items below one folder: unsettled rentals, and payments that have not met their rental.
 
     A rental is settled by any payment above zero, whoever made it, from its start until `TIME_TO_PAY` later. It
-    counts as unsettled from its arrival until such a payment arrives, however much later that is.
+    stays open until such a payment arrives, however much later that is. Items that are done with leave the table,
+    so a batch never has to look at them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._rentals = KeyedTable(spark, f"{folder}/rentals", RENTALS, "rental_id")
-        self._early_payments = VersionedTable(spark, f"{folder}/early_payments", EARLY_PAYMENTS)
+        self._open_items = VersionedTable(spark, f"{folder}/open_items", OPEN_ITEMS)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, rentals: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the two streams."""
-        return start(as_events(rentals, payments), self.add_batch, self._checkpoint, every)
+        """Follow the two streams. Each rental is expected once."""
+        return start(_as_items(rentals, payments.where(F.col("amount") > 0)), self._add_batch, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The rentals that nothing has settled so far."""
-        return self._rentals.read().where(~F.col("settled")).drop("settled")
-
-    def add_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Judge the batch's new rentals and the stored ones that its payments are for."""
-        if self._rentals.stored.state().has_reached(batch_id):
-            return
-        payments = events.where(F.col("kind") == "payment").select("rental_id", "payment_date")
-        new = events.where(F.col("kind") == "rental").withColumn("settled", F.lit(False)).select(*self._rentals.columns)
-        stored = self._rentals.read().join(events.select("rental_id").distinct(), "rental_id", "left_semi")
-        rentals = pin(
-            stored.union(new).groupBy("rental_id", "customer_id", "rental_date").agg(F.max("settled").alias("settled"))
-        )
-
-        early = self._early_payments.read()
-        self._early_payments.append(lookup(payments, rentals, "rental_id", "left_anti"), progress=batch_id)
+        return _of_kind(self._open_items.read(), "rental")
 
+    def _add_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        items = self._open_items.read().unionByName(arrived)
+        rentals = _of_kind(items, "rental")
+        payments = lookup(_of_kind(items, "payment"), rentals, "rental_id", "left")
         in_time = F.col("payment_date").between(F.col("rental_date"), F.col("rental_date") + F.lit(TIME_TO_PAY))
-        waiting = rentals.where(~F.col("settled")).drop("settled")
-        paid = lookup(payments.union(early), waiting, "rental_id").where(in_time)
-        settled = paid.select("rental_id", F.lit(True).alias("settled")).distinct()
-        judged = waiting.join(settled, "rental_id", "left").fillna({"settled": False})
-        self._rentals.merge(as_images(judged), progress=batch_id)
+        unsettled = rentals.join(payments.where(in_time).select("rental_id").distinct(), "rental_id", "left_anti")
+        unmatched = payments.where(F.col("rental_date").isNull())
+        self._open_items.replace(_as_items(unsettled, unmatched), progress=batch_id)
+
+
+def _as_items(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    parts = {"rental": rentals, "payment": payments}
+    return stack("kind", {kind: rows.select(*_COLUMNS[kind]) for kind, rows in parts.items()})
+
+
+def _of_kind(items: DataFrame, kind: str) -> DataFrame:
+    return items.where((F.col("kind") == kind) & F.col("rental_id").isNotNull()).select(*_COLUMNS[kind])

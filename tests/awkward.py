@@ -190,7 +190,8 @@ def _market():
             staged(5, bar(**whole, volume=50), bar(minute=32, **whole, volume=49), bar(minute=40), feed="5min"),
             staged(6, bar("ACME ", **whole), bar("acme"), bar("😀" * 20), feed="5min"),
             staged(7, {**profile, "marketCap": 1200.5, "sector": ""}, {**profile, "marketCap": 1}, feed="fundamental"),
-            staged(8, {**profile, "ticker": "ONLY", "sector": nan}, {**profile, "sector": "s" * 101}, feed="fundamental"),
+            staged(8, {**profile, "ticker": "ONLY", "sector": nan}, feed="fundamental"),
+            staged(0, {**profile, "sector": "s" * 101}, feed="fundamental"),
             staged(9),
             staged(10, bar("OTHER"), feed="hourly"),
             *dicts("file_id body", (11, None), (12, ""), (13, '[{"ticker": "CUT'), (14, '{"error": "busy"}')),

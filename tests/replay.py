@@ -21,7 +21,8 @@ def replay_statements(renters, statements):
         key, op, at = change["customer_id"], change["op"], change["changed_at"]
         old = table.get(key)
         if op == "INSERT" and not old:
-            new = change | {"activebool": change["activebool"] is not False, "create_date": at.date(), "last_update": at}
+            defaults = {"activebool": change["activebool"] is not False, "create_date": at.date()}
+            new = change | defaults | {"last_update": at}
         elif op == "UPDATE" and old:
             named = {name: change[name] for name in change["set_columns"] or [] if name in SETTABLE}
             new = old | named | {"last_update": at}
@@ -80,10 +81,11 @@ def random_order_changes(seed, count, truncate_at=None):
     """Made-up changes of thirty orders, a third of them of order 1."""
     draw = random.Random(seed)
     keys = [None, *[1] * 15, *range(30)]
+    operations = ["INSERT", "UPDATE", "UPDATE", "DELETE", "NOOP"]
     return [
         {
             "change_id": number,
-            "op": "TRUNCATE" if number == truncate_at else draw.choice(["INSERT", "UPDATE", "UPDATE", "DELETE", "NOOP"]),
+            "op": "TRUNCATE" if number == truncate_at else draw.choice(operations),
             "order_id": draw.choice(keys),
             "old_order_id": draw.choice(keys) if draw.random() < 0.3 else None,
             "customer_name": draw.choice([None, f"name {number}"]),
@@ -98,4 +100,5 @@ def _image(row):
 
     if row is None:
         return None
-    return json.dumps({name: row[name] for name in CUSTOMER}, separators=(",", ":"), ensure_ascii=False, default=as_text)
+    columns = {name: row[name] for name in CUSTOMER}
+    return json.dumps(columns, separators=(",", ":"), ensure_ascii=False, default=as_text)

@@ -119,7 +119,8 @@ def failing(df: DataFrame) -> DataFrame:
 @contextmanager
 def stopped_at(owner, method: str):
     """Expect the block to be interrupted, as by a crash, when it calls the method."""
-    with patch.object(owner, method, side_effect=InterruptedError("stopped")), pytest.raises(Exception, match="stopped"):
+    crash = InterruptedError("stopped")
+    with patch.object(owner, method, side_effect=crash), pytest.raises(Exception, match="stopped"):
         yield
 
 

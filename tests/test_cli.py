@@ -40,3 +40,19 @@ def test_the_audit_history_is_looked_up_in_a_stored_book(spark, awkward_dir, out
     # The email is one of those made up for the awkward tables.
     assert cli.main(["audit_history", out, " A@EXAMPLE.test "]) == 0
     assert "clerk" in capsys.readouterr().out
+
+
+def test_people_reports_run_on_csv_and_json_files(spark, tmp_path, capsys):
+    # The two people are made up.
+    (tmp_path / "people.csv").write_text("id,name,age,city\n1,Ana,31,Norte\n")
+    (tmp_path / "people.json").write_text('{"id": 2, "name": "Bo", "age": 24, "city": "Sur"}\n')
+    assert cli.main(["older_people", str(tmp_path / "people.csv"), "--city", "Norte"]) == 0
+    assert cli.main(["age_statistics", str(tmp_path / "people.csv")]) == 0
+    assert cli.main(["age_bands", str(tmp_path / "people.json"), "--json-lines"]) == 0
+    assert {"Ana", "31.0", "Joven"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
+def test_seeded_employees_feed_the_salary_report(spark, tiny_dir, out, capsys):
+    assert cli.main(["generate_seed_tables", tiny_dir, "--output-dir", out, "--at", "now"]) == 0
+    assert cli.main(["salary_statistics", f"{out}/employees"]) == 0
+    assert "Engineering" in capsys.readouterr().out

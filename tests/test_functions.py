@@ -103,7 +103,8 @@ def test_only_the_first_character_is_capitalized(spark):
 
 
 def test_joined_text_is_sorted_and_skips_nulls(spark):
-    rows = from_rows(spark, [(1, "b", 1), (1, None, 2), (1, "a", 3), (1, "b", 4), (2, None, 1)], "g int, v string, n int")
+    values = [(1, "b", 1), (1, None, 2), (1, "a", 3), (1, "b", 4), (2, None, 1)]
+    rows = from_rows(spark, values, "g int, v string, n int")
     value = F.col("v")
     lists = rows.groupBy("g").agg(
         text.join_sorted(value), text.join_sorted(value, "|", distinct=True), text.join_sorted(value, "", by=F.col("n"))

@@ -25,18 +25,20 @@ def area_under_curve(risks, outcomes):
 
 class TestLateReturns:
     def test_the_model_beats_ranking_by_duration_on_later_rentals(self, spark, data_dir, out):
-        later = {rental["rental_id"]: (rental, film) for rental, film in film_rentals(data_dir) if rental["rental_date"] >= CUTOFF}
-        outcomes = {
-            key: rental["return_date"] and rental["return_date"] - rental["rental_date"] > timedelta(film["rental_duration"])
-            for key, (rental, film) in later.items()
-        }
+        outcomes, shortest_first = {}, {}
+        for rental, film in film_rentals(data_dir):
+            key, start, end = rental["rental_id"], rental["rental_date"], rental["return_date"]
+            if start >= CUTOFF:
+                outcomes[key] = end and end - start > timedelta(film["rental_duration"])
+                shortest_first[key] = -film["rental_duration"]
         scored = queries.late_return_model(spark, data_dir, out).collect()
         assert {row.rental_id: row.was_late for row in scored} == outcomes
 
         model = area_under_curve({row.rental_id: row.late_probability for row in scored}, outcomes)
-        baseline = area_under_curve({key: -film["rental_duration"] for key, (_, film) in later.items()}, outcomes)
+        baseline = area_under_curve(shortest_first, outcomes)
         assert model > baseline + 0.03
-        assert dict(spark.read.parquet(f"{out}/quality").collect()) == pytest.approx({"model": model, "baseline": baseline})
+        reported = dict(spark.read.parquet(f"{out}/quality").collect())
+        assert reported == pytest.approx({"model": model, "baseline": baseline})
 
     def test_later_returns_and_the_order_of_rows_change_no_probability(self, spark, tiny_dir, tmp_path):
         blinded = [

@@ -62,7 +62,8 @@ def test_a_very_large_file_is_read_whole(spark):
 
 
 def test_the_quarantine_holds_each_reject_once(spark, data_dir, awkward_dir, out):
-    assert_matches_sql(queries.market_quarantine(spark, data_dir).drop("raw_record"), data_dir, duckdb_sql.QUARANTINE_REASONS)
+    quarantine = queries.market_quarantine(spark, data_dir)
+    assert_matches_sql(quarantine.drop("raw_record"), data_dir, duckdb_sql.QUARANTINE_REASONS)
 
     queries.market_load_bars(spark, awkward_dir, out)
     quarantine = queries.market_quarantine(spark, awkward_dir, out)

@@ -24,7 +24,8 @@ few_examples = settings(max_examples=5, deadline=None, database=None, suppress_h
 def skewed(spark):
     """Key 0 and the null key each hold a third of the rows; `value` is mostly null."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 500)
-    return spark.range(0, 30_000, 1, 16).select("id", key.alias("key"), F.when(F.col("id") % 7_001 == 9, F.col("id")).alias("value"))
+    value = F.when(F.col("id") % 7_001 == 9, F.col("id"))
+    return spark.range(0, 30_000, 1, 16).select("id", key.alias("key"), value.alias("value"))
 
 
 def largest_share(df):
@@ -81,7 +82,8 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, as_if_la
 
 
 def test_first_and_latest_rows_stay_whole(spark):
-    rows = from_rows(spark, [("k", 2, None), ("k", 1, "a"), ("k", None, "b"), (None, 1, "c")], "k string, n int, v string")
+    values = [("k", 2, None), ("k", 1, "a"), ("k", None, "b"), (None, 1, "c")]
+    rows = from_rows(spark, values, "k string, n int, v string")
     assert rows_of(first_per_key(rows, ["k"], ["n"])) == in_order([("k", None, "b"), (None, 1, "c")])
     assert rows_of(latest_per_key(rows, ["k"], ["n"])) == in_order([("k", 2, None), (None, 1, "c")])
 
@@ -112,10 +114,10 @@ def test_coercion_of_doubles_and_decimals(spark):
 
 
 def test_length_and_overflow_rules_let_null_pass(spark):
-    rows = from_rows(spark, [(1, "ééé", 99.994), (2, "abcd", 99.995), (3, None, None)], "id int, code string, x double")
-    rules = [constraints.max_length("code", 3), constraints.fits_type("x", "decimal(4,2)")]
+    rows = from_rows(spark, [(1, "ééé", 99.994), (2, "abcd", 99.995), (3, None, None)], "id int, s string, x double")
+    rules = [constraints.max_length("s", 3), constraints.fits_type("x", "decimal(4,2)")]
     assert rows_of(constraints.violations(rows, "id", rules)) == [
-        (2, "code", "too_long", "abcd"),
+        (2, "s", "too_long", "abcd"),
         (2, "x", "overflow", "99.995"),
     ]
 

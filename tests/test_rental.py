@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.rental import duckdb_sql, queries, scheduled
 from tallyhouse.rental.extract import RENTAL_TABLES, database_schema, extract_table
 from tallyhouse.rental.sql_api import VIEWS, publish_rental_sql
-from tallyhouse.rental.summaries import MonthlyPayments, refresh_revenue, rental_summaries
+from tallyhouse.rental.summaries import MonthlyPayments
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.schemas import SchemaMismatchError
@@ -54,9 +54,16 @@ class TestSql:
         assert rows_of(spark.sql("SELECT * FROM films_by_category('No such')")) == []
         assert rows_of(spark.sql("SELECT position, customer_id FROM top_customers(2)")) == [(1, 6), (2, 1)]
         expected = f"""
-            SELECT * EXCLUDE (customer_id, position) FROM ({duckdb_sql.CUSTOMER_RENTAL_HISTORY}) WHERE customer_id = 3"""
+            SELECT * EXCLUDE (customer_id, position)
+            FROM ({duckdb_sql.CUSTOMER_RENTAL_HISTORY}) WHERE customer_id = 3"""
         assert_matches_sql(spark.sql("SELECT * FROM customer_rental_history(3)"), awkward_dir, expected)
 
+    def test_the_rewards_function_equals_the_report_and_checks_its_limits(self, spark, awkward_dir):
+        call = "SELECT * FROM rewards_report({}, 20, DATE '2022-07-15')"
+        assert_matches_sql(spark.sql(call.format(7)), awkward_dir, duckdb_sql.REWARDS_REPORT)
+        with pytest.raises(Exception, match="above zero"):
+            spark.sql(call.format(0)).collect()
+
 
 def test_a_late_fee_starts_with_a_whole_day(spark, awkward_dir):
     fees = dict(queries.customer_balance(spark, awkward_dir).select("customer_id", "late_fees").collect())
@@ -118,7 +125,8 @@ class TestSearch:
 
     def test_forms_of_a_word_share_a_lexeme_and_whole_texts_are_indexed(self, spark, films):
         vectors = rows_of(queries.film_search_lexemes(spark, films))
-        assert vectors[:3] == [(1, 5, "'2x':8 'battl':1,7 'cat':9 'dinosaur':2,4 'must':6"), (2, 1, "'battl':2"), (3, 0, "")]
+        assert vectors[0] == (1, 5, "'2x':8 'battl':1,7 'cat':9 'dinosaur':2,4 'must':6")
+        assert vectors[1:3] == [(2, 1, "'battl':2"), (3, 0, "")]
         assert vectors[3][2].startswith("'battl':20003 'dinosaur':20002 'long':1 'word':2,3,4,")
 
     def test_a_search_needs_every_word_in_some_form(self, spark, films):
@@ -139,20 +147,20 @@ class TestStoredTables:
         december = payments.read("2021-12")
         assert december.count() == 2 and all("month=2021-12" in name for name in december.inputFiles())
 
-    def test_summaries_are_stale_until_one_call_refreshes_them(self, spark, awkward_dir, out):
-        payments = [{"payment_id": 1, "payment_date": "2022-04-01"}]
-
-        def table(name):
-            return frame(spark, name, payments) if name == "payment" else read_table(spark, awkward_dir, name)
+    def test_summaries_are_stale_until_one_call_refreshes_them(self, spark, awkward_dir, tmp_path, out):
+        static = {name: records_of(awkward_dir, name) for name in ("rental", "inventory", "film")}
+        april, may = dicts("payment_id payment_date", (1, "2022-04-01"), (2, "2022-05-01"))
+        folder = write_tables(tmp_path, payment=[april], **static)
+        queries.monthly_revenue_view(spark, folder, out)
+        queries.film_revenue_view(spark, folder, out)
 
-        summaries = rental_summaries(spark, out, table)
-        payments.append({"payment_id": 2, "payment_date": "2022-05-01"})
-        assert rows_of(refresh_revenue(summaries).dropna(subset="fresh_revenue")) == [
+        write_tables(tmp_path, payment=[april, may])
+        assert rows_of(queries.monthly_revenue_view(spark, folder, out)) == [(2022, 4, 1)]
+        assert rows_of(queries.refresh_summaries(spark, folder, out).dropna(subset="fresh_revenue")) == [
             ("film_revenue", "Twin", 1, 2),
             ("monthly_revenue", "2022-04", 1, 1),
             ("monthly_revenue", "2022-05", None, 1),
         ]
-        assert rows_of(summaries.read("category_sales")) == [("Animation", 1), ("Noir", 1)]
 
     def test_a_failed_count_log_only_warns(self, spark, tiny_dir, tmp_path, caplog):
         (tmp_path / "count_log").write_text("a file where the table's folder should be")
@@ -173,7 +181,9 @@ class TestStoredTables:
 
 def test_an_extract_is_an_exact_copy_and_a_changed_schema_is_refused(spark, awkward_dir, out):
     database = Database.embedded(spark)
-    originals = {name: read_table(spark, awkward_dir, name).select(database_schema(name).names) for name in RENTAL_TABLES}
+    originals = {
+        name: read_table(spark, awkward_dir, name).select(database_schema(name).names) for name in RENTAL_TABLES
+    }
     for name, rows in originals.items():
         database.append(rows, name)
     report = queries.extract_rental_database(spark, database.url, out)

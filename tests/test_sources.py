@@ -3,6 +3,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import DELETED, VERSION
@@ -18,7 +19,7 @@ from tests.comparing import in_order, rows_of
 from tests.tables import failing
 
 # Texts made up to trip a careless CSV or JSON writer.
-TRICKY_TEXTS = [None, "", " ", " a ", 'say "hi"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", "\\N", "null", "#1", "ñ星"]
+TEXTS = [None, "", " ", " a ", 'say "hi"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", "\\N", "null", "#1", "ñ星"]
 
 
 def ids(df):
@@ -42,10 +43,12 @@ class TestInputs:
 
 class TestFiles:
     def test_every_text_survives_csv_and_json(self, spark, out):
-        rows = [(text, number, text) for number, text in enumerate(TRICKY_TEXTS)]
+        rows = [(text, number, text) for number, text in enumerate(TEXTS)]
         table = from_rows(spark, rows, "a string, id int, b string")
         files.write_csv(table.limit(1), f"{out}/csv")
-        files.write_csv(table, f"{out}/csv")
+        with pytest.raises(AnalysisException, match="already exists"):
+            files.write_csv(table, f"{out}/csv")
+        files.write_csv(table, f"{out}/csv", "overwrite")
         files.write_json_lines(table, f"{out}/json")
         for schema in (None, table.schema):
             assert rows_of(files.read_csv(spark, f"{out}/csv", schema, line_end="\n")) == in_order(rows)
@@ -125,7 +128,7 @@ class TestDatabase:
 
     def test_tables_and_queries_come_back_unchanged_in_parallel(self, spark, database):
         moment = datetime(2024, 3, 10, 2, 30, 0, 1)
-        rows = [(n, text, Decimal("-0.01"), moment) for n, text in enumerate(TRICKY_TEXTS)] + [(None,) * 4]
+        rows = [(n, text, Decimal("-0.01"), moment) for n, text in enumerate(TEXTS)] + [(None,) * 4]
         database.append(from_rows(spark, rows, "id bigint, t string, d decimal(5,2), ts timestamp_ntz"), "things")
         table = database.read("things", split_by="id")
         assert rows_of(table) == in_order(rows)
@@ -145,7 +148,8 @@ class TestGenerators:
     def test_values_are_uniform_independent_and_in_range(self, spark):
         sales = generators.sales(spark, 20_000)
         extremes = [function(name) for name in sales.columns for function in (F.min, F.max)]
-        assert tuple(sales.agg(*extremes).first()) == (1, 20_000, 1, 8, 1, 8, 1, 5, date(2024, 1, 1), date(2024, 12, 30))
+        limits = tuple(sales.agg(*extremes).first())
+        assert limits == (1, 20_000, 1, 8, 1, 8, 1, 5, date(2024, 1, 1), date(2024, 12, 30))
         pairs = [row["count"] for row in sales.groupBy("client_id", "product_id").count().collect()]
         assert len(pairs) == 64 and 240 < min(pairs) and max(pairs) < 390
 

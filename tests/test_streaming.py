@@ -13,6 +13,7 @@ from tallyhouse.market.store import MarketStore
 from tallyhouse.rental.duckdb_sql import REVENUE_BY_MONTH_AND_CATEGORY
 from tallyhouse.sources.datasets import read_tables
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import jobs, market
 from tallyhouse.streaming.category_revenue import CategoryRevenue
 from tallyhouse.streaming.runner import read_landing
@@ -23,7 +24,8 @@ from tests.tables import bar, dicts, land, staged, stopped_at, write_tables
 
 class TestMarket:
     def test_retries_add_nothing_and_a_bar_a_year_late_is_accepted(self, spark, tmp_path, out):
-        landing = land(tmp_path, staged_files=[staged(1, bar(close=1), bar(None)), staged(2, bar(close=5), feed="5min")])
+        first_files = [staged(1, bar(close=1), bar(None)), staged(2, bar(close=5), feed="5min")]
+        landing = land(tmp_path, staged_files=first_files)
         with stopped_at(MarketStore, "set_aside"):
             jobs.follow_bars(spark, landing, out)
         land(tmp_path, staged_files=[staged(3, bar(close=2), bar(close=3, timestamp="2025-03-05 09:30:00"))])
@@ -108,9 +110,9 @@ def test_rentals_are_settled_by_early_and_late_arrivals_within_the_day(spark, tm
     start, deadline = "2022-03-12 12:00", "2022-03-13 12:00"
     too_early, too_late = "2022-03-12 11:59:59.999999", "2022-03-13 12:00:00.000001"
     assert deliver([1, 2, 3, 4], (1, 1, start), (2, 0, start), (2, -1, start), (5, 1, deadline)) == [2, 3, 4]
-    with stopped_at(KeyedTable, "merge"):
+    with stopped_at(VersionedTable, "_publish"):
         deliver([5], (3, 1, deadline), (4, 1, too_late), (6, 1, too_early), (7, 1, start))
-    assert deliver([1, 6, 7, 8], (1, 1, too_late)) == [2, 4, 6, 8]
+    assert deliver([6, 7, 8], (1, 1, too_late)) == [2, 4, 6, 8]
 
 
 def test_a_late_order_corrects_every_later_sample(spark, as_if_large, tmp_path, out):
