@@ -56,11 +56,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def whole_days_between(start: Column, end: Column) -> Column:
-    """The signed number of full 24-hour periods from `start` to `end`."""
-    return F.extract(F.lit("day"), end - start)
-
-
 def slot_start(time: Column, seconds: int) -> Column:
     """The start of the slot that holds `time` when each day is cut into slots of `seconds`."""
     midnight = time.cast("date").cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from tallyhouse.market.feeds import BAR_VALUES, BARS, FUNDAMENTALS
 from tallyhouse.market.validation import check_records
 from tallyhouse.operators.keys import latest_per_key
 from tallyhouse.sources import folders
+from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.schemas import QUOTE_FIELDS, QUOTE_SLOTS, as_struct
 
 STAGED_BAR = (
@@ -78,10 +79,15 @@ def stage_latest_bars(downloads: DataFrame, folder: str) -> list[str]:
 
 
 def read_staged_bars(spark: SparkSession, folder: str, batches: Collection[str] | None = None) -> DataFrame:
-    """The bars of the named batches, or of all."""
-    folders.require(spark, folder, "Staging folder")
-    bars = spark.read.schema(f"{STAGED_BAR}, batch string").options(**EXACT_JSON, mode="FAILFAST").json(folder)
-    return (bars if batches is None else bars.where(F.col("batch").isin(list(batches)))).drop("batch")
+    """The bars of the named batches, or of all. A batch may be empty, but one that is missing is an error."""
+    paths = [folder]
+    if batches is not None:
+        paths = [folders.partition_folder(spark, folder, "batch", name) for name in batches]
+    for path in paths:
+        folders.require(spark, path, "Staged batch")
+    if not paths:
+        return empty_table(spark, STAGED_BAR)
+    return spark.read.schema(STAGED_BAR).options(**EXACT_JSON, mode="FAILFAST").json(paths).drop("batch")
 
 
 def check_bars(bars: DataFrame) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import band
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.ranking import row_numbers
+from tallyhouse.plans.catalog import sql_view
 
 # Age bands: the age that each stays under, and the band of everybody older.
 AGE_BANDS = ((25, "Joven"), (35, "Adulto"))
 OLDEST_BAND = "Senior"
 
 
+def people_view(people: DataFrame) -> DataFrame:
+    """The people, also offered to SQL as the view `people`."""
+    return sql_view("people", people)
+
+
 def age_statistics(people: DataFrame) -> DataFrame:
     """Count, mean, extremes and sample deviation of ages: with `scope` 'city' per city, and 'all' for everybody."""
     statistics = [

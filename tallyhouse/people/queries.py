@@ -30,4 +30,5 @@ def salary_statistics(spark: SparkSession, employees_path: str) -> DataFrame:
 
 
 def _people(spark: SparkSession, path: str, json_lines: bool) -> DataFrame:
-    return exchange.people_from_json(spark, path) if json_lines else exchange.people_from_csv(spark, path)
+    read = exchange.people_from_json if json_lines else exchange.people_from_csv
+    return ages.people_view(read(spark, path))

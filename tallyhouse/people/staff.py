@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import rounded_mean, sum_money
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_summary
+from tallyhouse.plans.catalog import sql_view
 
 
 def directory(staff: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def directory(staff: DataFrame, cities: DataFrame, countries: DataFrame) -> Data
     return located.select("id", "name", "city", "country", label.alias("label"))
 
 
+def directory_view(staff: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """The `directory`, also offered to SQL as the view `staff_list`."""
+    return sql_view("staff_list", directory(staff, cities, countries))
+
+
 def department_salaries(employees: DataFrame) -> DataFrame:
     """Head count and `salary` statistics, to the cent, per `department`. Best paid first, after those without any."""
     departments = employees.groupBy("department").agg(

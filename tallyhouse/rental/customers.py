@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import band
 from tallyhouse.functions.numbers import from_cents, or_zero, to_cents
 from tallyhouse.functions.text import full_name
-from tallyhouse.functions.times import moment, month_bounds, whole_days_between
+from tallyhouse.functions.times import moment, month_bounds
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import flag_top_k, number_summary, standings, top_k
 from tallyhouse.rental import totals
-from tallyhouse.rental.totals import add_up, average_paid, total_paid
+from tallyhouse.rental.totals import average_paid, total_paid
 from tallyhouse.sources.schemas import CUSTOMER, as_struct
 
 # Loyalty tiers by what a customer paid, as SQL on `{spend}`.
@@ -27,7 +27,10 @@ TIER = "CASE WHEN {spend} < 50 THEN 'Bronze' WHEN {spend} <= 100 THEN 'Silver' E
 LEVELS = ((50, "Bronce"), (100, "Plata"), (200, "Oro"))
 TOP_LEVEL = "VIP"
 
-LATE_FEE_CENTS_PER_DAY = 100
+# The whole days by which a returned rental overran its film's duration, as SQL, and what each of them costs.
+DAYS_LATE = "greatest(extract(DAY FROM return_date - rental_date) - rental_duration, 0)"
+LATE_FEE_PER_DAY = 1
+
 REWARD_MONTHS_BACK = 3
 
 _NAMED = ("customer_id", "first_name", "last_name")
@@ -61,6 +64,12 @@ def spending_rank(customer_spending: DataFrame) -> DataFrame:
     return ranked.select(*customer_spending.columns, "spending_rank", "position")
 
 
+def top_spenders(customer_spending: DataFrame, n: int) -> DataFrame:
+    """The `n` highest rows of `spending`. Here a customer who never paid counts as 0."""
+    counted = customer_spending.withColumn("total_spent", or_zero("total_spent"))
+    return top_k(counted, [F.desc("total_spent"), "customer_id"], n)
+
+
 def spend_quantiles(
     renter: DataFrame, payment: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
@@ -136,38 +145,25 @@ def city_ranking(customer_spend: DataFrame) -> DataFrame:
     return number_summary(cities, [F.desc("total_spent"), "city"])
 
 
-def account_entries(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame) -> DataFrame:
-    """Every charge and payment of a customer, in cents, with the time it is `booked_at`.
-
-    A rental of a known film is booked when it starts: the film's rate, plus a fee for each whole day that it came
-    back late. There is no late fee while a copy is still out.
-    """
-    terms = film.select("film_id", "rental_rate", "rental_duration")
-    copies = lookup(inventory.select("inventory_id", "film_id"), terms, "film_id")
-    days_late = whole_days_between(F.col("rental_date"), F.col("return_date")) - F.col("rental_duration")
-    charges = lookup(rental, copies, "inventory_id").select(
-        "customer_id",
-        F.col("rental_date").alias("booked_at"),
-        to_cents("rental_rate").alias("rental_fees"),
-        (F.greatest(days_late, F.lit(0)).cast("bigint") * LATE_FEE_CENTS_PER_DAY).alias("late_fees"),
-        F.lit(0).alias("paid"),
-    )
-    return charges.union(payment.select("customer_id", "payment_date", F.lit(0), F.lit(0), to_cents("amount")))
-
-
 def balances(
     renter: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """What every customer owes at `as_of`, inclusive: rental fees plus late fees minus payments."""
-    entries = account_entries(
-        rental.where(F.col("rental_date") <= moment(as_of)),
-        inventory,
-        film,
-        payment.where(F.col("payment_date") <= moment(as_of)),
+    """What every customer owes at `as_of`, inclusive: rental fees plus late fees minus payments.
+
+    A rental of a known film is charged when it starts: the film's rate, plus a fee for each whole day that it came
+    back late, even if that was after `as_of`. There is no late fee while a copy is still out.
+    """
+    terms = film.select("film_id", to_cents("rental_rate").alias("rate"), "rental_duration")
+    copies = lookup(inventory.select("inventory_id", "film_id"), terms, "film_id")
+    charged = (
+        lookup(rental.where(F.col("rental_date") <= moment(as_of)), copies, "inventory_id")
+        .groupBy("customer_id")
+        .agg(F.sum("rate").alias("rates"), F.sum(F.expr(DAYS_LATE)).alias("days_late"))
     )
-    accounts = renter.join(add_up(entries.drop("booked_at"), "customer_id"), "customer_id", "left")
-    cents = {name: or_zero(name) for name in ("rental_fees", "late_fees", "paid")}
-    cents["balance"] = cents["rental_fees"] + cents["late_fees"] - cents["paid"]
+    paid = totals.payments_per(payment.where(F.col("payment_date") <= moment(as_of)), "customer_id")
+    cents = {"rental_fees": or_zero("rates"), "late_fees": or_zero("days_late") * (100 * LATE_FEE_PER_DAY)}
+    cents |= {"paid": or_zero("cents"), "balance": cents["rental_fees"] + cents["late_fees"] - or_zero("cents")}
+    accounts = renter.join(charged, "customer_id", "left").join(paid, "customer_id", "left")
     return accounts.select("customer_id", *(from_cents(value).alias(name) for name, value in cents.items()))
 
 

@@ -17,7 +17,7 @@ from tallyhouse.plans.scratch import new_folder
 from tallyhouse.plans.summaries import Summaries
 from tallyhouse.rental import activity, actors, customers, films, report_run, revenue, scheduled, search, stock
 from tallyhouse.rental.extract import extract_all
-from tallyhouse.rental.sql_api import publish_rental_sql
+from tallyhouse.rental.sql_api import publish_rental_sql, run_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments, refresh_revenue, rental_summaries
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
@@ -73,9 +73,9 @@ def customer_spending_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
-    """The customers who paid most, through the SQL table function of the same name."""
+    """The customers who paid most, also offered to SQL as the table function `top_customers`."""
     publish_rental_sql(spark, data_dir, "top_customers")
-    return spark.sql("SELECT * FROM top_customers(:n)", args={"n": n})
+    return customers.top_spenders(spark.table("customer_spending"), n)
 
 
 def customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,8 +346,7 @@ def extract_rental_database(spark: SparkSession, url: str, output_dir: str) -> D
 
 def rental_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a SQL statement over the rental tables, views and functions."""
-    publish_rental_sql(spark, data_dir)
-    return spark.sql(statement)
+    return run_rental_sql(spark, data_dir, statement)
 
 
 def _paid_films(spark: SparkSession, data_dir: str) -> DataFrame:

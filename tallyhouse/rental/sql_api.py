@@ -5,15 +5,17 @@
     spark.sql("SELECT * FROM top_customers(5)")
 """
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.catalog import SqlFunction, View, publish
 from tallyhouse.rental import activity, actors, customers, revenue, stock
+from tallyhouse.rental.extract import RENTAL_TABLES
 
 _PAYMENT_TO_FILM = ("payment", "rental", "inventory", "film")
 
 VIEWS = {
-    "account_entries": View(("rental", "inventory", "film", "payment"), customers.account_entries),
     "actor_info": View(("film", "film_actor"), actors.filmographies),
     "customer_list": View(("renter",), customers.directory),
     "customer_spending": View(("renter", "payment"), customers.spending),
@@ -41,11 +43,14 @@ SCALAR_FUNCTIONS = {
         ("spend_tier", "customer_total_spent"),
         "(who BIGINT) RETURNS STRING RETURN spend_tier(customer_total_spent(who))",
     ),
+    # Keep `as_of` the same for all rows of a query: Spark repeats the rentals once per distinct value.
     "customer_balance": SqlFunction(
-        ("account_entries",),
-        """(who BIGINT, as_of TIMESTAMP_NTZ) RETURNS DECIMAL(38,2) RETURN
-        SELECT coalesce(sum(rental_fees + late_fees - paid), 0) * 0.01
-        FROM account_entries WHERE customer_id = who AND booked_at <= as_of""",
+        _PAYMENT_TO_FILM,
+        f"""(who BIGINT, as_of TIMESTAMP_NTZ) RETURNS DECIMAL(38,2) RETURN
+        (SELECT coalesce(sum(rental_rate + {customers.DAYS_LATE} * {customers.LATE_FEE_PER_DAY}), 0)
+         FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)
+         WHERE customer_id = who AND rental_date <= as_of)
+        - (SELECT coalesce(sum(amount), 0) FROM payment WHERE customer_id = who AND payment_date <= as_of)""",
     ),
     "inventory_holder": SqlFunction(
         ("rental",),
@@ -59,11 +64,13 @@ SCALAR_FUNCTIONS = {
     ),
 }
 
+_REWARD_MONTH = f"trunc(add_months(run_date, -{customers.REWARD_MONTHS_BACK}), 'month')"
+
 _COPIES_WHERE = """(which_film BIGINT, which_store BIGINT) RETURNS TABLE RETURN
     SELECT inventory_id FROM inventory_status WHERE film_id = which_film AND store_id = which_store AND {condition}"""
 
 TABLE_FUNCTIONS = {
-    # LIMIT takes no parameter, but Spark plans this filter on the row number as the same top-k.
+    # LIMIT takes no parameter, but for up to 1,000 rows Spark plans this filter on the row number as the same top-k.
     "top_customers": SqlFunction(
         ("customer_spending",),
         """(list_length INT) RETURNS TABLE RETURN
@@ -93,7 +100,7 @@ TABLE_FUNCTIONS = {
         SELECT * EXCEPT (address, address2, district, postal_code, phone, city_id, city, country)
         FROM renter LEFT SEMI JOIN (
             SELECT customer_id FROM payment
-            WHERE trunc(payment_date, 'month') = trunc(add_months(run_date, -{customers.REWARD_MONTHS_BACK}), 'month')
+            WHERE payment_date >= {_REWARD_MONTH} AND payment_date < add_months({_REWARD_MONTH}, 1)
             GROUP BY customer_id HAVING count(*) > min_purchases AND sum(amount) > min_amount
         ) USING (customer_id)
         WHERE assert_true(min_purchases > 0 AND min_amount > 0, 'Both limits must be above zero.') IS NULL""",
@@ -102,7 +109,16 @@ TABLE_FUNCTIONS = {
     "film_not_in_stock": SqlFunction(("inventory_status",), _COPIES_WHERE.format(condition="NOT in_stock")),
 }
 
+_CATALOG = VIEWS | SCALAR_FUNCTIONS | TABLE_FUNCTIONS
+
 
 def publish_rental_sql(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Offer the named views and functions, or all, to SQL in this session, over the tables in `data_dir`."""
-    publish(spark, data_dir, VIEWS | SCALAR_FUNCTIONS | TABLE_FUNCTIONS, *names)
+    publish(spark, data_dir, _CATALOG, *names)
+
+
+def run_rental_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a statement after offering just the tables, views and functions that it mentions."""
+    if mentioned := set(re.findall(r"\w+", statement.lower())) & {*_CATALOG, *RENTAL_TABLES}:
+        publish_rental_sql(spark, data_dir, *sorted(mentioned))
+    return spark.sql(statement)

@@ -33,6 +33,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def partition_folder(spark: SparkSession, path: str, column: str, value: object) -> str:
+    """The subfolder in which Spark puts the rows with this value of a partition column."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return f"{path}/{naming.getPartitionPathString(column, str(value))}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are absent."""
     file_system, location = resolve(spark, path)

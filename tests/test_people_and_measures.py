@@ -42,6 +42,11 @@ def test_age_statistics_of_several_one_and_nobody(people):
     assert rows_of(ages.age_statistics(people.limit(0))) == [("all", None, 0, None, None, None, None)]
 
 
+def test_sql_over_the_people_equals_the_report(spark, people):
+    report = ages.age_statistics(ages.people_view(people)).where("scope = 'city'").select("city", "mean_age")
+    assert rows_of(spark.sql("SELECT city, avg(age) FROM people GROUP BY city")) == rows_of(report)
+
+
 def test_older_people_are_numbered_from_the_oldest(people):
     listed = ages.older_than_by_scope(people, 25, "Norte").select("scope", "position", "id")
     assert rows_of(listed) == [("all", 1, 3), ("all", 2, 4), ("city", 1, 3)]
@@ -65,12 +70,12 @@ def test_departments_without_salaries_lead_and_means_are_to_the_cent(spark):
 
 
 def test_the_staff_directory_needs_a_known_city(spark):
-    directory = staff.directory(
+    staff.directory_view(
         from_rows(spark, [(1, "Ana", 1), (2, None, 1), (3, "Bo", 2)], "id int, name string, city_id int"),
         from_rows(spark, [(1, "Norte", 1)], "city_id int, city string, country_id int"),
         from_rows(spark, [(1, "Nowhere")], "country_id int, country string"),
     )
-    assert rows_of(directory.select("id", "label")) == [(1, "Ana, Norte, Nowhere"), (2, None)]
+    assert rows_of(spark.sql("SELECT id, label FROM staff_list")) == [(1, "Ana, Norte, Nowhere"), (2, None)]
 
 
 def test_a_city_s_mean_age_is_weighted_by_sales(spark, awkward_dir):

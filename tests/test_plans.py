@@ -83,6 +83,7 @@ class TestPlanShapes:
 
     def test_top_lists_are_cut_before_they_are_gathered(self, spark, tiny_dir):
         assert "TakeOrderedAndProject(limit=6" in plan_of(rental.top_customers(spark, tiny_dir))
+        assert "TakeOrderedAndProject(limit=9" in plan_of(spark.sql("SELECT * FROM top_customers(9)"))
         assert re.search(r"WindowGroupLimit.*Partial", plan_of(rental.top_films_per_category(spark, tiny_dir)))
 
     @pytest.mark.parametrize(

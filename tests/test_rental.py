@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.rental import duckdb_sql, queries, scheduled
-from tallyhouse.rental.extract import RENTAL_TABLES, database_schema, extract_table
+from tallyhouse.rental.extract import RENTAL_TABLES, database_schema, extract_query, extract_table
 from tallyhouse.rental.sql_api import VIEWS, publish_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments
 from tallyhouse.sources.database import Database
@@ -52,7 +52,7 @@ class TestSql:
         assert rows_of(spark.sql("SELECT * FROM film_in_stock(1, 1)")) == [(-3,), (1,), (10_000_000,)]
         assert rows_of(spark.sql("SELECT * FROM film_not_in_stock(1, 1)")) == [(2,)]
         assert rows_of(spark.sql("SELECT * FROM films_by_category('No such')")) == []
-        assert rows_of(spark.sql("SELECT position, customer_id FROM top_customers(2)")) == [(1, 6), (2, 1)]
+        assert_matches_sql(spark.sql("SELECT * FROM top_customers(6)"), awkward_dir, duckdb_sql.TOP_CUSTOMERS)
         expected = f"""
             SELECT * EXCLUDE (customer_id, position)
             FROM ({duckdb_sql.CUSTOMER_RENTAL_HISTORY}) WHERE customer_id = 3"""
@@ -193,6 +193,9 @@ def test_an_extract_is_an_exact_copy_and_a_changed_schema_is_refused(spark, awkw
     for name, rows in originals.items():
         assert rows_of(read_table(spark, out, name).select(rows.columns)) == rows_of(rows)
 
+    refunds = 'SELECT "amount" FROM payment WHERE "amount" < 0'
+    assert rows_of(extract_query(database, refunds, "amount decimal(5,2)", f"{out}/refunds")) == [(-1,)]
+
     database.execute('ALTER TABLE payment DROP COLUMN "amount"')
     with pytest.raises(SchemaMismatchError, match="amount"):
         extract_table(database, "payment", out)
