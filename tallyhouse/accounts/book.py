@@ -11,6 +11,7 @@ from tallyhouse.functions.rows import row_json
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.changes import DELETED, as_images
 from tallyhouse.operators.columns import update_where
+from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.keys import latest_per_key
 from tallyhouse.plans.scratch import pin, scratch_scope
 from tallyhouse.plans.together import run_together
@@ -97,7 +98,7 @@ class CustomerBook:
     def _set_aside_late(self, statements: DataFrame) -> None:
         """Of statements older than the table, copies are dropped; any other can no longer be applied in order."""
         handled = self.audit.read().select("change_id").union(self.skipped.read().select("change_id"))
-        late = statements.distinct().join(handled, "change_id", "left_anti")
+        late = unseen(statements.distinct(), handled, ["change_id"])
         self.skipped.append(late.withColumn("skip_reason", F.lit("arrived_late")))
 
     def _final_images(self, applied: DataFrame) -> DataFrame:

@@ -77,5 +77,6 @@ class Replica:
 
         op = F.col("op")
         action = F.when(op == "INSERT", "inserted").when(op == "UPDATE", "updated").when(op == "DELETE", "deleted")
-        outcomes = repaired.join(change_set.select(KEY, "op"), KEY, "full")
+        changed = change_set.select(KEY, "op")
+        outcomes = repaired.join(changed, KEY, "left").unionByName(change_set.where(op == "DELETE"))
         return outcomes.select(KEY, action.otherwise("kept").alias("action"), *VALUES)

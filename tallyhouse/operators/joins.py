@@ -1,10 +1,11 @@
-"""Joining many rows to one, when a few keys may hold most of them.
+"""Joins that choose their way by the size of each side and the weight of its keys.
 
-A report that only needs totals should aggregate by the join key first, which leaves no hot key. `lookup` is for
+A report that only needs totals should aggregate by the join key first, which leaves no hot key. These joins are for
 results that keep every row.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def lookup(
     return facts.join(right, matches, how).drop("_key", "_salt", "_copy")
 
 
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `stored`, which is unique on the keys.
+
+    An anti join can only broadcast its right side. So for a small batch against a large table, the table is first
+    narrowed to the batch's keys. It is then only scanned, not shuffled, and what is left is no larger than the batch.
+    """
+    keys = list(keys)
+    known, wanted = stored.select(keys), rows.select(keys)
+    if not fits_broadcast(known) and fits_broadcast(wanted):
+        known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi"))
+    return rows.join(known, keys, "left_anti")
+
+
 def _tasks_per_hot_key(keys: DataFrame, key: str) -> dict[int, int]:
     """For the hash of each key that would fill more than half a shuffle partition, how many tasks should share it."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))

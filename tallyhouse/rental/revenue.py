@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.ranking import number_summary, top_per_group
+from tallyhouse.plans.sizes import fits_broadcast
 from tallyhouse.rental import totals
 from tallyhouse.rental.films import per_category
 from tallyhouse.rental.totals import add_up, average_paid, total_paid
@@ -57,15 +58,21 @@ def by_month(payment: DataFrame) -> DataFrame:
 
 
 def by_month_and_category(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """Revenue and number of payments per calendar month of payment and film category."""
+    """Revenue and number of payments per calendar month of payment and film category.
+
+    The totals entering a join never outnumber the payments. If those can be broadcast, as a stream's batch usually
+    can, so can the totals, and the three other tables are scanned without being shuffled.
+    """
     month = [F.year("payment_date").alias("year"), F.month("payment_date").alias("month")]
     running = totals.payments_per(payment, *month, "rental_id")
+    is_small = fits_broadcast(payment)
     for parent, key, next_key in (
         (rental, "rental_id", "inventory_id"),
         (inventory, "inventory_id", "film_id"),
         (per_category(film), "film_id", "category"),
     ):
-        running = add_up(running.join(parent.select(key, next_key), key).drop(key), "year", "month", next_key)
+        joined = parent.select(key, next_key).join(F.broadcast(running) if is_small else running, key)
+        running = add_up(joined.drop(key), "year", "month", next_key)
     return running.select("year", "month", "category", total_paid().alias("revenue"), "payments")
 
 

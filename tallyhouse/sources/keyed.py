@@ -26,7 +26,7 @@ class KeyedTable:
         bookkeeping = as_struct(f"{VERSION} bigint, {DELETED} boolean, {_WRITE} int")
         self.key = key
         self.columns = declared.names
-        self.stored = VersionedTable(spark, path, StructType(declared.fields + bookkeeping.fields))
+        self.stored = VersionedTable(spark, path, StructType(declared.fields + bookkeeping.fields), pack_after=None)
         self._compact_after = compact_after
 
     def replace(self, rows: DataFrame, *, check: Callable[[DataFrame], None] | None = None) -> None:

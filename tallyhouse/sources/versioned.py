@@ -23,7 +23,7 @@ from tallyhouse.sources.schemas import as_struct, require_schema
 
 
 class TableState(NamedTuple):
-    """A table after `version` writes: the folders of its last replacement and of the appends since, and their rows."""
+    """A table after `version` writes: the folders of its base and of the appends since, and their number of rows."""
 
     version: int = 0
     base: Sequence[str] = ()
@@ -40,13 +40,15 @@ class VersionedTable:
     """The table in folder `path`.
 
     A write may state its `progress`: how far into its input the writer has come, such as a stream's batch id.
-    A write that gets no further than an earlier one is a replay and is skipped.
+    A write that gets no further than an earlier one is a replay and is skipped. Every `pack_after` appends are
+    rewritten as one folder of the base, so that a stream does not leave the table in countless small pieces.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, pack_after: int | None = 256):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
+        self._pack_after = pack_after
 
     def state(self) -> TableState:
         """The newest published state. It is found by bisection, since a stream can leave very many."""
@@ -82,19 +84,25 @@ class VersionedTable:
     ) -> None:
         """Make `rows` the whole table. `check` sees the written rows and can raise to keep them unpublished."""
         state = self.state()
-        if not state.has_reached(progress):
-            name, count = self._write(rows, state)
-            if check:
-                check(self.scan([name]))
-            self._publish(state._replace(base=[name], appends=[], rows=count), progress)
+        if state.has_reached(progress):
+            return
+        name, count = self._write(rows, state)
+        if check:
+            check(self.scan([name]))
+        self._publish(state._replace(base=[name], appends=[], rows=count), progress)
 
     def append(self, rows: DataFrame, *, progress: int | None = None) -> None:
         """Add the rows, creating the table if it is absent."""
         state = self.state()
-        if not state.has_reached(progress):
-            name, count = self._write(rows, state)
-            appends = [*state.appends, name] if count else state.appends
-            self._publish(state._replace(appends=appends, rows=state.rows + count), progress)
+        if state.has_reached(progress):
+            return
+        name, count = self._write(rows, state)
+        if count:
+            state = state._replace(appends=[*state.appends, name], rows=state.rows + count)
+        if self._pack_after and len(state.appends) >= self._pack_after:
+            packed, _ = self._write(self.scan(state.appends), state)
+            state = state._replace(base=[*state.base, packed], appends=[])
+        self._publish(state, progress)
 
     def append_numbered(
         self, rows: DataFrame, id_column: str, order: Sequence[Column | str], *, progress: int | None = None

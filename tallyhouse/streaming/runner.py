@@ -12,9 +12,11 @@ from tallyhouse.sources.schemas import TABLES
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files that land in a table's subfolder, as a stream with the table's declared schema.
 
-    By default Spark skips a file that is a week older than the newest it has seen. Here none is too old.
+    Files that must be taken together can land as one folder. By default Spark skips a file that is a week older than
+    the newest it has seen; here none is too old.
     """
-    return spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d").parquet(f"{landing_dir}/{table}")
+    reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.parquet(f"{landing_dir}/{table}")
 
 
 def start(

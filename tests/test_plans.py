@@ -8,10 +8,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.migration import queries as migration
+from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.scratch import pin, scratch_scope, shared_root
 from tallyhouse.plans.summaries import NotPopulatedError, Summaries
 from tallyhouse.plans.together import run_together
 from tallyhouse.rental import queries as rental
+from tallyhouse.rental.revenue import by_month_and_category
+from tallyhouse.sources.datasets import read_tables
 from tests.comparing import rows_of
 from tests.tables import failing, settings
 
@@ -62,6 +65,21 @@ class TestSummaries:
             assert rows_of(summaries.read("numbers")) == [(0,)]
 
 
+class TestSmallBatches:
+    """A small batch must not make Spark shuffle the large tables that it meets."""
+
+    def test_finding_unseen_keys(self, spark):
+        new = unseen(spark.range(-2, 2), spark.range(10_000_000), ["id"])
+        assert "hashpartitioning" not in plan_of(new)
+        assert sorted(row.id for row in new.collect()) == [-2, -1]
+
+    def test_tracing_payments_to_categories(self, spark, data_dir):
+        payment, *static = read_tables(spark, data_dir, "payment", "rental", "inventory", "film")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+            assert plan_of(by_month_and_category(payment.limit(5), *static)).count("BroadcastHashJoin") == 3
+            assert "Broadcast" not in plan_of(by_month_and_category(payment, *static))
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestPlanShapes:
     def test_category_revenue_reads_only_the_columns_it_needs(self, spark, tiny_dir):

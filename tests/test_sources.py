@@ -94,6 +94,13 @@ class TestVersionedTable:
             table.append_numbered(spark.range(size).toDF("n"), "id", ["n"])
         assert (ids(table.read()), table.state().version) == ([1, 2, 3, 4, 5], 5)
 
+    def test_many_appends_are_packed_into_few_folders(self, spark, out):
+        table = VersionedTable(spark, out, "id bigint", pack_after=2)
+        for number in range(5):
+            table.append(series(spark, number, number))
+        state = table.state()
+        assert (ids(table.read()), state.rows, len(state.base), len(state.appends)) == ([0, 1, 2, 3, 4], 5, 2, 1)
+
     def test_a_second_writer_is_refused(self, spark, table):
         with pytest.raises(FileExistsError):
             table.replace(series(spark, 1, 1), check=lambda _: table.append(series(spark, 2, 2)))
@@ -111,7 +118,7 @@ def test_a_keyed_table_keeps_the_highest_version_through_compaction(spark, out):
 
 
 def test_a_partitioned_table_adds_only_unseen_keys_and_lists_only_what_is_asked(spark, out):
-    table = PartitionedTable(spark, out, "id int, day date", "day")
+    table = PartitionedTable(spark, out, "id int, day date", "day", ["id"])
     monday, tuesday = date(2026, 3, 9), date(2026, 3, 10)
     for rows in ([(1, monday)], [(1, monday), (2, monday), (3, tuesday)]):
         table.insert_if_absent(from_rows(spark, rows, table.schema), ["id"], [monday, tuesday])
