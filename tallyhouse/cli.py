@@ -47,6 +47,7 @@ _ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     date: {"type": lambda text: _time(text).date()},
     datetime: {"type": _time},
     datetime | None: {"type": _time},
+    Sequence[str]: {"nargs": "+"},
     Sequence[datetime]: {"type": _time, "nargs": "+"},
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.migration import monitoring
 from tallyhouse.migration.cutover import ATTEMPT, CutoverLog
 from tallyhouse.migration.phases import Migration
-from tallyhouse.migration.replica import KEY, Replica, changes_between
+from tallyhouse.migration.replica import KEY, OutOfSyncError, Replica, changes_between
 from tallyhouse.migration.validation import ValidationFailedError, validate
 from tallyhouse.operators import compare
 from tallyhouse.operators.changes import apply_changes
@@ -61,6 +61,17 @@ def orders_migration_run(
         return migration.run(snapshot, log, pin(apply_changes(snapshot, log, KEY)), at or datetime.now(UTC), user)
 
 
+def cut_over(
+    spark: SparkSession, data_dir: str, output_dir: str, user: str, at: datetime | None = None, force: bool = False
+) -> DataFrame:
+    """Record the switch to the replica. Unless forced, fail instead if it differs from the source."""
+    source, replica = _source_and_replica(spark, data_dir)
+    attempt = CutoverLog(spark, output_dir).attempt(source, replica, at or datetime.now(UTC), user, force=force)
+    if not attempt.recorded:
+        raise OutOfSyncError("No cutover: the replica differs from the source.")
+    return from_rows(spark, [attempt], ATTEMPT)
+
+
 def orders_cutover(
     spark: SparkSession,
     data_dir: str,

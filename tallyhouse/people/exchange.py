@@ -1,5 +1,6 @@
 """People as files: UTF-8 CSV with a header, and JSON lines."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tallyhouse.plans.together import run_together
 from tallyhouse.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
 from tallyhouse.sources.schemas import as_struct
 
+FIELDS = ("id", "name", "age", "city")
 PERSON = "id bigint, name string, age int, city string"
 
 
@@ -19,22 +21,18 @@ def export_people(people: DataFrame, csv_path: str, json_path: str) -> None:
     run_together(people.sparkSession, writes)
 
 
-def people_from_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_end: str | None = None
-) -> DataFrame:
-    """The people in CSV files, with types inferred unless `schema` declares them. See `read_csv` for `line_end`."""
-    rows = read_csv(spark, path, schema, line_end=line_end)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in as_struct(PERSON)))
-
-
-def people_from_json(spark: SparkSession, path: str) -> DataFrame:
-    """The people in files of JSON lines."""
-    return read_json_lines(spark, path, PERSON)
+def as_people(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Rows with inferred types as people. `fields` are the names that the files give to id, name, age and city."""
+    columns = zip(fields, as_struct(PERSON), strict=True)
+    return rows.select(*(F.col(name).cast(column.dataType).alias(column.name) for name, column in columns))
 
 
 def import_people(
     spark: SparkSession, csv_path: str, json_path: str, csv_schema: str | None = None, *, line_end: str | None = None
 ) -> DataFrame:
-    """The people in both sets of files, led by their `file_format`."""
-    from_csv = people_from_csv(spark, csv_path, csv_schema, line_end)
-    return stack("file_format", {"csv": from_csv, "json": people_from_json(spark, json_path)})
+    """The people in both sets of files, led by their `file_format`.
+
+    The types in the CSV are inferred unless `csv_schema` declares them. See `read_csv` for `line_end`.
+    """
+    from_csv = as_people(read_csv(spark, csv_path, csv_schema, line_end=line_end))
+    return stack("file_format", {"csv": from_csv, "json": read_json_lines(spark, json_path, PERSON)})

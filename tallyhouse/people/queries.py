@@ -1,26 +1,42 @@
-"""The reports on people and staff, run on files. People are read from CSV, or from JSON lines if so told."""
+"""The reports on people and staff, run on files.
+
+People are read from CSV or, with `json_lines`, from JSON lines. `fields` names their id, name, age and city there.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.people import ages, exchange, staff
+from tallyhouse.people import ages, staff
+from tallyhouse.people.exchange import FIELDS, as_people
 from tallyhouse.sources import folders
+from tallyhouse.sources.files import read_csv, read_json_lines
 
 
-def age_statistics(spark: SparkSession, people_path: str, json_lines: bool = False) -> DataFrame:
+def age_statistics(
+    spark: SparkSession, people_path: str, json_lines: bool = False, fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """Count, mean, extremes and spread of people's ages, per city and for everybody."""
-    return ages.age_statistics(_people(spark, people_path, json_lines))
+    return ages.age_statistics(_people(spark, people_path, json_lines, fields))
 
 
-def age_bands(spark: SparkSession, people_path: str, json_lines: bool = False) -> DataFrame:
+def age_bands(
+    spark: SparkSession, people_path: str, json_lines: bool = False, fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """The number of people per city and age band."""
-    return ages.age_bands(_people(spark, people_path, json_lines))
+    return ages.age_bands(_people(spark, people_path, json_lines, fields))
 
 
 def older_people(
-    spark: SparkSession, people_path: str, age: int = 30, city: str | None = None, json_lines: bool = False
+    spark: SparkSession,
+    people_path: str,
+    age: int = 30,
+    city: str | None = None,
+    json_lines: bool = False,
+    fields: Sequence[str] = FIELDS,
 ) -> DataFrame:
     """The people above an age, everywhere or in one city, numbered from the oldest."""
-    return ages.older_than(_people(spark, people_path, json_lines), age, city)
+    return ages.older_than(_people(spark, people_path, json_lines, fields), age, city)
 
 
 def salary_statistics(spark: SparkSession, employees_path: str) -> DataFrame:
@@ -29,6 +45,6 @@ def salary_statistics(spark: SparkSession, employees_path: str) -> DataFrame:
     return staff.department_salaries(spark.read.parquet(employees_path))
 
 
-def _people(spark: SparkSession, path: str, json_lines: bool) -> DataFrame:
-    read = exchange.people_from_json if json_lines else exchange.people_from_csv
-    return ages.people_view(read(spark, path))
+def _people(spark: SparkSession, path: str, json_lines: bool, fields: Sequence[str]) -> DataFrame:
+    read = read_json_lines if json_lines else read_csv
+    return ages.people_view(as_people(read(spark, path), fields))

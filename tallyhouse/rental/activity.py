@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import mean, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_summary, row_numbers_within, top_k, top_k_with_ties
+from tallyhouse.operators.totals import add_up, roll_up
 from tallyhouse.plans.scratch import pin
 from tallyhouse.rental import totals
 
@@ -39,13 +40,13 @@ def per_hour(rental: DataFrame) -> DataFrame:
 
 def mean_days_out(rental: DataFrame) -> DataFrame:
     """One row: the mean number of calendar days between rental and return. Open rentals do not count."""
-    return _days_out(rental).select(mean(F.col("days"), F.col("returned")).alias("mean_days"))
+    return add_up(_days_out(rental)).select(mean(F.col("days"), F.col("returned")).alias("mean_days"))
 
 
 def longest_kept(film: DataFrame, inventory: DataFrame, rental: DataFrame, n: int = 10) -> DataFrame:
     """The `n` titles that stay out for most calendar days on average, beside the mean of all rentals."""
-    per_film = totals.copies_to_films(_days_out(rental, "inventory_id"), inventory)
-    per_title = totals.roll_up(per_film, film, "film_id", "title")
+    per_film = totals.per_film(_days_out(rental, "inventory_id"), inventory)
+    per_title = roll_up(per_film, film, "film_id", "title")
     means = per_title.select("title", mean(F.col("days"), F.col("returned")).alias("mean_days"))
     leaders = top_k(means, [F.desc("mean_days"), "title"], n)
     return leaders.withColumn("overall_mean_days", mean_days_out(rental).scalar())
@@ -80,7 +81,7 @@ def _rented_films(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> D
 
 def _days_out(rental: DataFrame, *keys: str) -> DataFrame:
     days = F.datediff("return_date", "rental_date")
-    return rental.groupBy(*keys).agg(F.sum(days).alias("days"), F.count(days).alias("returned"))
+    return rental.select(*keys, days.alias("days"), days.isNotNull().cast("int").alias("returned"))
 
 
 def _copy_titles(inventory: DataFrame, film: DataFrame) -> DataFrame:

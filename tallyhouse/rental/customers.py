@@ -16,6 +16,7 @@ from tallyhouse.functions.text import full_name
 from tallyhouse.functions.times import moment, month_bounds
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import flag_top_k, number_summary, standings, top_k
+from tallyhouse.operators.totals import add_up
 from tallyhouse.rental import totals
 from tallyhouse.rental.totals import average_paid, total_paid
 from tallyhouse.sources.schemas import CUSTOMER, as_struct
@@ -98,7 +99,8 @@ def tiers(renter: DataFrame, payment: DataFrame, rental: DataFrame) -> DataFrame
 
 def rental_revenue(renter: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
     """Number, sum and mean of the payments for each customer's rentals. A rental paid twice counts twice."""
-    return renter.join(totals.payments_through_rentals(payment, rental, "customer_id"), "customer_id").select(
+    earned = add_up(totals.payments_through_rentals(payment, rental, "customer_id"), "customer_id")
+    return renter.join(earned, "customer_id").select(
         *_NAMED, "email", "payments", total_paid().alias("total_spent"), average_paid().alias("average_payment")
     )
 
@@ -123,7 +125,8 @@ def vips(revenue: DataFrame, more_payments_than: int = 30, more_spent_than: Deci
 
 def metrics(renter: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
     """Rentals and their revenue for every customer. A rental counts once per payment, and once if unpaid."""
-    return renter.join(totals.rental_lines_per(payment, rental, "customer_id"), "customer_id", "left").select(
+    rented = add_up(totals.rental_lines(payment, rental, "customer_id"), "customer_id")
+    return renter.join(rented, "customer_id", "left").select(
         "customer_id",
         full_name().alias("customer_name"),
         or_zero("rentals").alias("total_rentals"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.partitions import cached
+from tallyhouse.operators.totals import add_up
 from tallyhouse.plans.together import run_together
 from tallyhouse.rental import activity, customers, revenue
-from tallyhouse.rental.totals import add_up
 from tallyhouse.sources.datasets import read_tables
 from tallyhouse.sources.files import write_output
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.ranking import number_summary, top_per_group
+from tallyhouse.operators.totals import add_up, roll_up
 from tallyhouse.plans.sizes import fits_broadcast
 from tallyhouse.rental import totals
 from tallyhouse.rental.films import per_category
-from tallyhouse.rental.totals import add_up, average_paid, total_paid
+from tallyhouse.rental.totals import average_paid, total_paid
 
 
 def paid_films(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def category_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
 
 def by_title(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """Rentals and revenue of every title, rented or not. A rental counts once per payment, and once if unpaid."""
-    per_film = totals.copies_to_films(totals.rental_lines_per(payment, rental, "inventory_id"), inventory)
+    per_film = totals.per_film(totals.rental_lines(payment, rental, "inventory_id"), inventory)
     per_title = add_up(film.join(per_film, "film_id", "left").select("title", "rentals", "cents"), "title")
     return per_title.select("title", or_zero("rentals").alias("rentals"), total_paid().alias("revenue"))
 
@@ -84,8 +85,8 @@ def by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> Dat
         F.concat("store_city", F.lit(","), "store_country").alias("store"),
         full_name("manager_first_name", "manager_last_name").alias("manager"),
     )
-    per_copy = totals.payments_through_rentals(payment, rental, "inventory_id")
-    per_store = totals.roll_up(per_copy, stores, "inventory_id", "store_id", "store", "manager")
+    paid_copies = totals.payments_through_rentals(payment, rental, "inventory_id")
+    per_store = roll_up(paid_copies, stores, "inventory_id", "store_id", "store", "manager")
     return per_store.select("store_id", "store", "manager", total_paid().alias("total_sales"))
 
 

@@ -1,24 +1,10 @@
-"""Rolling measures up the chain from payment to rental, copy and film.
-
-Each step aggregates by the next key before it joins. Both sides of every join are then unique on the key, so a hot
-rental, copy, film or customer never overloads a task, and each join reuses the shuffle of the aggregate before it.
-Rows whose link dangles drop out at the step that follows it.
-"""
+"""Totals along the chain from payment to rental, copy and film. Rows whose link dangles drop out at that link."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import from_cents, mean, to_cents
-
-
-def add_up(df: DataFrame, *keys: str) -> DataFrame:
-    """Sum all other columns per key."""
-    return df.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in df.columns if name not in keys))
-
-
-def roll_up(totals: DataFrame, parent: DataFrame, key: str, *by: str) -> DataFrame:
-    """Regroup totals per `key` by the columns `by` of the parent row that the key names."""
-    return add_up(totals.join(parent.select(key, *by), key).drop(key), *by)
+from tallyhouse.operators.totals import follow_key, roll_up
 
 
 def payments_per(payment: DataFrame, *keys: Column | str) -> DataFrame:
@@ -27,19 +13,20 @@ def payments_per(payment: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def payments_through_rentals(payment: DataFrame, rental: DataFrame, key: str) -> DataFrame:
-    """`cents` and `payments` per column `key` of the rental that was paid for, whoever paid."""
-    return roll_up(payments_per(payment, "rental_id"), rental, "rental_id", key)
+    """The measures `cents` and `payments` under column `key` of the rental that was paid for, whoever paid."""
+    measures = payment.select("rental_id", to_cents("amount").alias("cents"), F.lit(1).alias("payments"))
+    return follow_key(measures, rental, "rental_id", key)
 
 
 def payments_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """`cents` and `payments` per `film_id` of the rented copy."""
-    return copies_to_films(payments_through_rentals(payment, rental, "inventory_id"), inventory)
+    return per_film(payments_through_rentals(payment, rental, "inventory_id"), inventory)
 
 
-def rental_lines_per(payment: DataFrame, rental: DataFrame, key: str) -> DataFrame:
-    """`cents` and `rentals` per column `key` of the rental. A rental counts once per payment, and once if unpaid."""
+def rental_lines(payment: DataFrame, rental: DataFrame, key: str) -> DataFrame:
+    """Each rental's `cents` and `rentals` under its column `key`. It counts once per payment, and once if unpaid."""
     lines = rental.join(payments_per(payment, "rental_id"), "rental_id", "left")
-    return add_up(lines.select(key, "cents", F.coalesce("payments", F.lit(1)).alias("rentals")), key)
+    return lines.select(key, "cents", F.coalesce("payments", F.lit(1)).alias("rentals"))
 
 
 def rentals_per(rental: DataFrame, *keys: Column | str) -> DataFrame:
@@ -49,12 +36,12 @@ def rentals_per(rental: DataFrame, *keys: Column | str) -> DataFrame:
 
 def rentals_per_film(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """The number of `rentals` per `film_id` of the rented copy."""
-    return copies_to_films(rentals_per(rental, "inventory_id"), inventory)
+    return per_film(rental.select("inventory_id", F.lit(1).alias("rentals")), inventory)
 
 
-def copies_to_films(totals: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Regroup totals per `inventory_id` by `film_id`."""
-    return roll_up(totals, inventory, "inventory_id", "film_id")
+def per_film(measures: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Measures under an `inventory_id`, added up per `film_id`."""
+    return roll_up(measures, inventory, "inventory_id", "film_id")
 
 
 def total_paid() -> Column:

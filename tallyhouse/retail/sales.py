@@ -5,7 +5,7 @@ price), `orders` (order_id, client_id, sale_date) and `clients` (client_id, clie
 
 A sale is a line with its product, and its total is quantity times price. Lines that find no product, or no order or
 client where one is needed, drop out. NaN and infinite numbers count as missing: such a sale is counted, but is left
-out of sums and means. Sales are added up by a join's key before the join, so a hot key never overloads a task.
+out of sums and means. Before a join that shuffles, sales are added up by its key, so none overloads a task.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import finite, mean
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.totals import follow_key
 
 # The months of each season. All others, and sales without a date, belong to the last.
 SEASONS = {"Invierno": (12, 1, 2), "Primavera": (3, 4, 5), "Verano": (6, 7, 8)}
@@ -57,14 +58,14 @@ def top_clients(lines: DataFrame, products: DataFrame, orders: DataFrame, client
 def by_month(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue and sales per calendar month, in time order."""
     month = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
-    months = _add_up(_per_order(lines, products, orders), *month)
+    months = _add_up(_with_orders(lines, products, orders), *month)
     return months.select("year", "month", "revenue", "sales").orderBy("year", "month")
 
 
 def by_season(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue, sales and average sale per season, over all years."""
     named = [F.when(F.month("sale_date").isin(*months), name) for name, months in SEASONS.items()]
-    seasons = _add_up(_per_order(lines, products, orders), F.coalesce(*named, F.lit(LAST_SEASON)).alias("season"))
+    seasons = _add_up(_with_orders(lines, products, orders), F.coalesce(*named, F.lit(LAST_SEASON)).alias("season"))
     return seasons.select("season", "revenue", "sales", _average().alias("average_sale"))
 
 
@@ -119,12 +120,13 @@ def _per_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _per_order(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    return _add_up(_sales(lines, products), "order_id").join(orders, "order_id")
+def _with_orders(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    sold = _sales(lines, products).select("order_id", *_ADDITIVE)
+    return follow_key(sold, orders, "order_id", "client_id", "sale_date")
 
 
 def _per_client(lines: DataFrame, products: DataFrame, orders: DataFrame, clients: DataFrame) -> DataFrame:
-    return _add_up(_per_order(lines, products, orders), "client_id").join(clients, "client_id")
+    return _add_up(_with_orders(lines, products, orders), "client_id").join(clients, "client_id")
 
 
 def _add_up(df: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.totals import add_up
 from tallyhouse.rental.revenue import by_month_and_category
-from tallyhouse.rental.totals import add_up
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import start
 

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 from tallyhouse import cli
+from tallyhouse.migration.cutover import CutoverLog
 from tallyhouse.sources.files import read_csv
 
 
@@ -20,8 +21,11 @@ def test_a_result_can_be_saved(spark, tiny_dir, out):
 
 
 def test_sql_can_call_the_rental_functions(spark, tiny_dir, capsys):
-    assert cli.main(["rental_sql", tiny_dir, "SELECT spend_tier(100)"]) == 0
-    assert "Silver" in capsys.readouterr().out
+    statement = """
+        WITH regulars AS (SELECT * FROM renter WHERE customer_id = (SELECT mode(customer_id) FROM payment))
+        SELECT listagg(customer_tier(customer_id), ', ') FROM regulars"""
+    assert cli.main(["rental_sql", tiny_dir, statement]) == 0
+    assert "Gold" in capsys.readouterr().out
 
 
 def test_a_failed_validation_shows_its_report_and_exits_with_1(spark, tiny_dir, out, capsys):
@@ -29,6 +33,12 @@ def test_a_failed_validation_shows_its_report_and_exits_with_1(spark, tiny_dir,
     assert "verdict" in capsys.readouterr().out
 
 
+def test_a_cutover_to_a_drifted_replica_has_to_be_forced(spark, tiny_dir, out):
+    assert cli.main(["cut_over", tiny_dir, out, "operator"]) == 1
+    assert cli.main(["cut_over", tiny_dir, out, "operator", "--force", "--at", "2024-04-08"]) == 0
+    assert CutoverLog(spark, out).latest() == (1, datetime(2024, 4, 8), "operator")
+
+
 def test_a_missing_table_exits_with_1(spark, out, caplog):
     assert cli.main(["film_prices", out]) == 1
     assert "Table 'film' not found" in caplog.text
@@ -45,10 +55,11 @@ def test_the_audit_history_is_looked_up_in_a_stored_book(spark, awkward_dir, out
 def test_people_reports_run_on_csv_and_json_files(spark, tmp_path, capsys):
     # The two people are made up.
     (tmp_path / "people.csv").write_text("id,name,age,city\n1,Ana,31,Norte\n")
-    (tmp_path / "people.json").write_text('{"id": 2, "name": "Bo", "age": 24, "city": "Sur"}\n')
+    (tmp_path / "people.json").write_text('{"id": 2, "nombre": "Bo", "edad": 24, "ciudad": "Sur"}\n')
     assert cli.main(["older_people", str(tmp_path / "people.csv"), "--city", "Norte"]) == 0
     assert cli.main(["age_statistics", str(tmp_path / "people.csv")]) == 0
-    assert cli.main(["age_bands", str(tmp_path / "people.json"), "--json-lines"]) == 0
+    options = ["--json-lines", "--fields", "id", "nombre", "edad", "ciudad"]
+    assert cli.main(["age_bands", str(tmp_path / "people.json"), *options]) == 0
     assert {"Ana", "31.0", "Joven"} <= set(capsys.readouterr().out.replace("|", " ").split())
 
 
