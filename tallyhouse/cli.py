@@ -24,6 +24,7 @@ from tallyhouse.retail import queries as retail
 from tallyhouse.session import build_session
 from tallyhouse.sources.files import write_csv, write_json_lines, write_output
 from tallyhouse.sources.schemas import SchemaMismatchError
+from tallyhouse.sources.versioned import read_stored_table
 from tallyhouse.streaming import jobs as streaming
 
 logger = logging.getLogger(__name__)
@@ -53,13 +54,14 @@ _ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query and job modules, by name."""
-    return {
-        name: function
+    """The public functions of the query and job modules, and the reader of their stored tables, by name."""
+    public = [
+        function
         for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    ]
+    return {function.__name__: function for function in (*public, read_stored_table)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -78,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if an input is missing or malformed, or if a migration is not valid."""
+    """Run one command. The exit code is 1 if a path or an input is wrong, or if a migration is not valid."""
     arguments = vars(build_parser().parse_args(argv))
     function, save_to, write = arguments.pop("function"), arguments.pop("save"), _WRITERS[arguments.pop("format")]
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -89,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValidationFailedError as failure:
         logger.error("%s", failure)
         result, exit_code = failure.report, 1
-    except (FileNotFoundError, SchemaMismatchError, OutOfSyncError) as error:
+    except (FileNotFoundError, FileExistsError, SchemaMismatchError, OutOfSyncError) as error:
         logger.error("%s", error)
         return 1
 

@@ -1,6 +1,6 @@
-"""Training and judging the models on the tables of a data folder.
+"""Training and evaluating the models on the tables of a data folder.
 
-Both learn from the time before `cutoff` and are judged on the time from then on. Models, results and quality reports
+Both learn from the time before `cutoff` and are evaluated on the time from then on. Models, results and quality reports
 go to `output_dir`, or to a new folder in the cluster's shared folder.
 """
 
@@ -13,7 +13,8 @@ from tallyhouse.functions.times import moment
 from tallyhouse.learning import late_returns, recommendations
 from tallyhouse.plans.scratch import new_folder, pin, scratch_scope
 from tallyhouse.sources.datasets import read_tables
-from tallyhouse.sources.files import write_output
+from tallyhouse.sources.folders import for_this_run
+from tallyhouse.sources.versioned import store_table
 
 CUTOFF = datetime(2022, 6, 1)
 
@@ -23,12 +24,13 @@ def late_return_model(
 ) -> DataFrame:
     """How likely each rental from the cutoff on is to come back overdue, beside whether it did."""
     folder = output_dir or new_folder(spark, "late-returns")
+    model_dir = for_this_run(f"{folder}/models")
     with scratch_scope():
         rentals = pin(late_returns.outcomes(*read_tables(spark, data_dir, "rental", "inventory", "film")))
-        late_returns.train(rentals, cutoff, f"{folder}/model")
-        scored = late_returns.score(rentals.where(F.col("rental_date") >= moment(cutoff)), f"{folder}/model")
-        scored = write_output(scored.drop("rental_date", "return_date"), f"{folder}/scores")
-    write_output(late_returns.quality(scored), f"{folder}/quality")
+        late_returns.train(rentals, cutoff, model_dir)
+        scored = late_returns.score(rentals.where(F.col("rental_date") >= moment(cutoff)), model_dir)
+        scored = store_table(scored.drop("rental_date", "return_date"), f"{folder}/scores")
+    store_table(late_returns.quality(scored), f"{folder}/quality")
     return scored.select("rental_id", "customer_id", "was_late", "late_probability")
 
 
@@ -42,8 +44,8 @@ def film_recommendations(
     with scratch_scope():
         history = recommendations.history(renter, rental.where(earlier), inventory, film)
         candidates = pin(recommendations.candidates(history, n))
-        suggestions = write_output(recommendations.best(candidates, n), f"{folder}/suggestions")
+        suggestions = store_table(recommendations.best(candidates, n), f"{folder}/suggestions")
         lists = {"model": suggestions, "baseline": recommendations.best(candidates, n, by="popularity")}
         rented_later = recommendations.rented_films(rental.where(~earlier), inventory)
-        write_output(recommendations.hits(lists, rented_later), f"{folder}/quality")
+        store_table(recommendations.hits(lists, rented_later), f"{folder}/quality")
     return suggestions

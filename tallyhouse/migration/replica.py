@@ -1,13 +1,12 @@
 """The target of a migration: a stored copy of the orders that follows the source's change log."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import VERSION, change_images, surviving
 from tallyhouse.operators.compare import match_rows, row_counts, table_checksums
 from tallyhouse.sources.files import write_output
+from tallyhouse.sources.folders import for_this_run
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import ORDER
 
@@ -66,7 +65,7 @@ class Replica:
         Returns every order of either side as the target now has it, with the `action` that was taken.
         """
         change_set = changes_between(source, self.read())
-        change_set = write_output(change_set, f"{self.folder}/repairs/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        change_set = write_output(change_set, for_this_run(f"{self.folder}/repairs"))
 
         # Repairs rank with the newest change merged so far: they beat all stored rows, and later changes beat them.
         newest_change = self.table.stored.read().agg(F.max(VERSION)).scalar()

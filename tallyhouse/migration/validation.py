@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import or_zero, rounded_mean, sum_money
 from tallyhouse.functions.rows import HASH_PARTS, digest, hash_parts
 from tallyhouse.functions.times import day_of, seconds_between
 from tallyhouse.operators.compare import SIDES, side_by_side
-from tallyhouse.sources.files import write_output
+from tallyhouse.sources.versioned import store_table
 
 SAMPLE_ROWS = 5
 
@@ -45,7 +45,7 @@ class ValidationFailedError(RuntimeError):
 
 def validate(source: DataFrame, target: DataFrame, report_path: str) -> DataFrame:
     """Write the `validation_report` and return it, or raise `ValidationFailedError` if its verdict is false."""
-    report = write_output(validation_report(source, target), report_path)
+    report = store_table(validation_report(source, target), report_path)
     failed = report.where(~F.col("matches") & (F.col("check_name") != "verdict"))
     if failed_checks := [row.check_name for row in failed.collect()]:
         raise ValidationFailedError(failed_checks, report)

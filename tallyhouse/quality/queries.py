@@ -10,7 +10,7 @@ from tallyhouse.operators.columns import coerce_numeric, stack
 from tallyhouse.operators.constraints import duplicate_keys, in_range, not_null, one_of, orphan_rows, violations
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.sources.datasets import read_table, read_tables
-from tallyhouse.sources.files import write_output
+from tallyhouse.sources.versioned import store_table
 
 # The film ratings, and the first and last release year, that the rental schema allows.
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
@@ -39,7 +39,7 @@ def check_column_rules(spark: SparkSession, data_dir: str, output_dir: str | Non
         "film": violations(film, "film_id", film_rules),
         "renter_changes": violations(with_defaults(statements), "change_id", statement_rules).distinct(),
     }
-    return write_output(stack("table_name", found), f"{output_dir or new_folder(spark, 'quality')}/violations")
+    return store_table(stack("table_name", found), f"{output_dir or new_folder(spark, 'quality')}/violations")
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ from tallyhouse.rental.sql_api import publish_rental_sql, run_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments, refresh_revenue, rental_summaries
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
-from tallyhouse.sources.files import write_output
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, store_table
 
 logger = logging.getLogger(__name__)
 
@@ -112,7 +111,7 @@ def customer_city_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the spend per customer, and rank the cities from it."""
     folder = output_dir or new_folder(spark, "city-spend")
-    return customers.city_ranking(write_output(customer_city_spend(spark, data_dir), f"{folder}/customer_city_spend"))
+    return customers.city_ranking(store_table(customer_city_spend(spark, data_dir), f"{folder}/customer_city_spend"))
 
 
 def customer_balance(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2022, 6, 1)) -> DataFrame:
@@ -180,7 +179,7 @@ def busiest_actors(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The actors who appear in most films, after writing out the roles that are listed more than once."""
     film_actor = read_table(spark, data_dir, "film_actor")
     path = f"{output_dir or new_folder(spark, 'busiest-actors')}/repeated_roles"
-    if repeated := write_output(actors.repeated_roles(film_actor), path).count():
+    if repeated := store_table(actors.repeated_roles(film_actor), path).count():
         logger.warning("%d roles are listed more than once and count once; see %s", repeated, path)
     return actors.busiest(film_actor, n)
 
@@ -194,7 +193,7 @@ def actor_revenue(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def film_search_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the index of the words in film titles and descriptions, and return it."""
     folder = output_dir or new_folder(spark, "film-search")
-    return write_output(search.word_index(read_table(spark, data_dir, "film")), f"{folder}/word_index")
+    return store_table(search.word_index(read_table(spark, data_dir, "film")), f"{folder}/word_index")
 
 
 def film_search_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:

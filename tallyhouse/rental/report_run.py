@@ -29,7 +29,7 @@ def write_reports(spark: SparkSession, data_dir: str, output_dir: str) -> dict[s
             "categories": revenue.by_category(earnings),
             "ratings": revenue.by_rating(earnings),
         }
-        writes = [partial(write_output, rows, f"{output_dir}/{name}", "overwrite") for name, rows in reports.items()]
+        writes = [partial(write_output, rows, f"{output_dir}/{name}", overwrite=True) for name, rows in reports.items()]
         return dict(zip(reports, run_together(spark, writes), strict=True))
 
 

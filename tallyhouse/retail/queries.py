@@ -22,7 +22,7 @@ def retail_category_export(spark: SparkSession, data_dir: str, output_dir: str |
     summary = pin(sales.by_category(*read_retail(spark, data_dir, "lines", "products")))
     exported = summary.select("category", "revenue", "sales")
     path = f"{output_dir or new_folder(spark, 'retail')}/categories"
-    write_csv(exported, path, "overwrite")
+    write_csv(exported, path, overwrite=True)
     rest = summary.select("category", "average_ticket", "units")
     return lookup(read_csv(spark, path, exported.schema, line_end="\n"), rest, "category", match_nulls=True)
 
@@ -33,7 +33,7 @@ def retail_top_clients_export(
     """Export the clients who spent most as CSV, and return them."""
     leaders = pin(sales.top_clients(*read_retail(spark, data_dir, "lines", "products", "orders", "clients"), n))
     path = f"{output_dir or new_folder(spark, 'retail')}/top_clients"
-    write_csv(leaders.select("client", "city", "spend", "purchases"), path, "overwrite")
+    write_csv(leaders.select("client", "city", "spend", "purchases"), path, overwrite=True)
     return leaders
 
 

@@ -1,9 +1,9 @@
 """CSV, JSON lines and Parquet output, with options under which every text survives a write and a read.
 
-A writer refuses a folder that already exists, unless it is given Spark's `mode` 'overwrite'.
+A writer refuses a folder that already exists, unless it is told to `overwrite` it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.rows import EXACT_JSON
@@ -22,9 +22,9 @@ _CSV = {
 _UNUSED_NULL_TOKEN = "\uffff\ufffe"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+def write_csv(df: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write the rows to a folder as UTF-8 CSV, each file with a header."""
-    df.write.options(**_CSV, timestampNTZFormat=EXACT_JSON["timestampNTZFormat"]).csv(path, mode=mode)
+    _writer(df, path, overwrite).options(**_CSV, timestampNTZFormat=EXACT_JSON["timestampNTZFormat"]).csv(path)
 
 
 def read_csv(
@@ -40,9 +40,9 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
+def write_json_lines(df: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write the rows to a folder as one JSON object per line."""
-    df.write.options(**EXACT_JSON).json(path, mode=mode)
+    _writer(df, path, overwrite).options(**EXACT_JSON).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -51,7 +51,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def write_output(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+def write_output(df: DataFrame, path: str, *, overwrite: bool = False) -> DataFrame:
     """Write the rows to a folder as Parquet, and return them as read from there."""
-    df.write.parquet(path, mode=mode)
+    _writer(df, path, overwrite).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _writer(df: DataFrame, path: str, overwrite: bool) -> DataFrameWriter:
+    if overwrite:
+        return df.write.mode("overwrite")
+    folders.require_absent(df.sparkSession, path)
+    return df.write

@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,17 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if the path exists."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists; choose a new output folder")
+
+
+def for_this_run(parent: str) -> str:
+    """A subfolder named after the current time, so that every run keeps its own."""
+    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it is absent."""
     file_system, location = resolve(spark, path)

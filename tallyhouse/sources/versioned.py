@@ -30,6 +30,7 @@ class TableState(NamedTuple):
     appends: Sequence[str] = ()
     rows: int = 0
     progress: int | None = None
+    schema: str = ""
 
     def has_reached(self, progress: int | None) -> bool:
         """Whether a write with this progress would be a replay."""
@@ -124,8 +125,24 @@ class VersionedTable:
         return name, written.get["rows"]
 
     def _publish(self, state: TableState, progress: int | None) -> None:
-        state = state._replace(version=state.version + 1, progress=state.progress if progress is None else progress)
+        reached = state.progress if progress is None else progress
+        state = state._replace(version=state.version + 1, progress=reached, schema=self.schema.toNullable().toDDL())
         folders.publish_text(self.spark, self._state_file(state.version), json.dumps(state._asdict()))
 
     def _state_file(self, version: int) -> str:
         return f"{self.path}/versions/{version}.json"
+
+
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the content of the versioned table at `path`, and return them as read from there."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job keeps in versions, such as an audit trail or a summary."""
+    schema = VersionedTable(spark, path, StructType()).state().schema
+    if not schema:
+        raise FileNotFoundError(f"No stored table at {path}")
+    return VersionedTable(spark, path, schema).read()

@@ -29,8 +29,12 @@ def test_sql_can_call_the_rental_functions(spark, tiny_dir, capsys):
 
 
 def test_a_failed_validation_shows_its_report_and_exits_with_1(spark, tiny_dir, out, capsys):
-    assert cli.main(["validate_migration", tiny_dir, out]) == 1
-    assert "verdict" in capsys.readouterr().out
+    for _ in range(2):
+        assert cli.main(["validate_migration", tiny_dir, out]) == 1
+        shown = capsys.readouterr().out
+        assert "verdict" in shown
+    assert cli.main(["read_stored_table", f"{out}/validation_report"]) == 0
+    assert capsys.readouterr().out == shown
 
 
 def test_a_cutover_to_a_drifted_replica_has_to_be_forced(spark, tiny_dir, out):

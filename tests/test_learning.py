@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.learning import queries, recommendations
 from tallyhouse.learning.queries import CUTOFF
+from tallyhouse.sources.versioned import read_stored_table
 from tests.comparing import assert_same_rows, records_of, rows_of
 from tests.tables import write_tables
 
@@ -37,7 +38,7 @@ class TestLateReturns:
         model = area_under_curve({row.rental_id: row.late_probability for row in scored}, outcomes)
         baseline = area_under_curve(shortest_first, outcomes)
         assert model > baseline + 0.03
-        reported = dict(spark.read.parquet(f"{out}/quality").collect())
+        reported = dict(read_stored_table(spark, f"{out}/quality").collect())
         assert reported == pytest.approx({"model": model, "baseline": baseline})
 
     def test_later_returns_and_the_order_of_rows_change_no_probability(self, spark, tiny_dir, tmp_path):
@@ -92,7 +93,7 @@ class TestRecommendations:
 
         hits = {"model": len({(row[0], row[2]) for row in model} & later), "baseline": len(set(baseline) & later)}
         assert hits["model"] > 1.2 * hits["baseline"]
-        assert dict(spark.read.parquet(f"{out}/quality").select("ranking", "hits").collect()) == hits
+        assert dict(read_stored_table(spark, f"{out}/quality").select("ranking", "hits").collect()) == hits
 
     def test_short_lists_and_shelves_read_in_blocks(self, spark, as_if_large, awkward_dir):
         with patch.object(recommendations, "_BLOCK", 2):

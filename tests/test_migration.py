@@ -11,7 +11,7 @@ from tallyhouse.migration.replica import OutOfSyncError, Replica
 from tallyhouse.migration.validation import ValidationFailedError
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.sources.datasets import read_table, read_tables
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, read_stored_table
 from tests.comparing import assert_matches_sql, in_order, records_of, rows_of
 from tests.replay import random_order_changes, replay_order_changes
 from tests.tables import dicts, frame, stopped_at, write_tables
@@ -92,7 +92,7 @@ class TestValidation:
     def test_a_failure_is_raised_with_the_written_report(self, spark, awkward_dir, out):
         with pytest.raises(ValidationFailedError, match="checksum") as failure:
             queries.validate_migration(spark, awkward_dir, out)
-        assert rows_of(failure.value.report) == rows_of(spark.read.parquet(f"{out}/validation_report"))
+        assert rows_of(failure.value.report) == rows_of(read_stored_table(spark, f"{out}/validation_report"))
 
     @pytest.mark.parametrize("orders", [[], ORDERS], ids=["empty", "filled"])
     def test_equal_tables_pass(self, spark, tmp_path, out, orders):

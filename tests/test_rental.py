@@ -12,6 +12,7 @@ from tallyhouse.rental.summaries import MonthlyPayments
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.schemas import SchemaMismatchError
+from tallyhouse.sources.versioned import read_stored_table
 from tests.comparing import assert_matches_sql, records_of, rows_of
 from tests.tables import dicts, failing, frame, write_tables
 
@@ -108,7 +109,7 @@ def test_a_report_run_replaces_its_earlier_output(spark, tiny_dir, awkward_dir,
 
 def test_repeated_roles_are_reported(spark, awkward_dir, out, caplog):
     queries.busiest_actors(spark, awkward_dir, out)
-    assert rows_of(spark.read.parquet(f"{out}/repeated_roles")) == [(1, 1, 2)]
+    assert rows_of(read_stored_table(spark, f"{out}/repeated_roles")) == [(1, 1, 2)]
     assert "listed more than once" in caplog.text
 
 
@@ -176,7 +177,7 @@ class TestStoredTables:
 
     def test_overlong_suggestions_are_set_aside(self, spark, awkward_dir, out):
         queries.film_suggestions_append(spark, awkward_dir, out, [AUGUST])
-        assert rows_of(spark.read.parquet(f"{out}/rejected_suggestions/data/*")) == [(6, "x" * 256, AUGUST)]
+        assert rows_of(read_stored_table(spark, f"{out}/rejected_suggestions")) == [(6, "x" * 256, AUGUST)]
 
 
 def test_an_extract_is_an_exact_copy_and_a_changed_schema_is_refused(spark, awkward_dir, out):

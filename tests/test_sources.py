@@ -3,7 +3,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import DELETED, VERSION
@@ -46,9 +45,9 @@ class TestFiles:
         rows = [(text, number, text) for number, text in enumerate(TEXTS)]
         table = from_rows(spark, rows, "a string, id int, b string")
         files.write_csv(table.limit(1), f"{out}/csv")
-        with pytest.raises(AnalysisException, match="already exists"):
+        with pytest.raises(FileExistsError, match="already exists"):
             files.write_csv(table, f"{out}/csv")
-        files.write_csv(table, f"{out}/csv", "overwrite")
+        files.write_csv(table, f"{out}/csv", overwrite=True)
         files.write_json_lines(table, f"{out}/json")
         for schema in (None, table.schema):
             assert rows_of(files.read_csv(spark, f"{out}/csv", schema, line_end="\n")) == in_order(rows)
