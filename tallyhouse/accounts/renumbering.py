@@ -32,8 +32,8 @@ def final_ids(statements: DataFrame) -> DataFrame:
 
     # Read backwards in time, the last departure seen at an id is the first that follows an arrival.
     links = (
-        SortedRows.of(traffic, ["id", F.desc("node"), "leaves"])
-        .look_back(["id"], latest={"next": F.when(F.col("leaves"), F.col("node"))})
+        SortedRows.of(traffic, ["id", F.desc("node"), "leaves"], group_by=["id"])
+        .look_back(latest={"next": F.when(F.col("leaves"), F.col("node"))})
         .result()
         .where(~F.col("leaves"))
     )

@@ -66,10 +66,10 @@ def resolve(customers: DataFrame, statements: DataFrame) -> DataFrame:
     assigned = {f"old_{name}": F.when(is_stored_row | (applied & sets[name]), F.struct(name)) for name in values}
 
     outcomes = (
-        SortedRows.of(timeline, ["customer_id", F.asc_nulls_first("change_id")])
-        .look_back(["customer_id"], latest={"was_present": leaves_present})
+        SortedRows.of(timeline, ["customer_id", F.asc_nulls_first("change_id")], group_by=["customer_id"])
+        .look_back(latest={"was_present": leaves_present})
         .with_columns({"skip_reason": skip_reason})
-        .look_back(["customer_id"], latest=assigned)
+        .look_back(latest=assigned)
         .result()
     )
     old = {name: F.col(f"old_{name}")[name] for name in values}

@@ -2,7 +2,7 @@
 
 A window function moves each of its groups through a single task. Here rows are sorted into slices of even size
 instead, so a large group spreads over many. Each slice is worked on alone, and what it has to know about the slices
-before it is one small row, computed apart and broadcast.
+before it is one small row, computed apart and broadcast. There are no more slices than shuffle partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.plans.scratch import pin
+from tallyhouse.plans.scratch import pin_and_measure
 
 _PLACE, _SLICE, _GROUP = "_place", "_slice", "_group"
 
@@ -22,38 +22,27 @@ _PLACE, _SLICE, _GROUP = "_place", "_slice", "_group"
 _ROW_BITS = 33
 
 
-def _index_in_slice() -> Column:
-    return F.col(_PLACE).bitwiseAND((1 << _ROW_BITS) - 1)
-
-
-def _from_earlier_rows(
-    groups: Sequence[str], order: str, sums: Sequence[str], latest: Sequence[str]
-) -> dict[str, Column]:
-    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: or_zero(F.sum(name).over(earlier)) for name in sums},
-        **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
-    }
-
-
 @dataclass(frozen=True)
 class SortedRows:
     """Rows in a fixed order. Start with `of`, add columns step by step and finish with `result`."""
 
     _stored: DataFrame
     _rows: DataFrame
-    _slices: int
+    _keys: Sequence[str]
+    _opening_groups: Sequence[int]
     _task_per_slice: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, order: Sequence[Column | str]) -> SortedRows:
-        """Sort the rows. Rows that tie share a slice, so `order` should end in a unique key.
+    def of(cls, df: DataFrame, order: Sequence[Column | str], group_by: Sequence[str] = ()) -> SortedRows:
+        """Sort the rows. `order` begins with the columns of `group_by`, and should end in a unique key.
 
         The slices are pinned: their limits come from a sample and could differ from one job to the next.
         """
-        pinned = pin(df.orderBy(*order).withColumn(_PLACE, F.monotonically_increasing_id()))
+        placed = df.orderBy(*order).withColumn(_PLACE, F.monotonically_increasing_id())
+        opening_group = F.when(_index_in_slice() == 0, F.xxhash64(_group(group_by)))
+        pinned, seen = pin_and_measure(placed, opening_groups=F.collect_list(opening_group))
         stored = pinned.withColumn(_SLICE, F.shiftright(_PLACE, _ROW_BITS).cast("int"))
-        return cls(stored, stored, len(pinned.inputFiles()))
+        return cls(stored, stored, group_by, list(seen["opening_groups"]))
 
     def with_columns(self, columns: Mapping[str, Column]) -> SortedRows:
         """Add or replace columns that depend on their own row only."""
@@ -69,29 +58,22 @@ class SortedRows:
         return replace(self, _rows=rows.withColumn(name, F.col(name) + _index_in_slice() + start))
 
     def look_back(
-        self,
-        keys: Sequence[str],
-        *,
-        sums: Mapping[str, Column] | None = None,
-        latest: Mapping[str, Column] | None = None,
+        self, *, sums: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None
     ) -> SortedRows:
         """Add columns that summarize the earlier rows of each row's group, not counting the row itself.
 
-        `keys` define the groups and must lead the order. `sums` add up a value, giving 0 for the first row.
-        `latest` give the last value that was not null.
+        `sums` add up a value, giving 0 for the first row. `latest` give the last value that was not null.
         """
         sums, latest = sums or {}, latest or {}
         values = self._rows.withColumns({**sums, **latest})
-        within_slice = _from_earlier_rows([_SLICE, *keys], _PLACE, list(sums), list(latest))
+        within_slice = _from_earlier_rows([_SLICE, *self._keys], _PLACE, list(sums), list(latest))
         if self._slices <= 1:
             return replace(self, _rows=values.withColumns(within_slice))
 
-        group = F.struct(*keys) if keys else F.lit(0)
-        carried = self._carried(values, group, keys, list(sums), list(latest))
         placed = values if self._task_per_slice else values.repartitionById(self._slices, _SLICE)
         rows = (
-            placed.withColumns({**within_slice, _GROUP: group})
-            .join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+            placed.withColumns({**within_slice, _GROUP: _group(self._keys)})
+            .join(F.broadcast(self._carried(values, list(sums), list(latest))), [_SLICE, _GROUP], "left")
             .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in sums})
             .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in latest})
             .drop(_GROUP, "_carried")
@@ -102,19 +84,38 @@ class SortedRows:
         """The rows with the columns added so far."""
         return self._rows.drop(_PLACE, _SLICE)
 
-    def _carried(
-        self, values: DataFrame, group: Column, keys: Sequence[str], sums: Sequence[str], latest: Sequence[str]
-    ) -> DataFrame:
+    @property
+    def _slices(self) -> int:
+        return len(self._opening_groups)
+
+    def _carried(self, values: DataFrame, sums: Sequence[str], latest: Sequence[str]) -> DataFrame:
         """What groups bring into each slice from the slices before it: at most two rows per slice.
 
-        Only a group that opens some slice can have begun in an earlier one.
+        Only a group that opens some slice can have begun in an earlier one. Those are known by their hashes.
         """
-        if keys:
-            opening = self._stored.where(_index_in_slice() == 0).select(group.alias(_GROUP))
-            values = values.join(F.broadcast(opening), group == F.col(_GROUP), "left_semi")
-        per_slice = values.groupBy(_SLICE, *keys).agg(
+        group = _group(self._keys)
+        crossing = values.where(F.xxhash64(group).isin(*set(self._opening_groups)))
+        per_slice = crossing.groupBy(_SLICE, *self._keys).agg(
             *(F.sum(name).alias(name) for name in sums),
             *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_PLACE))).alias(name) for name in latest),
         )
-        carried = per_slice.withColumns(_from_earlier_rows(keys, _SLICE, sums, latest))
+        carried = per_slice.withColumns(_from_earlier_rows(self._keys, _SLICE, sums, latest))
         return carried.select(_SLICE, group.alias(_GROUP), F.struct(*sums, *latest).alias("_carried"))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.struct(*keys) if keys else F.lit(0)
+
+
+def _index_in_slice() -> Column:
+    return F.col(_PLACE).bitwiseAND((1 << _ROW_BITS) - 1)
+
+
+def _from_earlier_rows(
+    groups: Sequence[str], order: str, sums: Sequence[str], latest: Sequence[str]
+) -> dict[str, Column]:
+    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: or_zero(F.sum(name).over(earlier)) for name in sums},
+        **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
+    }

@@ -20,7 +20,7 @@ def row_numbers(df: DataFrame, order: Order, name: str = "position", start: int
 
 def row_numbers_within(df: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
     """Number the rows of each group from 1, however large a group is."""
-    counted = SortedRows.of(df, [*keys, *order]).look_back(keys, sums={name: F.lit(1)})
+    counted = SortedRows.of(df, [*keys, *order], group_by=keys).look_back(sums={name: F.lit(1)})
     return counted.with_columns({name: F.col(name) + 1}).result()
 
 
@@ -30,8 +30,8 @@ def standings(df: DataFrame, measure: str, order: Order, rank_name: str) -> Data
     `order` sorts by the measure first and then breaks its ties.
     """
     return (
-        SortedRows.of(df, order)
-        .look_back([measure], sums={rank_name: F.lit(1)})
+        SortedRows.of(df, order, group_by=[measure])
+        .look_back(sums={rank_name: F.lit(1)})
         .numbered("position")
         .with_columns({rank_name: F.col("position") - F.col(rank_name)})
         .result()
@@ -44,7 +44,7 @@ def value_ranks(df: DataFrame, measure: str, direction: Column) -> DataFrame:
     Only the distinct values are sorted; the rows then look up the ranks of theirs.
     """
     histogram = df.groupBy(measure).agg(F.count("*").alias("_rows"))
-    ahead = SortedRows.of(histogram, [direction]).look_back([], sums={"_ahead": F.col("_rows"), "_values": F.lit(1)})
+    ahead = SortedRows.of(histogram, [direction]).look_back(sums={"_ahead": F.col("_rows"), "_values": F.lit(1)})
     ahead, totals = pin_and_measure(ahead.result(), rows=or_zero(F.sum("_rows")))
     return lookup(df, ahead.drop("_rows"), measure, match_nulls=True).select(
         *df.columns,

@@ -7,7 +7,6 @@ from tallyhouse.functions.numbers import mean, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_summary, row_numbers_within, top_k, top_k_with_ties
 from tallyhouse.operators.totals import add_up, roll_up
-from tallyhouse.plans.scratch import pin
 from tallyhouse.rental import totals
 
 
@@ -63,14 +62,15 @@ def history(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: D
     """Each customer's rentals, newest first, with the title and one row per payment, or one if unpaid.
 
     Paid and unpaid rentals are found apart, because an outer join cannot split a rental with very many payments.
+    Titles are added last, which keeps the rows narrow while they are sorted.
     """
-    titled = lookup(rental, _copy_titles(inventory, film), "inventory_id", "left")
-    rentals = pin(titled.select("customer_id", "rental_id", "rental_date", "title"))
+    rentals = rental.select("customer_id", "rental_id", "rental_date", "inventory_id")
     payments = payment.select("rental_id", "payment_id", "payment_date", "amount")
     unpaid = rentals.join(payments.select("rental_id").distinct(), "rental_id", "left_anti")
     lines = lookup(payments, rentals, "rental_id").unionByName(unpaid, allowMissingColumns=True)
     order = [F.desc("rental_date"), "rental_id", "payment_date", "payment_id"]
-    return row_numbers_within(lines, ["customer_id"], order).select(
+    numbered = row_numbers_within(lines, ["customer_id"], order)
+    return lookup(numbered, _copy_titles(inventory, film), "inventory_id", "left").select(
         "customer_id", "position", "rental_id", "rental_date", "title", "payment_id", "payment_date", "amount"
     )
 

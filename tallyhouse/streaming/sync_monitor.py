@@ -81,7 +81,6 @@ def _add_up_slots(parts: DataFrame) -> DataFrame:
 def _accumulate(slots: DataFrame) -> DataFrame:
     """Turn each slot's own figures into those of all orders up to its end."""
     before = SortedRows.of(slots, ["sample_time"]).look_back(
-        [],
         sums={f"{side}_rows": F.col(f"{side}_added") for side in SIDES},
         latest={f"{side}_earlier": F.col(f"{side}_newest") for side in SIDES},
     )

@@ -34,8 +34,8 @@ def largest_share(df):
 
 
 def test_looking_back_equals_a_window_although_hot_groups_are_split(skewed, as_if_large):
-    found = SortedRows.of(skewed, ["key", "id"]).look_back(
-        ["key"], sums={"total": F.col("id")}, latest={"last": F.col("value")}
+    found = SortedRows.of(skewed, ["key", "id"], group_by=["key"]).look_back(
+        sums={"total": F.col("id")}, latest={"last": F.col("value")}
     )
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.coalesce(F.sum("id").over(earlier), F.lit(0)), F.last("value", True).over(earlier))
