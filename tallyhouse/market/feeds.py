@@ -46,6 +46,7 @@ class Feed:
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 
+# The keys of the records as the feeds deliver them, with the columns and types they are stored as.
 TICKER = Field("ticker", "ticker", "string", required=True, max_length=20)
 
 BARS = Layout(

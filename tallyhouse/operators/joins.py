@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.sizes import fits_broadcast
+from tallyhouse.plans.sizes import fits_broadcast, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 
@@ -63,7 +63,7 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def _tasks_per_hot_key(keys: DataFrame, key: str) -> dict[int, int]:
     """For the hash of each key that would fill more than half a shuffle partition, how many tasks should share it."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(keys)
     sample = keys.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("hash"))
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
     sampled = counts.pop(None, 0)

@@ -17,3 +17,8 @@ def fills_cluster(df: DataFrame) -> bool:
     """Whether there is a full input split for every core."""
     spark = df.sparkSession
     return estimated_bytes(df) >= spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution merges any."""
+    return df.sparkSession._jconf.numShufflePartitions()

@@ -15,7 +15,7 @@ from tallyhouse.functions.numbers import from_cents, or_zero, to_cents
 from tallyhouse.functions.text import full_name
 from tallyhouse.functions.times import moment, month_bounds
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import flag_top_k, number_summary, standings, top_k
+from tallyhouse.operators.ranking import flag_top_k, row_numbers, standings, top_k
 from tallyhouse.operators.totals import add_up
 from tallyhouse.rental import totals
 from tallyhouse.rental.totals import average_paid, total_paid
@@ -145,7 +145,7 @@ def city_ranking(customer_spend: DataFrame) -> DataFrame:
     cities = customer_spend.groupBy("city").agg(
         F.sum("total_spent").alias("total_spent"), F.sum("payments").alias("payments"), F.count("*").alias("customers")
     )
-    return number_summary(cities, [F.desc("total_spent"), "city"])
+    return row_numbers(cities, [F.desc("total_spent"), "city"]).withColumn("position", F.col("position").cast("int"))
 
 
 def balances(

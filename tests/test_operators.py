@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import islice
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -81,6 +82,22 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, as_if_la
     assert largest_share(joined) < 0.34
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: lookup(rows.distinct(), rows.sparkSession.range(500).toDF("key"), "key", "left"),
+        lambda rows: ranking.row_numbers_within(rows, ["key"], ["id"]),
+    ],
+    ids=["salted join", "numbering"],
+)
+def test_losing_all_shuffle_output_halfway_changes_no_row(spark, skewed, as_if_large, operator):
+    stream = map(tuple, operator(skewed).toLocalIterator())
+    first_half = list(islice(stream, 15_000))
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert in_order([*first_half, *stream]) == rows_of(operator(skewed))
+
+
 def test_first_and_latest_rows_stay_whole(spark):
     values = [("k", 2, None), ("k", 1, "a"), ("k", None, "b"), (None, 1, "c")]
     rows = from_rows(spark, values, "k string, n int, v string")
