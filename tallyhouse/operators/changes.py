@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import latest_per_key
+from tallyhouse.plans.sizes import fits_broadcast
 
 VERSION, DELETED = "_version", "_deleted"
 
@@ -39,9 +40,12 @@ def change_images(log: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 def merge_images(base: DataFrame, changed: DataFrame, key: str, order: Sequence[str] = (VERSION,)) -> DataFrame:
     """The last image per key among a `base` that has one per key and further `changed` images.
 
-    Base rows that no change touches pass straight through, unshuffled if the changed keys can be broadcast.
+    If the base is large and the changed keys can be broadcast, rows that no change touches are not shuffled.
     """
     touched = changed.select(F.col(key).alias("_touched"))
+    if fits_broadcast(base) or not fits_broadcast(touched):
+        return latest_per_key(base.unionByName(changed), [key], order)
+    touched = F.broadcast(touched)
     same_key = F.col(key).eqNullSafe(F.col("_touched"))
     contested = base.join(touched, same_key, "left_semi").unionByName(changed)
     return base.join(touched, same_key, "left_anti").unionByName(latest_per_key(contested, [key], order))

@@ -1,29 +1,33 @@
-"""Matching the streams of rentals and payments to find the rentals that were not paid within a day."""
+"""Matching the streams of rentals and payments to find the rentals that were not paid within a day.
 
-from datetime import timedelta
+Of a rental's payments only the first and the last of each calendar day are kept. A span of 24 hours cannot lie
+between those two, so if it holds any payment of that day it holds one of them. However often a rental is paid, it
+thus has no more rows than there are days.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import start
 
-TIME_TO_PAY = timedelta(hours=24)
+OPEN_ITEMS = (
+    "kind string, rental_id bigint, customer_id bigint, rental_date timestamp_ntz, first_paid timestamp_ntz, "
+    "last_paid timestamp_ntz"
+)
 
-OPEN_ITEMS = "kind string, rental_id bigint, customer_id bigint, rental_date timestamp_ntz, payment_date timestamp_ntz"
-
-_COLUMNS = {"rental": ("rental_id", "customer_id", "rental_date"), "payment": ("rental_id", "payment_date")}
+_RENTAL = ("rental_id", "customer_id", "rental_date")
 
 
 class UnpaidRentals:
     """The table of open items below one folder: unsettled rentals, and payments that have not met their rental.
 
-    A rental is settled by any payment above zero, whoever made it, from its start until `TIME_TO_PAY` later. It
-    stays open until such a payment arrives, however much later that is. Items that are done with leave the table,
-    so a batch never has to look at them again.
+    A rental is settled by any payment above zero, whoever made it, from its start until 24 hours later. It stays
+    open until such a payment arrives, however much later that is. Items that are done with leave the table, so a
+    batch never has to look at them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,26 +36,33 @@ class UnpaidRentals:
 
     def start(self, rentals: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the two streams. Each rental is expected once."""
-        return start(_as_items(rentals, payments.where(F.col("amount") > 0)), self._add_batch, self._checkpoint, every)
+        times = [F.col("payment_date").alias(name) for name in ("first_paid", "last_paid")]
+        paid = payments.where(F.col("amount") > 0).select("rental_id", *times)
+        items = stack("kind", {"rental": rentals.select(*_RENTAL), "payment": paid})
+        return start(items, self._add_batch, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The rentals that nothing has settled so far."""
-        return _of_kind(self._open_items.read(), "rental")
+        return self._open_items.read().where(F.col("kind") == "rental").select(*_RENTAL)
 
     def _add_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        items = self._open_items.read().unionByName(arrived)
-        rentals = _of_kind(items, "rental")
-        payments = lookup(_of_kind(items, "payment"), rentals, "rental_id", "left")
-        in_time = F.col("payment_date").between(F.col("rental_date"), F.col("rental_date") + F.lit(TIME_TO_PAY))
-        unsettled = rentals.join(payments.where(in_time).select("rental_id").distinct(), "rental_id", "left_anti")
-        unmatched = payments.where(F.col("rental_date").isNull())
-        self._open_items.replace(_as_items(unsettled, unmatched), progress=batch_id)
-
-
-def _as_items(rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    parts = {"rental": rentals, "payment": payments}
-    return stack("kind", {kind: rows.select(*_COLUMNS[kind]) for kind, rows in parts.items()})
-
-
-def _of_kind(items: DataFrame, kind: str) -> DataFrame:
-    return items.where((F.col("kind") == kind) & F.col("rental_id").isNotNull()).select(*_COLUMNS[kind])
+        self._open_items.replace(_still_open(self._open_items.read().unionByName(arrived)), progress=batch_id)
+
+
+def _still_open(items: DataFrame) -> DataFrame:
+    is_rental = F.col("kind") == "rental"
+    paid_days = (
+        items.where(~is_rental)
+        .groupBy("kind", "rental_id", day_of("first_paid").alias("day"))
+        .agg(F.min("first_paid").alias("first_paid"), F.max("last_paid").alias("last_paid"))
+    )
+    same_rental = Window.partitionBy("rental_id")
+    begun, deadline = F.col("begun"), F.col("begun") + F.make_dt_interval(hours=F.lit(24))
+    in_time = F.col("first_paid").between(begun, deadline) | F.col("last_paid").between(begun, deadline)
+    return (
+        items.where(is_rental)
+        .unionByName(paid_days, allowMissingColumns=True)
+        .withColumn("begun", F.max("rental_date").over(same_rental))
+        .withColumn("settled", F.bool_or(in_time.eqNullSafe(True)).over(same_rental))
+        .where(F.when(is_rental, ~F.col("settled")).otherwise(begun.isNull()))
+    )

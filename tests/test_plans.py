@@ -6,8 +6,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.migration import queries as migration
+from tallyhouse.operators.changes import VERSION, merge_images
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.scratch import pin, scratch_scope, shared_root
 from tallyhouse.plans.summaries import NotPopulatedError, Summaries
@@ -15,6 +17,7 @@ from tallyhouse.plans.together import run_together
 from tallyhouse.rental import queries as rental
 from tallyhouse.rental.revenue import by_month_and_category
 from tallyhouse.sources.datasets import read_tables
+from tallyhouse.sources.literals import from_rows
 from tests.comparing import rows_of
 from tests.tables import failing, settings
 
@@ -73,6 +76,15 @@ class TestSmallBatches:
         assert "hashpartitioning" not in plan_of(new)
         assert sorted(row.id for row in new.collect()) == [-2, -1]
 
+    def test_merging_changes(self, spark):
+        base = spark.range(100_000).withColumn(VERSION, F.lit(5).cast("bigint"))
+        changed = from_rows(spark, [(1, 4), (2, 6), (-1, 1), (None, 2), (None, 3)], f"id bigint, {VERSION} bigint")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+            merged = merge_images(base, changed, "id")
+            assert re.search("BroadcastHashJoin.*LeftAnti", plan_of(merged))
+        assert merged.count() == 100_002
+        assert rows_of(merged.where(F.col(VERSION) != 5)) == [(-1, 1), (2, 6), (None, 3)]
+
     def test_tracing_payments_to_categories(self, spark, data_dir):
         payment, *static = read_tables(spark, data_dir, "payment", "rental", "inventory", "film")
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):

@@ -3,9 +3,9 @@
 import json
 import os
 import random
-import time
 from datetime import datetime
 from decimal import Decimal
+from time import sleep
 from unittest.mock import patch
 
 from tallyhouse.market.feeds import BARS
@@ -59,7 +59,7 @@ class TestMarket:
         try:
             query.processAllAvailable()
             land(tmp_path, staged_files=[staged(1, bar())])
-            time.sleep(0.3)
+            sleep(0.3)
             query.processAllAvailable()
             assert query.isActive and store.read(BARS).count() == 1
         finally:
@@ -113,6 +113,8 @@ def test_rentals_are_settled_by_early_and_late_arrivals_within_the_day(spark, tm
     with stopped_at(VersionedTable, "_publish"):
         deliver([5], (3, 1, deadline), (4, 1, too_late), (6, 1, too_early), (7, 1, start))
     assert deliver([6, 7, 8], (1, 1, too_late)) == [2, 4, 6, 8]
+    around = [(key, 1, time) for key in (8, 9) for time in (too_early, too_late)]
+    assert deliver([9], *around, (9, 1, "2022-03-13 06:00")) == [2, 4, 6, 8]
 
 
 def test_a_late_order_corrects_every_later_sample(spark, as_if_large, tmp_path, out):
