@@ -12,6 +12,7 @@ from tallyhouse.functions.times import day_of, moment, seconds_text
 from tallyhouse.market.feeds import BAR_VALUES, BARS, FUNDAMENTALS
 from tallyhouse.market.validation import check_records
 from tallyhouse.operators.keys import latest_per_key
+from tallyhouse.operators.partitions import for_partitioned_write
 from tallyhouse.sources import folders
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.schemas import QUOTE_FIELDS, QUOTE_SLOTS, as_struct
@@ -73,8 +74,9 @@ def stage_latest_bars(downloads: DataFrame, folder: str) -> list[str]:
     records = bars.select(batch, row_json(F.struct(*as_struct(STAGED_BAR).names)).alias("line"))
     runs = downloads.select(batch, F.lit("[]").alias("line")).distinct()
     staged = Observation()
-    lines = records.union(runs).hint("rebalance", "batch").observe(staged, F.collect_set("batch").alias("batches"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(folder)
+    lines = for_partitioned_write(records.union(runs), "batch", "line")
+    writer = lines.observe(staged, F.collect_set("batch").alias("batches")).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(folder)
     return sorted(staged.get["batches"])
 
 

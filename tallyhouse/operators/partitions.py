@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.plans.sizes import fills_cluster
 
+_WRITERS_PER_FOLDER = 8
+
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of the rows, by their unique `key`, ahead of costly work on each.
@@ -18,6 +20,15 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df if fills_cluster(df) else df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def for_partitioned_write(df: DataFrame, partition: str, *varied: str) -> DataFrame:
+    """Gather the rows of each output folder in a few tasks, dealing them out by the `varied` columns.
+
+    Adaptive execution then merges small shares and splits large ones, which avoids both tiny files and a hot task.
+    """
+    lanes = df.withColumn("_lane", F.pmod(F.hash(*varied), F.lit(_WRITERS_PER_FOLDER)))
+    return lanes.hint("rebalance", partition, "_lane").drop("_lane")
+
+
 def partition_sizes(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """The `row_count` that each `partition_id`, empty ones too, would have after `repartition(partitions, *keys)`.
 
