@@ -38,7 +38,7 @@ class CustomerBook:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.customers = KeyedTable(spark, f"{folder}/customers", CUSTOMER, "customer_id")
+        self.customers = KeyedTable(spark, f"{folder}/customers", CUSTOMER)
         self.audit = VersionedTable(spark, f"{folder}/audit", AUDIT)
         self.skipped = VersionedTable(spark, f"{folder}/skipped", SKIPPED)
 

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts import queries as accounts
+from tallyhouse.accounts.history import AmbiguousEmailError
 from tallyhouse.learning import queries as learning
 from tallyhouse.market import queries as market
 from tallyhouse.measures import queries as measures
@@ -23,8 +24,7 @@ from tallyhouse.rental import queries as rental
 from tallyhouse.retail import queries as retail
 from tallyhouse.session import build_session
 from tallyhouse.sources.files import write_csv, write_json_lines, write_output
-from tallyhouse.sources.schemas import SchemaMismatchError
-from tallyhouse.sources.versioned import read_stored_table
+from tallyhouse.sources.stored import read_stored_table
 from tallyhouse.streaming import jobs as streaming
 
 logger = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a path or an input is wrong, or if a migration is not valid."""
+    """Run one command. The exit code is 1 if an argument or an input is wrong, or if a migration is not valid."""
     arguments = vars(build_parser().parse_args(argv))
     function, save_to, write = arguments.pop("function"), arguments.pop("save"), _WRITERS[arguments.pop("format")]
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -91,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValidationFailedError as failure:
         logger.error("%s", failure)
         result, exit_code = failure.report, 1
-    except (FileNotFoundError, FileExistsError, SchemaMismatchError, OutOfSyncError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, AmbiguousEmailError, OutOfSyncError) as error:
         logger.error("%s", error)
         return 1
 

@@ -14,7 +14,7 @@ from tallyhouse.learning import late_returns, recommendations
 from tallyhouse.plans.scratch import new_folder, pin, scratch_scope
 from tallyhouse.sources.datasets import read_tables
 from tallyhouse.sources.folders import for_this_run
-from tallyhouse.sources.versioned import store_table
+from tallyhouse.sources.stored import store_table
 
 CUTOFF = datetime(2022, 6, 1)
 

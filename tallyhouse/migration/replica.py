@@ -30,7 +30,7 @@ class Replica:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/target", ORDER, KEY)
+        self.table = KeyedTable(spark, f"{folder}/target", ORDER)
 
     def exists(self) -> bool:
         """Whether a copy has been completed."""

@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import or_zero, rounded_mean, sum_money
 from tallyhouse.functions.rows import HASH_PARTS, digest, hash_parts
 from tallyhouse.functions.times import day_of, seconds_between
 from tallyhouse.operators.compare import SIDES, side_by_side
-from tallyhouse.sources.versioned import store_table
+from tallyhouse.sources.stored import store_table
 
 SAMPLE_ROWS = 5
 

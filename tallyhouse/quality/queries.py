@@ -10,7 +10,7 @@ from tallyhouse.operators.columns import coerce_numeric, stack
 from tallyhouse.operators.constraints import duplicate_keys, in_range, not_null, one_of, orphan_rows, violations
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.sources.datasets import read_table, read_tables
-from tallyhouse.sources.versioned import store_table
+from tallyhouse.sources.stored import store_table
 
 # The film ratings, and the first and last release year, that the rental schema allows.
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")

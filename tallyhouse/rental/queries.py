@@ -21,7 +21,8 @@ from tallyhouse.rental.sql_api import publish_rental_sql, run_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments, refresh_revenue, rental_summaries
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
-from tallyhouse.sources.versioned import VersionedTable, store_table
+from tallyhouse.sources.stored import store_table
+from tallyhouse.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 

@@ -14,17 +14,17 @@ _WRITE = "_write"
 
 
 class KeyedTable:
-    """Rows of `schema`, unique on `key`, in folder `path`.
+    """Rows of `schema`, unique on its first column, in folder `path`.
 
     A merge appends row images, and reading picks each key's image with the highest version, then from the latest
     merge. After `compact_after` merges that result is stored as the new base, which keeps reads cheap. Images of
     deleted rows are kept, so that a late older change cannot bring a row back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: str, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, compact_after: int = 32):
         declared = as_struct(schema)
         bookkeeping = as_struct(f"{VERSION} bigint, {DELETED} boolean, {_WRITE} int")
-        self.key = key
+        self.key = declared.names[0]
         self.columns = declared.names
         self.stored = VersionedTable(spark, path, StructType(declared.fields + bookkeeping.fields), pack_after=None)
         self._compact_after = compact_after

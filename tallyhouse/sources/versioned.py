@@ -131,18 +131,3 @@ class VersionedTable:
 
     def _state_file(self, version: int) -> str:
         return f"{self.path}/versions/{version}.json"
-
-
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make the rows the content of the versioned table at `path`, and return them as read from there."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
-
-
-def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job keeps in versions, such as an audit trail or a summary."""
-    schema = VersionedTable(spark, path, StructType()).state().schema
-    if not schema:
-        raise FileNotFoundError(f"No stored table at {path}")
-    return VersionedTable(spark, path, schema).read()

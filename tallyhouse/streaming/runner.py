@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.scratch import scratch_scope
+from tallyhouse.sources import folders
 from tallyhouse.sources.schemas import TABLES
 
 
@@ -15,8 +16,10 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     Files that must be taken together can land as one folder. By default Spark skips a file that is a week older than
     the newest it has seen; here none is too old.
     """
+    path = f"{landing_dir}/{table}"
+    folders.require(spark, path, "Landing folder")
     reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(f"{landing_dir}/{table}")
+    return reader.parquet(path)
 
 
 def start(

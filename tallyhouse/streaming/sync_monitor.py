@@ -26,7 +26,7 @@ class SyncMonitor:
     """
 
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 5):
-        self._history = KeyedTable(spark, f"{folder}/history", HISTORY, "sample_time", compact_after=8)
+        self._history = KeyedTable(spark, f"{folder}/history", HISTORY, compact_after=8)
         self._checkpoint = f"{folder}/checkpoint"
         self._seconds = seconds
 

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.learning import queries, recommendations
 from tallyhouse.learning.queries import CUTOFF
-from tallyhouse.sources.versioned import read_stored_table
+from tallyhouse.sources.stored import read_stored_table
 from tests.comparing import assert_same_rows, records_of, rows_of
 from tests.tables import write_tables
 

@@ -11,7 +11,8 @@ from tallyhouse.migration.replica import OutOfSyncError, Replica
 from tallyhouse.migration.validation import ValidationFailedError
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.sources.datasets import read_table, read_tables
-from tallyhouse.sources.versioned import VersionedTable, read_stored_table
+from tallyhouse.sources.stored import read_stored_table
+from tallyhouse.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_sql, in_order, records_of, rows_of
 from tests.replay import random_order_changes, replay_order_changes
 from tests.tables import dicts, frame, stopped_at, write_tables
@@ -33,6 +34,7 @@ def test_merging_equals_a_replay(spark, as_if_large, out, truncate_at):
     replica.table.compact()
     replica.apply(log.where("change_id < 120"))
     assert rows_of(replica.read_with_versions()) == expected
+    assert rows_of(read_stored_table(spark, f"{out}/target")) == in_order(row[:-1] for row in expected)
 
 
 class TestCopy:

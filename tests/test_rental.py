@@ -12,7 +12,7 @@ from tallyhouse.rental.summaries import MonthlyPayments
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.schemas import SchemaMismatchError
-from tallyhouse.sources.versioned import read_stored_table
+from tallyhouse.sources.stored import read_stored_table
 from tests.comparing import assert_matches_sql, records_of, rows_of
 from tests.tables import dicts, failing, frame, write_tables
 

@@ -107,7 +107,7 @@ class TestVersionedTable:
 
 
 def test_a_keyed_table_keeps_the_highest_version_through_compaction(spark, out):
-    table = KeyedTable(spark, out, "id int, v string", "id", compact_after=2)
+    table = KeyedTable(spark, out, "id int, v string", compact_after=2)
     table.replace(from_rows(spark, [(1, "copy"), (2, "copy"), (3, "copy")], "id int, v string"))
     late = [(1, "old", 4, False), (2, "revived", 5, False), (4, "new", 1, False)]
     for images in ([(1, "new", 5, False)], [(2, None, 6, True)], late):

@@ -47,7 +47,7 @@ class TestMarket:
     def test_plain_json_files_load_in_the_order_they_landed(self, spark, tmp_path, out):
         folder = tmp_path / "json"
         folder.mkdir()
-        for name, close, landed in (("1min_run_b", 1, 1_000), ("1min_run_a", 2, 2_000), ("notes", 3, 0)):
+        for name, close, landed in (("1min_run_14:31", 1, 1_000), ("1min_run_14:30", 2, 2_000), ("notes", 3, 0)):
             (folder / f"{name}.json").write_text(json.dumps([bar(close=close)], indent=2))
             os.utime(folder / f"{name}.json", (landed, landed))
         assert rows_of(jobs.follow_json_files(spark, str(folder), out).select("feed", "close")) == [("1min", 1)]
