@@ -21,6 +21,10 @@ _ENDS |= {"tr": {"td", "th", "tr"}, "option": {"option"}, "body": {"head"}}
 
 _NAME = re.compile(r"[A-Z]?[a-z]{2,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_OPENING = re.compile(r"<[a-zA-Z/!?]")
+
+# A character reference that names no character, and that Python would refuse to convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
@@ -45,11 +49,13 @@ def read_blocks(html: str, bits: Mapping[str, int], seen_names: set[str] | None
     """The blocks in page order, with character references decoded and white space as single spaces.
 
     An element's names are its tag and the words of its class, id and role, the latter after a dot. `bits` gives the
-    mask of those that count, and all are added to `seen_names`. Broken markup is read as far as it makes sense.
+    mask of those that count, and all are added to `seen_names`. Broken markup is read as far as it makes sense,
+    and a tag or comment that the page ends in is dropped.
     """
     reader = _BlockReader(bits, seen_names)
-    reader.feed(html)
-    reader.close()
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
+    if not _MARKUP_OPENING.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 
@@ -64,7 +70,9 @@ class _BlockReader(HTMLParser):
         self._path, self._linked, self._last_depth, self._least_depth = -1, 0, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        breaks = tag not in _INLINE and tag not in _UNSEEN
+        given = dict(attrs) if tag not in ("html", "body") else {}
+        hidden = tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        breaks = tag not in _INLINE and not hidden
         if breaks:
             while (ended := self._stack[-1].block_tag) == "p" or ended in _ENDS.get(tag, ()):
                 self.handle_endtag(ended)
@@ -75,14 +83,12 @@ class _BlockReader(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
 
-        given = dict(attrs) if tag not in ("html", "body") else {}
         names = _names(tag, given.get("class"), given.get("id"), given.get("role"))
         if self._seen_names is not None:
             self._seen_names.update(names)
         path = parent.path
         for name in names:
             path |= self._bits.get(name, 0)
-        hidden = tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         block_tag = parent.block_tag if tag in _INLINE else tag
         self._stack.append(_Open(tag, path, parent.depth + breaks, block_tag, parent.unseen or hidden))
         self._open_tags[tag] += 1
