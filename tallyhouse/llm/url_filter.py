@@ -58,7 +58,7 @@ class UrlModel:
         return 1 / (1 + F.exp(-evidence - self.weights[_BIAS]))
 
 
-def train_url_model(labelled: DataFrame, *, steps: int = 15, rate: float = 0.7, l2: float = 1e-4) -> UrlModel:
+def train_url_model(labelled: DataFrame, *, steps: int = 15, rate: float = 1.5, l2: float = 1e-5) -> UrlModel:
     """Fit the model to all rows of a table of `url` and `blocked` (boolean), by AdaGrad with one aggregation a step.
 
     Rows without a label are skipped. Without any label the model allows everything.
@@ -101,10 +101,14 @@ def _host_and_path(url: str) -> tuple[Column, Column]:
 
 
 def _features() -> Column:
-    """The distinct buckets of all n-grams. One in the host is another feature than the same one in the path."""
+    """The distinct buckets of all n-grams. One in the host is another feature than the same one in the path.
+
+    All digits count as 0, since a page's number tells nothing about it.
+    """
 
     def buckets(part: str, size: int) -> Column:
-        grams = F.regexp_extract_all(F.concat(F.lit("."), ascii_lower(part)), F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
+        plain = F.concat(F.lit("."), F.regexp_replace(ascii_lower(part), "[0-9]", "0"))
+        grams = F.regexp_extract_all(plain, F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
         return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), F.lit(_BUCKETS)))
 
     return F.array_distinct(F.concat(*(buckets(part, size) for part in ("host", "path") for size in _GRAM_SIZES)))
