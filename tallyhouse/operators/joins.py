@@ -5,6 +5,7 @@ results that keep every row.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,6 @@ from tallyhouse.plans.sizes import fits_broadcast, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 
-# A key outside the most frequent 256 holds under 0.4% of the rows; adaptive execution evens out what is left.
-_MAX_HOT_KEYS = 256
-
 
 def lookup(
     facts: DataFrame,
@@ -62,15 +60,23 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def _tasks_per_hot_key(keys: DataFrame, key: str) -> dict[int, int]:
-    """For the hash of each key that would fill more than half a shuffle partition, how many tasks should share it."""
+    """For the hash of each key that would fill more than half a shuffle partition, how many tasks should share it.
+
+    There can be no more such keys than twice the number of partitions, so none is left out.
+    """
     partitions = shuffle_partitions(keys)
     sample = keys.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("hash"))
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    repeated = sample.rollup("hash").count().where(F.col("count") > 1)
+    counts = dict(repeated.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
     sampled = counts.pop(None, 0)
     loads = {key_hash: partitions * count / sampled for key_hash, count in counts.items()}
-    return {key_hash: math.ceil(4 * load) for key_hash, load in loads.items() if load > 0.5}
+    return {key_hash: 2 ** math.ceil(math.log2(4 * load)) for key_hash, load in loads.items() if load > 0.5}
 
 
 def _tasks_for(key: Column, hot: dict[int, int]) -> Column:
-    entries = ", ".join(f"{key_hash}L, {tasks}" for key_hash, tasks in hot.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key)), F.lit(1))
+    """The numbers of tasks are powers of two, so a row costs a few set lookups however many keys are hot."""
+    hashes_by_tasks = defaultdict(list)
+    for key_hash, tasks in hot.items():
+        hashes_by_tasks[tasks].append(key_hash)
+    cases = (F.when(F.xxhash64(key).isin(hashes), tasks) for tasks, hashes in hashes_by_tasks.items())
+    return F.coalesce(*cases, F.lit(1))

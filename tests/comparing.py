@@ -7,6 +7,8 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tests.tables import settings
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
@@ -23,6 +25,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, with its pushed filters spelled out."""
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+
 def records_of(data_dir: str, table: str) -> list[dict]:
     """An input table as dictionaries, read without Spark."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

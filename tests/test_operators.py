@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import columns, compare, constraints, graphs, partitions, ranking
+from tallyhouse.operators import columns, compare, constraints, graphs, joins, partitions, ranking
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import first_per_key, latest_per_key
 from tallyhouse.operators.ordered import SortedRows
 from tallyhouse.sources.literals import from_rows
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, plan_of, rows_of
+from tests.tables import settings as session_settings
 
 few_examples = settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
@@ -75,6 +76,14 @@ def test_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert rows_of(found) == rows_of(skewed.join(dimension, "key", how).select(*found.columns))
 
 
+def test_lookup_salts_every_hot_key_however_many_partitions_there_are(spark, as_if_large):
+    facts = spark.range(0, 900_000, 1, 4).select((F.col("id") % 300).alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = joins._tasks_per_hot_key(facts, "key")
+        assert "_salt" in plan_of(lookup(facts, spark.range(300).toDF("key"), "key"))
+    assert spark.range(300).where(joins._tasks_for(F.col("id"), hot) > 1).count() == 300
+
+
 def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, as_if_large):
     copies = spark.range(0, 20_000, 1, 32).select(F.floor(F.col("id") / 1e9).alias("key"))
     joined = lookup(copies, spark.range(10).toDF("key"), "key")
