@@ -9,6 +9,9 @@ MONEY = "decimal(38,2)"
 
 # A decimal number with optional sign, fraction and exponent, with spaces allowed around it.
 _NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_NUMBER_PARTS = r"^ *([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
+
+_BIGINT_DIGITS = 19
 
 
 def to_cents(amount: str) -> Column:
@@ -74,6 +77,9 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Text as a bigint with its fraction cut toward zero; null if it is no number or exceeds 64 bits."""
-    # Cutting the digits off keeps a long run of nines from being carried into the whole part.
-    without_fraction = F.regexp_replace(text, r"\.[0-9]* *\z", ".0")
-    return F.when(is_number(text), parse_decimal(without_fraction, "decimal(38,19)").try_cast("bigint"))
+    # The point is moved and the digits are cut as text, since any cast would round a long run of nines up.
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, part) for part in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + or_zero(exponent.try_cast("double"))
+    cut = F.concat(sign, F.rpad(digits, places.cast("int"), F.lit("0"))).try_cast("bigint")
+    return F.when(is_number(text), F.when((digits == "") | (places <= 0), 0).when(places <= _BIGINT_DIGITS, cut))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.operators.columns import stack
 from tallyhouse.plans.together import run_together
@@ -27,12 +28,17 @@ def as_people(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     return rows.select(*(F.col(name).cast(column.dataType).alias(column.name) for name, column in columns))
 
 
+def text_fields(fields: Sequence[str] = FIELDS) -> list[str]:
+    """Those of the `fields` that hold text: name and city."""
+    return [name for name, column in zip(fields, as_struct(PERSON), strict=True) if column.dataType == StringType()]
+
+
 def import_people(
     spark: SparkSession, csv_path: str, json_path: str, csv_schema: str | None = None, *, line_end: str | None = None
 ) -> DataFrame:
     """The people in both sets of files, led by their `file_format`.
 
-    The types in the CSV are inferred unless `csv_schema` declares them. See `read_csv` for `line_end`.
+    The types of id and age in the CSV are inferred unless `csv_schema` declares them. See `read_csv` for `line_end`.
     """
-    from_csv = as_people(read_csv(spark, csv_path, csv_schema, line_end=line_end))
+    from_csv = as_people(read_csv(spark, csv_path, csv_schema, line_end=line_end, texts=text_fields()))
     return stack("file_format", {"csv": from_csv, "json": read_json_lines(spark, json_path, PERSON)})

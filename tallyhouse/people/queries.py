@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.people import ages, staff
-from tallyhouse.people.exchange import FIELDS, as_people
+from tallyhouse.people.exchange import FIELDS, as_people, text_fields
 from tallyhouse.sources import folders
 from tallyhouse.sources.files import read_csv, read_json_lines
 
@@ -46,5 +46,5 @@ def salary_statistics(spark: SparkSession, employees_path: str) -> DataFrame:
 
 
 def _people(spark: SparkSession, path: str, json_lines: bool, fields: Sequence[str]) -> DataFrame:
-    read = read_json_lines if json_lines else read_csv
-    return ages.people_view(as_people(read(spark, path), fields))
+    rows = read_json_lines(spark, path) if json_lines else read_csv(spark, path, texts=text_fields(fields))
+    return ages.people_view(as_people(rows, fields))

@@ -3,8 +3,10 @@
 A writer refuses a folder that already exists, unless it is told to `overwrite` it.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.rows import EXACT_JSON
 from tallyhouse.sources import folders
@@ -28,16 +30,27 @@ def write_csv(df: DataFrame, path: str, *, overwrite: bool = False) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, *, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    *,
+    line_end: str | None = None,
+    texts: Collection[str] = (),
 ) -> DataFrame:
     """Read UTF-8 CSV with a header. Without a schema, types are inferred in an extra pass over the files.
 
+    The columns in `texts` stay text whatever they look like, so that `007` does not become 7.
+
     Quoted fields may span lines, so each file is read by one task. The line ending is detected unless `line_end`
     gives it; only then are carriage returns inside fields sure to stay as they are.
     """
     folders.require(spark, path, "CSV input")
     reader = spark.read.options(**_CSV, multiLine=True, nullValue=_UNUSED_NULL_TOKEN, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end)
+    rows = reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end)
+    if schema is not None or not texts:
+        return rows
+    fields = [StructField(field.name, StringType()) if field.name in texts else field for field in rows.schema]
+    return read_csv(spark, path, StructType(fields), line_end=line_end)
 
 
 def write_json_lines(df: DataFrame, path: str, *, overwrite: bool = False) -> None:

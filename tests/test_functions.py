@@ -39,6 +39,13 @@ def test_whole_numbers_are_cut_toward_zero(spark):
         " +007 ": 7,
         "5.": 5,
         "1.239e2": 123,
+        "0.99999999999999999999e0": 0,
+        "1.299999999999999999999e1": 12,
+        "-0.00012E+6": -120,
+        "1" + "0" * 60 + "e-59": 10,
+        "0e999999999999999999999": 0,
+        "1e-999999999999999999999": 0,
+        "1e999999999999999999999": None,
         "9223372036854775807.9": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         "9223372036854775808": None,

@@ -117,3 +117,10 @@ def test_seed_tables_are_as_long_as_the_source_and_centered(spark, data_dir):
         assert low <= table.min_value < table.max_value <= high
         assert table.mean_value == pytest.approx((low + high) / 2, abs=2 * (high - low) / math.sqrt(rows))
     assert not ranges
+
+
+def test_names_and_cities_that_look_like_numbers_stay_text(spark, out):
+    people = [(1, "1.50", 30, "007"), (2, "2e3", 40, "010")]
+    exchange.export_people(from_rows(spark, people, exchange.PERSON), f"{out}/csv", f"{out}/json")
+    imported = exchange.import_people(spark, f"{out}/csv", f"{out}/json")
+    assert rows_of(imported.drop("file_format")) == in_order(people * 2)
