@@ -4,7 +4,7 @@
 in a daylight-saving gap, so they are not applied to timestamps here.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ _ISO_TIME = (
 )
 
 
+def now() -> datetime:
+    """The current time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(at: datetime) -> Column:
     """A zoneless timestamp literal with the wall-clock time of `at`."""
     return F.lit(at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

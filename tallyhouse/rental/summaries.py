@@ -12,7 +12,7 @@ from tallyhouse.operators.columns import stack
 from tallyhouse.plans.summaries import Summaries
 from tallyhouse.plans.together import run_together
 from tallyhouse.rental import revenue
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import PartitionedTable, TimeSpan
 from tallyhouse.sources.schemas import TABLES
 
 _PAYMENT_TO_FILM = ("payment", "rental", "inventory", "film")
@@ -59,9 +59,14 @@ class MonthlyPayments:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, f"{TABLES['payment']}, month string", "month", ["payment_date"])
 
-    def add(self, payments: DataFrame, load_name: str | None = None) -> None:
-        """Append payments, touching only their months. Adding a `load_name` again does not double its rows."""
-        self._table.append(payments.withColumn("month", month_label("payment_date")), load_name)
+    def add(self, payments: DataFrame) -> None:
+        """Store the payments whose id and time are not stored yet. Only their own months are read and written."""
+        dated = payments.withColumn("month", month_label("payment_date"))
+        second = TimeSpan.second("payment_date")
+        months, first, last = dated.agg(F.collect_set("month"), F.min(second), F.max(second)).first()
+        if months:
+            span = TimeSpan("payment_date", first, last)
+            self._table.insert_if_absent(dated, ["payment_id", "payment_date"], months, span)
 
     def read(self, *months: str) -> DataFrame:
         """The payments of the months given as yyyy-MM, or all."""

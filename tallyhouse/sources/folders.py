@@ -42,7 +42,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    # The paths come as one text, `{folder/a,folder/b}`, since fetching them one by one takes several calls each.
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(children):
+        return []
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(f",{listed[1:-1]}".split(f",{children[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def partition_folder(spark: SparkSession, path: str, column: str, value: object) -> str:
@@ -57,6 +62,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path, which must be free, on the same file system."""
+    file_system, old = resolve(spark, source)
+    if file_system.getUri().getScheme() == "file":
+        # The checksum layer of the local file system fails on names with a colon.
+        file_system = file_system.getLocal(file_system.getConf()).getRaw()
+    new = resolve(spark, destination)[1]
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = resolve(spark, path)

@@ -13,7 +13,9 @@ ORDER = "order_id bigint, customer_name string, amount decimal(10,2), created_at
 
 # A price download has one group of these columns for each ticker of its watchlist, as in `open_1`.
 QUOTE_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
-QUOTE_SLOTS = range(1, 6)
+
+# The columns of one line of a price frame, however many it has.
+FRAME_CELLS = "array<struct<ticker:string, field:string, value:double>>"
 
 TABLES = {
     # Film rental
@@ -56,9 +58,17 @@ TABLES = {
     "quote_downloads": (
         "row_id bigint, download_id bigint, run_id string, frequency string, tickers array<string>, "
         "bar_time timestamp_ntz, utc_offset string, "
-        + ", ".join(f"{field}_{slot} double" for slot in QUOTE_SLOTS for field in QUOTE_FIELDS)
+        + ", ".join(f"{field}_{slot} double" for slot in range(1, 6) for field in QUOTE_FIELDS)
     ),
     "staged_files": "file_id bigint, feed string, run_id string, landed_at timestamp_ntz, body string",
+    "quote_frames": (
+        "row_id bigint, frame_id bigint, run_id string, frequency string, default_ticker string, "
+        f"bar_time timestamp_ntz, cells {FRAME_CELLS}"
+    ),
+    "company_profiles": "profile_id bigint, run_id string, ticker string, fetched_at timestamp_ntz, body string",
+    # Film search
+    "film_english": "film_id bigint, title string, description string",
+    "film_searches": "search_id bigint, searched_at timestamp_ntz, phrase string",
     # Sales warehouse and measurements: only the columns that jobs use
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double",
     "part": "p_partkey bigint, p_name string, p_type string, p_retailprice double",
