@@ -1,21 +1,19 @@
 """Downloads: reshaping wide price frames to bars, and staging the latest ones as JSON for a later load."""
 
-from collections.abc import Collection, Sequence
-from datetime import datetime
+from collections.abc import Collection
+from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import nan_to_null
-from tallyhouse.functions.rows import EXACT_JSON, row_json
-from tallyhouse.functions.times import day_of, moment, seconds_text
-from tallyhouse.market.feeds import BAR_VALUES, BARS, FUNDAMENTALS
+from tallyhouse.functions.rows import row_json
+from tallyhouse.functions.times import day_of, seconds_text
+from tallyhouse.market.feeds import BAR_VALUES, BARS
+from tallyhouse.market.staging import read_staged, stage
 from tallyhouse.market.validation import check_records
 from tallyhouse.operators.keys import latest_per_key
-from tallyhouse.operators.partitions import for_partitioned_write
-from tallyhouse.sources import folders
-from tallyhouse.sources.literals import empty_table
-from tallyhouse.sources.schemas import QUOTE_FIELDS, QUOTE_SLOTS, as_struct
+from tallyhouse.sources.schemas import QUOTE_FIELDS
 
 STAGED_BAR = (
     "download_id bigint, frequency string, run_id string, row_id bigint, slot int, ticker string, "
@@ -26,7 +24,7 @@ _DOWNLOAD_ROW = ("download_id", "frequency", "run_id", "row_id", "bar_time", "ut
 
 
 def to_bars(downloads: DataFrame) -> DataFrame:
-    """One bar per download row and ticker `slot`, with NaN as null.
+    """One bar per download row and ticker `slot`, for as many slots as the table has columns for, with NaN as null.
 
     Rows without a time, unused slots and tickers that did not trade give none. A partly filled bar is kept.
     """
@@ -35,69 +33,39 @@ def to_bars(downloads: DataFrame) -> DataFrame:
         values = [F.col(f"{field}_{slot}").alias(field) for field in QUOTE_FIELDS]
         return F.struct(F.lit(slot).alias("slot"), F.get("tickers", slot - 1).alias("ticker"), *values)
 
+    numbers = takewhile(lambda slot: f"{QUOTE_FIELDS[0]}_{slot}" in downloads.columns, count(1))
     timed = downloads.where(F.col("bar_time").isNotNull())
-    slots = timed.select(*_DOWNLOAD_ROW, F.inline(F.array(*map(bar, QUOTE_SLOTS))))
+    slots = timed.select(*_DOWNLOAD_ROW, F.inline(F.array(*map(bar, numbers))))
     bars = slots.withColumns({field: nan_to_null(F.col(field)) for field in QUOTE_FIELDS})
     return bars.where(F.col("ticker").isNotNull() & F.coalesce(*QUOTE_FIELDS).isNotNull()).drop("adj_close")
 
 
-def into_slots(frame: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """Turn a frame with columns such as `ACME_Open` or `ACME_Adj Close` into the slots that `to_bars` takes.
-
-    The columns of a single ticker need no prefix. Names match in any case, and fields that are absent become null.
-    """
-    if len(tickers) > len(QUOTE_SLOTS):
-        raise ValueError(f"A download holds at most {len(QUOTE_SLOTS)} tickers.")
-    found = {name.lower().replace(" ", "_"): frame[f"`{name}`"] for name in frame.columns}
-    slots = {f"{field}_{slot}": F.lit(None).cast("double") for slot in QUOTE_SLOTS for field in QUOTE_FIELDS}
-    for slot, ticker in enumerate(tickers, start=1):
-        for field in QUOTE_FIELDS:
-            value = found.get(f"{ticker.lower()}_{field}", found.get(field) if len(tickers) == 1 else None)
-            if value is not None:
-                slots[f"{field}_{slot}"] = value.try_cast("double")
-    return frame.withColumns({**slots, "tickers": F.lit(list(tickers))}).select(*_DOWNLOAD_ROW, "tickers", *slots)
-
-
-def latest_bars(downloads: DataFrame) -> DataFrame:
+def latest_bars(bars: DataFrame) -> DataFrame:
     """The whole latest bar of each ticker in each download: by time, then by row, then by slot."""
-    return latest_per_key(to_bars(downloads), ["download_id", "frequency", "ticker"], ["bar_time", "row_id", "slot"])
+    return latest_per_key(bars, ["download_id", "frequency", "ticker"], ["bar_time", "row_id", "slot"])
 
 
 def stage_latest_bars(downloads: DataFrame, folder: str) -> list[str]:
-    """Write the `latest_bars` as JSON lines, in one batch folder per frequency and run, and return the batches' names.
-
-    Staging a run again replaces its batch and no other. Every batch has a line `[]`, which reads as no record, so
-    that a run without bars can be told from one that never happened.
-    """
-    batch = F.concat_ws("@", "frequency", "run_id").alias("batch")
-    bars = latest_bars(downloads).withColumn("bar_time_text", F.concat(seconds_text(F.col("bar_time")), "utc_offset"))
-    records = bars.select(batch, row_json(F.struct(*as_struct(STAGED_BAR).names)).alias("line"))
-    runs = downloads.select(batch, F.lit("[]").alias("line")).distinct()
-    staged = Observation()
-    lines = for_partitioned_write(records.union(runs), "batch", "line")
-    writer = lines.observe(staged, F.collect_set("batch").alias("batches")).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(folder)
-    return sorted(staged.get["batches"])
+    """Stage the `latest_bars` in one batch per frequency and run, and return the batches' names."""
+    time_text = F.concat(seconds_text(F.col("bar_time")), "utc_offset")
+    bars = latest_bars(to_bars(downloads)).withColumn("bar_time_text", time_text)
+    return stage(bars, STAGED_BAR, downloads, F.concat_ws("@", "frequency", "run_id"), folder)
 
 
 def read_staged_bars(spark: SparkSession, folder: str, batches: Collection[str] | None = None) -> DataFrame:
-    """The bars of the named batches, or of all. A batch may be empty, but one that is missing is an error."""
-    paths = [folder]
-    if batches is not None:
-        paths = [folders.partition_folder(spark, folder, "batch", name) for name in batches]
-    for path in paths:
-        folders.require(spark, path, "Staged batch")
-    if not paths:
-        return empty_table(spark, STAGED_BAR)
-    return spark.read.schema(STAGED_BAR).options(**EXACT_JSON, mode="FAILFAST").json(paths).drop("batch")
-
-
-def check_bars(bars: DataFrame) -> DataFrame:
-    """Bars from `to_bars` or `read_staged_bars` as checked records. They arrive by download, row and slot."""
+    """The bars of the named batches, or of all."""
+    return read_staged(spark, STAGED_BAR, folder, batches)
+
+
+def check_bars(bars: DataFrame, origin: str = "download") -> DataFrame:
+    """Bars from `to_bars` or `read_staged_bars` as checked records. They arrive by download, row and slot.
+
+    Their ids begin with `origin`, which keeps those of different sources apart.
+    """
     records = bars.withColumns(
         {
             "feed": F.col("frequency"),
-            "id": F.concat_ws("-", F.lit("download"), "download_id", "row_id", "slot"),
+            "id": F.concat_ws("-", F.lit(origin), "download_id", "row_id", "slot"),
             "source_id": F.col("download_id"),
             "position": F.col("slot"),
             "arrival": F.struct("download_id", "row_id", "slot"),
@@ -106,19 +74,3 @@ def check_bars(bars: DataFrame) -> DataFrame:
         }
     )
     return check_records(records, BARS, row_json(F.struct("ticker", "bar_time", *BAR_VALUES)))
-
-
-def profiles_as_files(profiles: DataFrame, run_id: str, fetched_at: datetime) -> DataFrame:
-    """Downloaded company profiles (`download_id`, `ticker`, JSON `info`) as staged files of one fundamental record.
-
-    Only the stored figures are kept from a profile, and those that it lacks are null.
-    """
-    figures = ", ".join(f"{field.key} string" for field in FUNDAMENTALS.fields if not field.required)
-    record = F.struct("ticker", moment(fetched_at).alias("fetch_timestamp"), "figures.*")
-    return profiles.withColumn("figures", F.from_json("info", figures)).select(
-        F.col("download_id").alias("file_id"),
-        F.lit("fundamental").alias("feed"),
-        F.lit(run_id).alias("run_id"),
-        moment(fetched_at).alias("landed_at"),
-        row_json(F.array(record)).alias("body"),
-    )

@@ -140,3 +140,42 @@ FROM latest"""
 MARKET_DOWNLOAD_TO_TABLE = f"{_DOWNLOADED} SELECT frequency, {_BAR} FROM latest {_FIRST_ACCEPTED}"
 
 MARKET_BACKFILL_BARS = f"{_DOWNLOADED} SELECT frequency, {_BAR}, download_id FROM bars {_FIRST_ACCEPTED}"
+
+MARKET_BAR_GAPS = f"""{_STAGED}
+SELECT feed, ticker, lag(bar_time) OVER (PARTITION BY feed, ticker, bar_time::DATE ORDER BY bar_time) AS last_before,
+       bar_time AS first_after,
+       (epoch_us(first_after) - epoch_us(last_before) - 1) // if(feed = '1min', 60_000_000, 300_000_000) AS missing_bars
+FROM stored_bars QUALIFY missing_bars > 0"""
+
+_CELL = "max(value) FILTER (field = '{}')::VARCHAR"
+
+MARKET_LOAD_FRAMES = f"""
+WITH cells AS (
+    SELECT row_id, frame_id, frequency, bar_time, coalesce(cell.ticker, default_ticker) AS ticker, cell.field AS field,
+           if(isnan(cell.value), NULL, cell.value) AS value
+    FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM quote_frames)
+    WHERE bar_time IS NOT NULL AND cell IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY row_id, ticker, field ORDER BY place) = 1
+), bars AS (
+    SELECT row_id, frame_id, frequency, ticker, bar_time,
+           {", ".join(f"{_number(_CELL.format(price.title()), 'DECIMAL(12,4)')} AS {price}" for price in _PRICES)},
+           {_number(_CELL.format("Volume"), "BIGINT")} AS volume,
+           count(value) FILTER (field IN ('Open', 'High', 'Low', 'Close', 'Volume')) AS given
+    FROM cells GROUP BY ALL HAVING count(value) > 0
+)
+SELECT frequency, {_BAR}, frame_id FROM bars
+WHERE length(ticker) <= 20 AND given = list_count([open, high, low, close, volume])
+QUALIFY row_number() OVER (PARTITION BY frequency, ticker, bar_time ORDER BY frame_id, row_id) = 1"""
+
+MARKET_PROFILES_TO_TABLE = f"""
+WITH facts AS (
+    SELECT profile_id, ticker, fetched_at AS fetch_timestamp, {_number(_text("marketCap"), "BIGINT")} AS market_cap,
+           {_number(_text("trailingPE"), "DECIMAL(10,2)")} AS trailing_pe,
+           {_number(_text("dividendYield"), "DECIMAL(8,4)")} AS dividend_yield, {_text("sector")} AS sector,
+           list_count([{_text("marketCap")}, {_text("trailingPE")}, {_text("dividendYield")}]) AS given
+    FROM (SELECT *, try_cast(body AS JSON) AS element FROM company_profiles) WHERE json_type(element) = 'OBJECT'
+)
+SELECT {_FUNDAMENTAL} FROM facts
+WHERE length(ticker) <= 20 AND coalesce(length(sector), 0) <= 100
+    AND given = list_count([market_cap, trailing_pe, dividend_yield])
+QUALIFY row_number() OVER (PARTITION BY ticker, fetch_timestamp ORDER BY profile_id) = 1"""

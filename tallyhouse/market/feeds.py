@@ -79,6 +79,9 @@ FEEDS = {
     "fundamental": Feed(FUNDAMENTALS, "15 minutes"),
 }
 
+# The time from one bar of a price feed to the next.
+BAR_SECONDS = {"1min": 60, "5min": 300}
+
 
 def feeds_of(layout: Layout) -> list[str]:
     """The names of the feeds that deliver this kind of record."""

@@ -4,17 +4,23 @@ Loads keep their tables in `output_dir`, and running one again on the same folde
 `output_dir` they use a new folder in the cluster's shared folder.
 """
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.market import downloads, loading, reports
-from tallyhouse.market.feeds import BAR_VALUES, BARS, FEEDS, FUNDAMENTALS
+from tallyhouse.market import downloads, frames, loading, reports
+from tallyhouse.market.feeds import BAR_VALUES, BARS, FEEDS, FUNDAMENTALS, Layout
+from tallyhouse.market.landing import LandingFolder
 from tallyhouse.market.staged_files import read_records
 from tallyhouse.market.store import MarketStore
-from tallyhouse.market.validation import first_arrivals
+from tallyhouse.market.validation import first_arrivals, is_storable, latest_arrivals
 from tallyhouse.plans.scratch import new_folder
-from tallyhouse.sources.database import Database
+from tallyhouse.sources import folders
+from tallyhouse.sources.database import CONNECTIONS, Database
 from tallyhouse.sources.datasets import read_table
+from tallyhouse.sources.literals import from_rows
 
 
 def market_stage_latest_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,6 +46,27 @@ def market_backfill_bars(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.select("frequency", *BARS.columns, "download_id")
 
 
+def market_load_frames(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_only: bool = False
+) -> DataFrame:
+    """Store the bars of price frames with any number of tickers, and return them with the frame each came from."""
+    return _load_frames(_store(spark, output_dir), read_table(spark, data_dir, "quote_frames"), latest_only)
+
+
+def load_wide_frames(spark: SparkSession, frames_path: str, output_dir: str, latest_only: bool = False) -> DataFrame:
+    """Like `market_load_frames`, from Parquet files that have columns such as `ACME_Open` in place of `cells`."""
+    folders.require(spark, frames_path, "Price frames")
+    wide = spark.read.parquet(frames_path, mergeSchema=True)
+    return _load_frames(MarketStore(spark, output_dir), frames.with_cells(wide), latest_only)
+
+
+def market_profiles_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage and store four facts of every downloaded company profile, and return the stored history."""
+    store = _store(spark, output_dir)
+    loading.load_profiles(store, read_table(spark, data_dir, "company_profiles"))
+    return store.read(FUNDAMENTALS).select(*FUNDAMENTALS.columns)
+
+
 def market_load_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the staged one- and five-minute files, and return the stored bars."""
     store = _store(spark, output_dir)
@@ -59,6 +86,21 @@ def market_load_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loading.load_all_feeds(_store(spark, output_dir), read_table(spark, data_dir, "staged_files"))
 
 
+def drain_landing(spark: SparkSession, json_dir: str, output_dir: str) -> DataFrame:
+    """Load every file `<feed>_<run id>.json` of a folder, archive the loaded ones, and report on each."""
+    return _landing(spark, json_dir, output_dir).drain(MarketStore(spark, output_dir))
+
+
+def load_landed_run(spark: SparkSession, json_dir: str, output_dir: str, feed: str, run_id: str) -> DataFrame:
+    """Load and archive the file of one feed and run, and report on it. It is an error if the file is absent."""
+    return _landing(spark, json_dir, output_dir).load_run(MarketStore(spark, output_dir), feed, run_id)
+
+
+def merge_market_days(spark: SparkSession, output_dir: str, before: date) -> DataFrame:
+    """Rewrite the small loads of every day before a date as one each, and list the tables and days that had several."""
+    return from_rows(spark, MarketStore(spark, output_dir).merge_days(before), "table_name string, day string")
+
+
 def market_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every staged record or file that cannot be stored, and return them with field and reason."""
     store = _store(spark, output_dir)
@@ -68,28 +110,55 @@ def market_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def market_bars_to_database(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, url: str | None = None, table: str = "bars_5min"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url: str | None = None,
+    table: str = "bars_5min",
+    connections: int = CONNECTIONS,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append the staged five-minute bars to the database at `url`, or to an embedded one, and return its bars."""
-    files = read_table(spark, data_dir, "staged_files")
-    return loading.load_bars_into_database(_store(spark, output_dir), files, "5min", Database.at(spark, url), table)
+    files, database = read_table(spark, data_dir, "staged_files"), Database.at(spark, url, connections, properties)
+    return loading.load_bars_into_database(_store(spark, output_dir), files, "5min", database, table)
 
 
 def market_latest_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote board: each ticker's latest one-minute bar beside its latest fundamentals."""
-    return reports.latest_board(_accepted(spark, data_dir, "1min"), _accepted(spark, data_dir, "fundamental"))
+    bars, fundamentals = (latest_arrivals(*_checked(spark, data_dir, feed)) for feed in ("1min", "fundamental"))
+    return reports.latest_board(bars, fundamentals)
 
 
 def market_five_minute_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-minute bar compared with the one-minute bars that it covers."""
-    return reports.five_minute_check(_accepted(spark, data_dir, "1min"), _accepted(spark, data_dir, "5min"))
+    return reports.five_minute_check(*(first_arrivals(*_checked(spark, data_dir, feed)) for feed in ("1min", "5min")))
+
+
+def market_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of bars that a load of the staged files leaves open, so that they can be backfilled."""
+    return reports.bar_gaps(read_records(read_table(spark, data_dir, "staged_files"), BARS).where(is_storable()))
+
+
+def stored_bar_gaps(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stretches of bars that the price tables in a folder lack."""
+    return reports.bar_gaps(MarketStore(spark, output_dir).read(BARS))
 
 
 def _store(spark: SparkSession, output_dir: str | None) -> MarketStore:
     return MarketStore(spark, output_dir or new_folder(spark, "market"))
 
 
-def _accepted(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The records that a load of one feed's staged files would store."""
+def _landing(spark: SparkSession, json_dir: str, output_dir: str) -> LandingFolder:
+    return LandingFolder(spark, json_dir, f"{output_dir}/archive")
+
+
+def _load_frames(store: MarketStore, lines: DataFrame, latest_only: bool) -> DataFrame:
+    loading.load_frames(store, lines, latest_only)
+    stored = store.read(BARS).withColumnsRenamed({"feed": "frequency", "source_id": "frame_id"})
+    return stored.select("frequency", *BARS.columns, "frame_id")
+
+
+def _checked(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, Layout]:
+    """The checked records of one feed's staged files, and their layout."""
     files, layout = read_table(spark, data_dir, "staged_files").where(F.col("feed") == feed), FEEDS[feed].layout
-    return first_arrivals(read_records(files, layout), layout)
+    return read_records(files, layout), layout

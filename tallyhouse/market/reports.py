@@ -1,10 +1,10 @@
 """Reports on bars and fundamentals that are unique on ticker and time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import slot_start
-from tallyhouse.market.feeds import BAR_VALUES, FUNDAMENTALS, PRICES
+from tallyhouse.functions.times import day_of, seconds_between, slot_start
+from tallyhouse.market.feeds import BAR_SECONDS, BAR_VALUES, FUNDAMENTALS, PRICES
 from tallyhouse.operators.keys import latest_per_key
 
 _MINUTES = 5
@@ -56,3 +56,20 @@ def five_minute_check(minute_bars: DataFrame, five_minute_bars: DataFrame) -> Da
         .otherwise("mismatch")
     )
     return rolled_up.select("ticker", "bar_time", "minute_bars", *BAR_VALUES, status.alias("status"))
+
+
+def bar_gaps(bars: DataFrame) -> DataFrame:
+    """The stretches that lack bars between two neighbors of one `feed`, `ticker` and day. Bars may be repeated.
+
+    No gap fits inside one step of the clock, so bars are first reduced to the earliest and latest of each step. That
+    leaves a ticker at most 1,440 rows a day, however many it had.
+    """
+    step = F.create_map(*(F.lit(item) for pair in BAR_SECONDS.items() for item in pair))[F.col("feed")]
+    slot = F.floor(seconds_between(day_of("bar_time").cast("timestamp_ntz"), F.col("bar_time")) / step)
+    steps = bars.groupBy("feed", "ticker", day_of("bar_time").alias("day"), slot.alias("slot")).agg(
+        F.min("bar_time").alias("first_after"), F.max("bar_time").alias("latest")
+    )
+    last_before = F.lag("latest").over(Window.partitionBy("feed", "ticker", "day").orderBy("slot"))
+    missing = F.ceil(seconds_between(F.col("last_before"), F.col("first_after")) / step).cast("bigint") - 1
+    neighbors = steps.select("feed", "ticker", last_before.alias("last_before"), "first_after")
+    return neighbors.withColumn("missing_bars", missing).where(F.col("missing_bars") > 0)

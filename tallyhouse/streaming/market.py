@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.market.feeds import FEEDS
+from tallyhouse.market.landing import LandingFolder
 from tallyhouse.market.loading import load_files
 from tallyhouse.market.store import MarketStore
-from tallyhouse.streaming.runner import start
+from tallyhouse.streaming.runner import limited, start
 
 CADENCES = {name: feed.cadence for name, feed in FEEDS.items()}
 
@@ -28,3 +29,27 @@ def stream_feeds(
         )
 
     return [start_feed(feed) for feed in feeds]
+
+
+def stream_landing_folder(
+    landing: LandingFolder,
+    store: MarketStore,
+    cadences: Mapping[str, str] = CADENCES,
+    *,
+    archive: bool = False,
+    max_bytes: int | None = None,
+) -> list[StreamingQuery]:
+    """Start one query per feed on its plain JSON files. With `archive`, a file is retired once it is loaded."""
+    then = landing.retire if archive else None
+
+    def start_feed(feed: str) -> StreamingQuery:
+        # A batch that is replayed after a stop may name files that it has already loaded and retired.
+        reader = limited(store.spark.readStream, max_bytes).option("ignoreMissingFiles", archive)
+        return start(
+            landing.read(reader, feed),
+            lambda batch, _: load_files(store, batch, FEEDS[feed].layout, then=then),
+            f"{store.folder}/checkpoints/{feed}",
+            cadences.get(feed),
+        )
+
+    return [start_feed(feed) for feed in FEEDS]

@@ -12,7 +12,7 @@ CLOCK_GAP = "2022-03-13 02:30:00"
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    return _films() | _customers() | _rentals() | _orders() | _market() | _warehouse()
+    return _films() | _customers() | _rentals() | _orders() | _market() | _downloads() | _warehouse()
 
 
 def _films():
@@ -210,6 +210,36 @@ def _market():
     }
 
 
+def _downloads():
+    early, late = "2026-03-08 02:30", "2026-03-08 02:31"
+    return {
+        "quote_frames": dicts(
+            "row_id frame_id bar_time cells",
+            (1, 2, early, [(None, "Open", 1.0), ("ACME", "Open", 2.0), None, ("acme", "Volume", 2.5)]),
+            (2, 2, late, [(None, "Close", nan), (None, "Close", 3.0), ("ONLY", "Adj Close", 1.0), ("X", None, 1.0)]),
+            (3, 1, early, [("acme", "Low", inf), ("B", "open", 5.0), ("B", "High", 1.00005), ("X" * 21, "Low", 1.0)]),
+            (4, 1, early, [("B", "High", 9.0), ("C", "Volume", 1e19), ("D", "Open", None), ("E", "Adj Close", inf)]),
+            (5, 3, None, [("F", "Open", 1.0)]),
+            (6, 4, late, None),
+        ),
+        "company_profiles": dicts(
+            "profile_id ticker body",
+            (1, "ACME", '{"marketCap": Infinity}'),
+            (2, "ACME", '{"ticker": "NO", "marketCap": "7.5", "trailingPE": 1.005, "sector": "", "x": {"sector": "y"}}'),
+            (3, "ACME", '{"marketCap": 1}'),
+            (4, "acme", " {}\n"),
+            (5, "NAN", '{"marketCap": NaN, "trailingPE": "NaN", "sector": "NaN", "MARKETCAP": 3}'),
+            (6, "LIST", "[{}]"),
+            (7, "MORE", "{} {}"),
+            (8, "CUT", '{"marketCap": 1'),
+            (9, "NONE", None),
+            (10, "X" * 21, "{}"),
+            (11, "BIG", '{"dividendYield": 10000}'),
+            (12, "TEXT", '"{}"'),
+        ),
+    }
+
+
 def _warehouse():
     return {
         "lineitem": dicts(

@@ -61,6 +61,9 @@ _DEFAULTS = {
     "order_changes": {"committed_at": "2024-04-02"},
     "quote_downloads": {"download_id": 1, "run_id": "run:1", "frequency": "1min", "utc_offset": "-04:00"},
     "staged_files": {"feed": "1min", "run_id": "run:1", "landed_at": "2026-03-05 15:00"},
+    "quote_frames": {"frame_id": 1, "run_id": "run:1", "frequency": "1min", "default_ticker": "ACME"},
+    "company_profiles": {"run_id": "run:1", "fetched_at": "2026-03-08 02:30:00.000007"},
+    "film_searches": {"searched_at": "2022-04-01"},
 }
 
 

@@ -1,20 +1,45 @@
 """The staged files in these tests are made up, and many are broken on purpose."""
 
-from datetime import datetime
+import json
+from datetime import date, datetime
 from decimal import Decimal
+from math import nan
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import array_elements, as_sent
 from tallyhouse.market import downloads, duckdb_sql, loading, queries
-from tallyhouse.market.feeds import BARS, FUNDAMENTALS
+from tallyhouse.market.feeds import BARS
 from tallyhouse.market.staged_files import read_records
 from tallyhouse.market.store import MarketStore
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.literals import from_rows
-from tests.comparing import assert_matches_sql, rows_of
+from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.schemas import QUOTE_FIELDS
+from tests.comparing import assert_matches_sql, in_order, plan_of, rows_of
 from tests.tables import bar, dicts, frame, staged, stopped_at, write_tables
 
+JSON_SCRAPS = [*'[]{},:"\\ \n-+.e/', "0", "1", "1.50", "NaN", "Infinity", "null", "true", '"end"', '["end"]', "é", ""]
+JSON_VALUES = st.recursive(
+    st.sampled_from([None, True, 0, -1.5e-30, nan, 'a"1', "\\", "/2", '{"a": 1}']),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from(["a", "1"]), inner, max_size=2),
+    max_leaves=4,
+)
+
+
+def as_python_reads(text):
+    """The value of a JSON array, with numbers as they were spelled; None for any other text."""
+    try:
+        value = json.loads(text, **dict.fromkeys(("parse_int", "parse_float", "parse_constant"), str.encode))
+    except ValueError:
+        return None
+    return value if isinstance(value, list) else None
+
 
 def test_what_counts_as_a_json_array(spark):
     expected = {
@@ -39,6 +64,31 @@ def test_what_counts_as_a_json_array(spark):
     assert {body: statuses[number] for number, body in enumerate(expected)} == expected
 
 
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(JSON_VALUES, min_size=1, max_size=3))
+def test_every_small_corruption_of_an_array_is_read_as_python_reads_it(spark, values):
+    text = json.dumps([values])
+    cuts = [(text[:place], text[place + dropped :]) for place in range(len(text) + 1) for dropped in (0, 1)]
+    bodies = from_rows(spark, {(head + scrap + tail,) for head, tail in cuts for scrap in JSON_SCRAPS}, "body string")
+    for body, elements in bodies.select("body", F.transform(array_elements(F.col("body")), as_sent)).collect():
+        expected = as_python_reads(body)
+        assert (elements is None) == (expected is None), body
+        for element, value in zip(elements or [], expected or [], strict=True):
+            assert not isinstance(value, list | dict) or as_python_reads(f"[{element}]") == [value], body
+
+
+def test_more_text_after_an_array_and_records_inside_strings_reach_the_quarantine_as_sent(spark, tmp_path, out):
+    record, sent = json.dumps(bar()), '{"ticker":NaN,"open":1.50,"low":"2"}'
+    files = [{"file_id": 1, "body": f'[{record}], "error": "cut"'}, staged(2, record)]
+    files.append({"file_id": 3, "body": f"[{sent}]"})
+    assert queries.market_load_bars(spark, write_tables(tmp_path, staged_files=files), out).count() == 0
+    assert rows_of(MarketStore(spark, out).quarantine.read().select("source_id", "field", "raw_record")) == [
+        (1, "body", files[0]["body"]),
+        (2, "ticker", f'"{record}"'),
+        (3, "ticker", sent),
+    ]
+
+
 def test_numbers_keep_every_digit_and_nan_differs_from_its_name(spark):
     time = '"timestamp": "2026-03-05T09:30:00"'
     body = f"""[
@@ -83,6 +133,38 @@ def test_the_first_write_wins_across_loads(spark, out):
     ]
 
 
+def test_a_load_opens_only_the_loads_of_its_own_minutes_and_a_finished_day_can_be_merged(spark, out):
+    store = MarketStore(spark, out)
+    table = store.table("1min", BARS)
+
+    def load(*bars):
+        with patch.object(PartitionedTable, "append", autospec=True, side_effect=PartitionedTable.append) as append:
+            loading.load_files(store, frame(spark, "staged_files", [staged(1, *bars)]), BARS)
+        return append.call_args.args[1]
+
+    for minute in (30, 31, 32):
+        load(bar(minute=minute))
+    new_rows = load(bar(minute=31), bar("B", minute=31))
+    assert sum("/load=" in name for name in new_rows.inputFiles()) == 1
+    assert "GreaterThanOrEqual(bar_time,2026-03-05T09:31)" in plan_of(new_rows)
+
+    before = rows_of(table.read())
+    assert rows_of(queries.merge_market_days(spark, out, date(2026, 3, 5))) == []
+    assert rows_of(queries.merge_market_days(spark, out, date(2026, 3, 6))) == [("1min", "2026-03-05")]
+    assert (rows_of(table.read()), len(table.read().inputFiles()), len(table.obsolete_folders())) == (before, 1, 4)
+    load(bar(minute=30), bar(minute=35))
+    queries.merge_market_days(spark, out, date(2026, 3, 6))
+    assert (table.read().count(), len(table.obsolete_folders())) == (5, 6)
+    assert rows_of(queries.stored_bar_gaps(spark, out).select("ticker", "missing_bars")) == [("ACME", 2)]
+
+
+def test_gaps_between_bars_that_are_off_the_minute(spark, tmp_path):
+    times = ("09:30:10", "09:30:50", "09:31:50", "09:32:50.000001", "09:35:50.000001")
+    bars = [bar(timestamp=f"2026-03-05 {time}") for time in times] + [bar(timestamp="2026-03-06 09:30:00")]
+    gaps = queries.market_bar_gaps(spark, write_tables(tmp_path, staged_files=[staged(1, *bars)]))
+    assert [(row.last_before.minute, row.missing_bars) for row in sorted(gaps.collect())] == [(31, 1), (32, 2)]
+
+
 def test_a_load_run_resumes_and_retries_only_what_is_not_done(spark, tmp_path, out, caplog):
     loaded, missing = staged(1, bar(), bar(), bar(None)), {"file_id": 2, "body": None}
     monday = write_tables(tmp_path / "monday", staged_files=[loaded, missing])
@@ -110,6 +192,8 @@ def test_staging_a_run_again_replaces_only_its_batch(spark, out):
     assert stage((1, 1, "a:1", ["A"], time, 3.0)) == [("a:1", 3.0), ("a:2", 2.0)]
     assert stage((2, 2, "a:2", ["A"], None, None), (3, 3, "a:3", ["A"], None, None)) == [("a:1", 3.0)]
     assert len(list(Path(out).glob("batch=*"))) == 3
+    with pytest.raises(FileNotFoundError, match="Staged batch"):
+        downloads.read_staged_bars(spark, out, ["1min@a:1", "1min@never"])
 
 
 def test_a_stop_between_staging_and_loading_is_made_good(spark, awkward_dir, out):
@@ -130,25 +214,51 @@ def test_a_second_load_into_the_database_adds_nothing(spark, awkward_dir):
     queries.market_bars_to_database(spark, awkward_dir, url=url)
     stored = queries.market_bars_to_database(spark, awkward_dir, url=url)
     assert_matches_sql(stored, awkward_dir, duckdb_sql.MARKET_BARS_TO_DATABASE)
+    with pytest.raises(Exception, match="duplicate key"):
+        key = '"ticker", "bar_time"'
+        Database(spark, url).execute(f"INSERT INTO bars_5min ({key}) SELECT {key} FROM bars_5min")
 
 
-def test_frames_with_columns_named_after_tickers_become_bars(spark):
-    row = frame(spark, "quote_downloads", [{"row_id": 1, "tickers": [], "bar_time": "2026-03-10"}])
-    several = row.withColumns({"BRK.B_Open": F.lit(1), "ACME_Adj Close": F.lit(2), "IDLE_Open": F.lit(None)})
-    bars = downloads.to_bars(downloads.into_slots(several, ["BRK.B", "ACME", "IDLE"]))
-    assert rows_of(bars.select("ticker", "open")) == [("ACME", None), ("BRK.B", 1.0)]
+def test_bars_are_appended_twice_to_a_table_that_somebody_else_made(spark, tmp_path, caplog):
+    database = Database.embedded(spark)
+    prices = ", ".join(f'"{name}" DECIMAL(12,4)' for name in ("OPEN", "high", "LOW", "close"))
+    columns = f"ticker VARCHAR(20) NOT NULL, bar_time TIMESTAMP NOT NULL, {prices}, volume BIGINT"
+    database.execute(f"CREATE TABLE bars ({columns}, UNIQUE (ticker, bar_time))")
+    for close in (1, 2):
+        bars = [bar(ticker, minute, close=close) for ticker in ("A", "A ", "a") for minute in range(5 * close)]
+        folder = write_tables(tmp_path, staged_files=[staged(1, *bars, feed="5min")])
+        stored = queries.market_bars_to_database(spark, folder, url=database.url, table="bars", connections=3)
+    assert rows_of(stored.groupBy("ticker", "close").count()) == [("A", 1, 5), ("A", 2, 5), ("a", 1, 5), ("a", 2, 5)]
+    assert stored.columns == BARS.columns and stored.select(F.spark_partition_id()).distinct().count() == 3
+    assert "trailing spaces" in caplog.text
 
-    single = downloads.to_bars(downloads.into_slots(row.withColumn("Open", F.lit(3)), ["ACME"]))
-    assert rows_of(single.select("ticker", "open")) == [("ACME", 3.0)]
 
+def test_a_download_may_have_more_than_five_slots(spark):
+    wide = frame(spark, "quote_downloads", [{"row_id": 1, "tickers": list("ABCDEF"), "bar_time": "2026-03-10"}])
+    wider = wide.withColumns({f"{field}_6": F.lit(6.0) for field in QUOTE_FIELDS})
+    assert rows_of(downloads.to_bars(wider).select("ticker", "open")) == [("F", 6.0)]
 
-def test_downloaded_profiles_load_as_fundamentals(spark, out):
-    profiles = [(1, "ACME", '{"marketCap": 5, "sector": "Tools", "website": "unused"}'), (2, "BARE", "{}")]
-    fetched = datetime(2026, 3, 5, 15, 45, 0, 7)
-    profiles = from_rows(spark, profiles, "download_id bigint, ticker string, info string")
-    store = MarketStore(spark, out)
-    loading.load_files(store, downloads.profiles_as_files(profiles, "run:1", fetched), FUNDAMENTALS)
-    assert rows_of(store.read(FUNDAMENTALS).select(*FUNDAMENTALS.columns)) == [
-        ("ACME", fetched, 5, None, None, "Tools"),
-        ("BARE", fetched, None, None, None, None),
-    ]
+
+@pytest.mark.parametrize("count", [1, 5, 12])
+def test_frames_with_columns_named_after_any_number_of_tickers(spark, out, count):
+    tickers = ["ACME", *(f"BRK.B_{number}" for number in range(1, count))]
+    lines = frame(spark, "quote_frames", dicts("row_id bar_time", (1, "2026-03-12 09:31"), (2, "2026-03-12 09:30")))
+    prices = {f"{ticker}_Open" if count > 1 else "Open": F.col("row_id") + 10 * n for n, ticker in enumerate(tickers)}
+    lines.drop("cells").withColumns({**prices, "IDLE_Adj Close": F.lit(nan)}).write.parquet(f"{out}/frames")
+
+    latest = queries.load_wide_frames(spark, f"{out}/frames", out, latest_only=True).select("ticker", "open")
+    assert rows_of(latest) == in_order((ticker, 10 * n + 1) for n, ticker in enumerate(tickers))
+    assert queries.load_wide_frames(spark, f"{out}/frames", out).count() == 2 * count
+
+
+def test_profiles_are_stored_once_and_failed_fetches_are_reported(spark, awkward_dir, out, caplog):
+    queries.market_profiles_to_table(spark, awkward_dir, out)
+    stored = queries.market_profiles_to_table(spark, awkward_dir, out)
+    assert_matches_sql(stored, awkward_dir, duckdb_sql.MARKET_PROFILES_TO_TABLE)
+    assert "5 company profiles could not be fetched" in caplog.text
+    assert dict(MarketStore(spark, out).quarantine.read().groupBy("field").count().collect()) == {
+        "body": 5,
+        "marketCap": 1,
+        "ticker": 1,
+        "dividendYield": 1,
+    }
