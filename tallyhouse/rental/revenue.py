@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import full_name
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_summary, top_per_group
 from tallyhouse.operators.totals import add_up, roll_up
 from tallyhouse.plans.sizes import fits_broadcast
@@ -58,23 +59,23 @@ def by_month(payment: DataFrame) -> DataFrame:
     return months.select("year", "month", total_paid().alias("revenue"))
 
 
-def by_month_and_category(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """Revenue and number of payments per calendar month of payment and film category.
+def rental_categories(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """The `categories` of the film of every `rental_id` that reaches one."""
+    copies = lookup(inventory.select("inventory_id", "film_id"), film.select("film_id", "categories"), "film_id")
+    return lookup(rental.select("rental_id", "inventory_id"), copies, "inventory_id").select("rental_id", "categories")
 
-    The totals entering a join never outnumber the payments. If those can be broadcast, as a stream's batch usually
-    can, so can the totals, and the three other tables are scanned without being shuffled.
+
+def by_month_and_category(payment: DataFrame, categorized: DataFrame) -> DataFrame:
+    """Revenue and number of payments per calendar month of payment and category, given the `rental_categories`.
+
+    The totals entering the join never outnumber the payments. If those can be broadcast, as a stream's batch usually
+    can, so can the totals, and the rentals are scanned without being shuffled.
     """
     month = [F.year("payment_date").alias("year"), F.month("payment_date").alias("month")]
-    running = totals.payments_per(payment, *month, "rental_id")
-    is_small = fits_broadcast(payment)
-    for parent, key, next_key in (
-        (rental, "rental_id", "inventory_id"),
-        (inventory, "inventory_id", "film_id"),
-        (per_category(film), "film_id", "category"),
-    ):
-        joined = parent.select(key, next_key).join(F.broadcast(running) if is_small else running, key)
-        running = add_up(joined.drop(key), "year", "month", next_key)
-    return running.select("year", "month", "category", total_paid().alias("revenue"), "payments")
+    paid = totals.payments_per(payment, *month, "rental_id")
+    joined = per_category(categorized.join(F.broadcast(paid) if fits_broadcast(payment) else paid, "rental_id"))
+    summed = add_up(joined.drop("rental_id", "categories"), "year", "month", "category")
+    return summed.select("year", "month", "category", total_paid().alias("revenue"), "payments")
 
 
 def by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import DELETED, VERSION, as_images, merge_images
+from tallyhouse.operators.keys import latest_per_key
+from tallyhouse.operators.ranges import key_ranges
+from tallyhouse.plans.sizes import fits_broadcast
 from tallyhouse.sources.schemas import as_struct
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -16,44 +19,73 @@ _WRITE = "_write"
 class KeyedTable:
     """Rows of `schema`, unique on its first column, in folder `path`.
 
-    A merge appends row images, and reading picks each key's image with the highest version, then from the latest
-    merge. After `compact_after` merges that result is stored as the new base, which keeps reads cheap. Images of
-    deleted rows are kept, so that a late older change cannot bring a row back.
+    A merge only appends row images, and reading picks each key's image with the highest version, then from the latest
+    merge. Images of deleted rows are kept, so that a late older change cannot bring a row back. `tidy` keeps reads
+    cheap; it is no part of a merge and may run beside one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         declared = as_struct(schema)
         bookkeeping = as_struct(f"{VERSION} bigint, {DELETED} boolean, {_WRITE} int")
         self.key = declared.names[0]
         self.columns = declared.names
         self.stored = VersionedTable(spark, path, StructType(declared.fields + bookkeeping.fields), pack_after=None)
-        self._compact_after = compact_after
 
     def replace(self, rows: DataFrame, *, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make `rows` the whole table. See `VersionedTable.replace` for `check`."""
         self.stored.replace(self._stamped(as_images(rows)), check=check)
 
+    def replace_flagged(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Make `rows` the whole table, and return it with their `flag`. Only flagged rows bear this write's stamp."""
+        stamped = self._stamped(as_images(rows))
+        self.stored.replace(stamped.withColumn(_WRITE, F.when(F.col(flag), F.col(_WRITE))))
+        return self.images().select(*self.columns, F.col(_WRITE).isNotNull().alias(flag))
+
     def merge(self, images: DataFrame, *, progress: int | None = None) -> None:
         """Apply row images, all at once. See `VersionedTable` for `progress`."""
-        self.stored.append(self._stamped(images), progress=progress)
-        if len(self.stored.state().appends) >= self._compact_after:
-            self.compact()
+        self.stored.append(self._stamped(images).sortWithinPartitions(self.key), progress=progress)
+
+    def tidy(self, *, changed_share: float = 0.25, merges: int = 32) -> None:
+        """Once `merges` have piled up, rewrite them as one or, if they are large enough, fold them into the base.
 
-    def compact(self) -> None:
-        """Fold all merges into the base."""
-        self.stored.replace(self.images())
+        The base is only rewritten for a `changed_share` of its rows, so that cost is in proportion to the changes.
+        """
+        state = self.stored.state()
+        if len(state.appends) < merges:
+            return
+        if state.appended_rows >= changed_share * (state.rows - state.appended_rows):
+            folded = self._images(state.base, state.appends).sortWithinPartitions(self.key)
+            self.stored.rewrite([*state.base, *state.appends], folded, as_base=True)
+        elif len(peers := state.appends_of_one_size()) >= merges:
+            self.stored.rewrite(peers, self._latest(self.stored.scan(peers)).sortWithinPartitions(self.key))
 
     def images(self) -> DataFrame:
         """The current image of every key, deleted ones included."""
         state = self.stored.state()
-        base = self.stored.scan(state.base)
-        if not state.appends:
-            return base
-        return merge_images(base, self.stored.scan(state.appends), self.key, [VERSION, _WRITE])
+        return self._images(state.base, state.appends)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.images().where(~F.col(DELETED)).select(*self.columns)
+        return self._rows(self.images())
+
+    def read_keys(self, batch: DataFrame) -> DataFrame:
+        """The current rows with a whole-number key of the batch. Files and pages without any are skipped."""
+        state = self.stored.state()
+        stored = self.stored.scan([*state.base, *state.appends])
+        nearby = stored if fits_broadcast(stored) else stored.where(key_ranges(batch, self.key))
+        images = nearby.join(batch.select(self.key).distinct(), self.key, "left_semi")
+        return self._rows(self._latest(images) if state.appends else images)
+
+    def _images(self, base: list[str], appends: list[str]) -> DataFrame:
+        if not appends:
+            return self.stored.scan(base)
+        return merge_images(self.stored.scan(base), self.stored.scan(appends), self.key, [VERSION, _WRITE])
+
+    def _latest(self, images: DataFrame) -> DataFrame:
+        return latest_per_key(images, [self.key], [VERSION, _WRITE])
+
+    def _rows(self, images: DataFrame) -> DataFrame:
+        return images.where(~F.col(DELETED)).select(*self.columns)
 
     def _stamped(self, images: DataFrame) -> DataFrame:
         return images.withColumn(_WRITE, F.lit(self.stored.state().version))

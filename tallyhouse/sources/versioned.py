@@ -6,9 +6,11 @@ was read. There is one writer at a time, and nothing is ever deleted.
 """
 
 import json
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +23,12 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.schemas import as_struct, require_schema
 
+_REWRITTEN = "-r"
+
+
+def _times_rewritten(folder: str) -> int:
+    return folder.count(_REWRITTEN)
+
 
 class TableState(NamedTuple):
     """A table after `version` writes: the folders of its base and of the appends since, and their number of rows."""
@@ -31,6 +39,12 @@ class TableState(NamedTuple):
     rows: int = 0
     progress: int | None = None
     schema: str = ""
+    appended_rows: int = 0
+
+    def appends_of_one_size(self) -> list[str]:
+        """The largest set of appended folders that have been rewritten equally often."""
+        levels = groupby(sorted(self.appends, key=_times_rewritten), _times_rewritten)
+        return max((list(names) for _, names in levels), key=len, default=[])
 
     def has_reached(self, progress: int | None) -> bool:
         """Whether a write with this progress would be a replay."""
@@ -50,6 +64,7 @@ class VersionedTable:
         self.path = path
         self.schema = as_struct(schema)
         self._pack_after = pack_after
+        self._turn = threading.RLock()
 
     def state(self) -> TableState:
         """The newest published state. It is found by bisection, since a stream can leave very many."""
@@ -84,26 +99,46 @@ class VersionedTable:
         self, rows: DataFrame, *, progress: int | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make `rows` the whole table. `check` sees the written rows and can raise to keep them unpublished."""
-        state = self.state()
-        if state.has_reached(progress):
-            return
-        name, count = self._write(rows, state)
-        if check:
-            check(self.scan([name]))
-        self._publish(state._replace(base=[name], appends=[], rows=count), progress)
+        with self._turn:
+            state = self.state()
+            if state.has_reached(progress):
+                return
+            name, count = self._write(rows, state)
+            if check:
+                check(self.scan([name]))
+            self._publish(state._replace(base=[name], appends=[], rows=count, appended_rows=0), progress)
 
     def append(self, rows: DataFrame, *, progress: int | None = None) -> None:
         """Add the rows, creating the table if it is absent."""
-        state = self.state()
-        if state.has_reached(progress):
-            return
-        name, count = self._write(rows, state)
-        if count:
-            state = state._replace(appends=[*state.appends, name], rows=state.rows + count)
-        if self._pack_after and len(state.appends) >= self._pack_after:
-            packed, _ = self._write(self.scan(state.appends), state)
-            state = state._replace(base=[*state.base, packed], appends=[])
-        self._publish(state, progress)
+        with self._turn:
+            state = self.state()
+            if state.has_reached(progress):
+                return
+            name, count = self._write(rows, state)
+            if count:
+                grown = {"rows": state.rows + count, "appended_rows": state.appended_rows + count}
+                state = state._replace(appends=[*state.appends, name], **grown)
+            if self._pack_after and len(state.appends) >= self._pack_after:
+                packed, _ = self._write(self.scan(state.appends), state)
+                state = state._replace(base=[*state.base, packed], appends=[], appended_rows=0)
+            self._publish(state, progress)
+
+    def rewrite(self, names: Sequence[str], rows: DataFrame, *, as_base: bool = False) -> None:
+        """Put `rows` in the place of some listed folders. Another thread may go on writing through this object."""
+        before = self.state()
+        from_base = self.scan([name for name in before.base if name in names]).count()
+        from_appends = self.scan([name for name in before.appends if name in names]).count()
+        level = 0 if as_base else max(map(_times_rewritten, names)) + 1
+        new, count = self._write(rows, before, _REWRITTEN * level)
+        with self._turn:
+            state = self.state()
+            if not set(names) <= {*state.base, *state.appends}:
+                return
+            base, appends = ([name for name in listed if name not in names] for listed in (state.base, state.appends))
+            (base if as_base else appends).append(new)
+            total, appended = state.rows - from_base - from_appends + count, state.appended_rows - from_appends
+            counts = {"rows": total, "appended_rows": appended if as_base else appended + count}
+            self._publish(state._replace(base=base, appends=appends, **counts), None)
 
     def append_numbered(
         self, rows: DataFrame, id_column: str, order: Sequence[Column | str], *, progress: int | None = None
@@ -113,13 +148,16 @@ class VersionedTable:
             self.append(row_numbers(rows, order, id_column, start=self.state().rows + 1), progress=progress)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, for a retention job to remove once their readers have finished."""
+        """Folders of replaced or failed writes, for a retention job to remove once their readers have finished.
+
+        A `rewrite` that is still at work shows here too, so only remove what has not changed for a while.
+        """
         state = self.state()
         unlisted = set(folders.child_names(self.spark, f"{self.path}/data")) - {*state.base, *state.appends}
         return sorted(f"{self.path}/data/{name}" for name in unlisted if int(name.split("-")[0]) <= state.version)
 
-    def _write(self, rows: DataFrame, state: TableState) -> tuple[str, int]:
-        name, written = f"{state.version + 1}-{uuid.uuid4().hex}", Observation()
+    def _write(self, rows: DataFrame, state: TableState, suffix: str = "") -> tuple[str, int]:
+        name, written = f"{state.version + 1}-{uuid.uuid4().hex}{suffix}", Observation()
         rows = require_schema(rows, self.schema, f"Rows for {self.path}")
         rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/data/{name}")
         return name, written.get["rows"]

@@ -1,30 +1,53 @@
 """Revenue per month and film category, kept current from a stream of payments instead of being refreshed in full."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.ranges import key_ranges
 from tallyhouse.operators.totals import add_up
-from tallyhouse.rental.revenue import by_month_and_category
+from tallyhouse.rental.revenue import by_month_and_category, rental_categories
+from tallyhouse.sources import folders
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import start
 
 TOTALS = "year int, month int, category string, revenue decimal(38,2), payments bigint"
+RENTAL_CATEGORIES = "rental_id bigint, categories array<string>"
 
 
 class CategoryRevenue:
-    """The stored `totals` below `folder`, with the static tables that lead from a payment to its categories."""
+    """The stored `totals` below `folder`, and the `categories` of every rental, sorted by its id.
+
+    A batch reads only the ranges of rentals that its payments name.
+    """
 
-    def __init__(self, folder: str, rental: DataFrame, inventory: DataFrame, film: DataFrame):
-        self.totals = VersionedTable(film.sparkSession, f"{folder}/totals", TOTALS)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.totals = VersionedTable(spark, f"{folder}/totals", TOTALS)
+        self.categories = VersionedTable(spark, f"{folder}/rental_categories", RENTAL_CATEGORIES)
         self._checkpoint = f"{folder}/checkpoint"
-        self._static = (rental, inventory, film)
+
+    def map_rentals(self, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> None:
+        """Store the categories of every rental, unless they were last worked out from the very same files."""
+        files = [name for table in (rental, inventory, film) for name in sorted(table.inputFiles())]
+        sources = hashlib.sha256("\n".join(files).encode()).hexdigest()
+
+        def receipt() -> str:
+            return f"{self.categories.path}/sources/{self.categories.state().version}-{sources}"
+
+        if not files or not folders.exists(film.sparkSession, receipt()):
+            self.categories.replace(rental_categories(rental, inventory, film).orderBy("rental_id"))
+            folders.make_folder(film.sparkSession, receipt())
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of payments."""
         return start(payments, self.add_batch, self._checkpoint, every)
 
+    def revenue_of(self, payments: DataFrame) -> DataFrame:
+        """What one batch of payments adds to the totals."""
+        return by_month_and_category(payments, self.categories.read().where(key_ranges(payments, "rental_id")))
+
     def add_batch(self, payments: DataFrame, batch_id: int) -> None:
         """Add one batch of payments to the totals, which record its id so that it is not added twice."""
-        added = by_month_and_category(payments, *self._static)
-        updated = add_up(self.totals.read().unionByName(added), "year", "month", "category")
+        updated = add_up(self.totals.read().unionByName(self.revenue_of(payments)), "year", "month", "category")
         self.totals.replace(updated, progress=batch_id)

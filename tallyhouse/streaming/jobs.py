@@ -3,94 +3,128 @@
 New Parquet files of a table land in `<landing_dir>/<table>`, and static tables lie in the data folder `data_dir`. A
 job keeps its tables and its checkpoint in `output_dir`, and carries on from there when it is started again. With a
 cadence such as '5 seconds' in `every` it runs until it is stopped; without one it catches up and returns its result.
+`max_bytes` cuts a backlog into batches of about that size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts.book import CustomerBook
 from tallyhouse.market.feeds import BARS, FUNDAMENTALS, Layout, feeds_of
-from tallyhouse.market.staged_files import read_landing_folder
+from tallyhouse.market.landing import LandingFolder
 from tallyhouse.market.store import MarketStore
 from tallyhouse.migration.replica import Replica
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.streaming.audit import apply_statements
 from tallyhouse.streaming.category_revenue import CategoryRevenue
-from tallyhouse.streaming.market import CADENCES, stream_feeds
+from tallyhouse.streaming.market import CADENCES, stream_feeds, stream_landing_folder
 from tallyhouse.streaming.replication import replicate
 from tallyhouse.streaming.runner import read_landing, wait_for
 from tallyhouse.streaming.sync_monitor import SyncMonitor
 from tallyhouse.streaming.unpaid_rentals import UnpaidRentals
 
 
-def follow_bars(spark: SparkSession, landing_dir: str, output_dir: str, continuous: bool = False) -> DataFrame:
+def follow_bars(
+    spark: SparkSession, landing_dir: str, output_dir: str, continuous: bool = False, max_bytes: int | None = None
+) -> DataFrame:
     """Load price files as they land; if `continuous`, every one and five minutes. Returns the stored bars."""
-    return _follow_feeds(spark, landing_dir, output_dir, BARS, continuous).select("feed", *BARS.columns)
+    files = read_landing(spark, landing_dir, "staged_files", max_bytes)
+    return _follow_feeds(files, output_dir, BARS, continuous).select("feed", *BARS.columns)
 
 
-def follow_fundamentals(spark: SparkSession, landing_dir: str, output_dir: str, continuous: bool = False) -> DataFrame:
+def follow_fundamentals(
+    spark: SparkSession, landing_dir: str, output_dir: str, continuous: bool = False, max_bytes: int | None = None
+) -> DataFrame:
     """Load fundamentals as they land; if `continuous`, every fifteen minutes. Returns their history."""
-    return _follow_feeds(spark, landing_dir, output_dir, FUNDAMENTALS, continuous).select(*FUNDAMENTALS.columns)
+    files = read_landing(spark, landing_dir, "staged_files", max_bytes)
+    return _follow_feeds(files, output_dir, FUNDAMENTALS, continuous).select(*FUNDAMENTALS.columns)
+
 
+def follow_json_files(
+    spark: SparkSession,
+    json_dir: str,
+    output_dir: str,
+    continuous: bool = False,
+    archive: bool = False,
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Load all three feeds from plain files called `<feed>_<run id>.json`. Returns the stored bars.
 
-def follow_json_files(spark: SparkSession, json_dir: str, output_dir: str, continuous: bool = False) -> DataFrame:
-    """Load all three feeds from plain files called `<feed>_<run id>.json`. Returns the stored bars."""
-    store = MarketStore(spark, output_dir)
-    files = read_landing_folder(spark.readStream, json_dir)
-    wait_for(*stream_feeds(files, store, cadences=CADENCES if continuous else {}))
+    With `archive`, loaded files are moved to `<output_dir>/archive`, which keeps the landing folder quick to list.
+    """
+    store, landing = MarketStore(spark, output_dir), LandingFolder(spark, json_dir, f"{output_dir}/archive")
+    cadences = CADENCES if continuous else {}
+    wait_for(*stream_landing_folder(landing, store, cadences, archive=archive, max_bytes=max_bytes))
     return store.read(BARS).select("feed", *BARS.columns)
 
 
 def follow_order_changes(
-    spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Copy the source orders once, then merge their changes as they land. Returns the target."""
     replica = Replica(spark, output_dir)
-    changes = read_landing(spark, landing_dir, "order_changes")
-    wait_for(replicate(read_table(spark, data_dir, "source_orders"), changes, replica, every))
+    changes = read_landing(spark, landing_dir, "order_changes", max_bytes)
+    query = replicate(read_table(spark, data_dir, "source_orders"), changes, replica, every)
+    wait_for(query, upkeep=replica.table.tidy)
     return replica.read_with_versions()
 
 
-def follow_sync(spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
+def follow_sync(
+    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Sample the counts and the lag of a migration as orders land on both sides. Returns the history."""
     monitor = SyncMonitor(spark, output_dir)
-    source, target = (read_landing(spark, landing_dir, table) for table in ("source_orders", "replica_orders"))
-    wait_for(monitor.start(source, target, every))
+    sides = (read_landing(spark, landing_dir, table, max_bytes) for table in ("source_orders", "replica_orders"))
+    wait_for(monitor.start(*sides, every), upkeep=monitor.history.tidy)
     return monitor.read()
 
 
 def follow_customer_changes(
-    spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Apply and log customer statements as they land. Returns the audit trail."""
     book = CustomerBook(spark, output_dir)
-    statements = read_landing(spark, landing_dir, "renter_changes")
-    wait_for(apply_statements(read_table(spark, data_dir, "renter"), statements, book, every))
+    statements = read_landing(spark, landing_dir, "renter_changes", max_bytes)
+    query = apply_statements(read_table(spark, data_dir, "renter"), statements, book, every)
+    wait_for(query, upkeep=book.customers.tidy)
     return book.audit.read()
 
 
 def follow_category_revenue(
-    spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Add payments to the revenue per month and category as they land. Returns the totals."""
-    revenue = CategoryRevenue(output_dir, *read_tables(spark, data_dir, "rental", "inventory", "film"))
-    wait_for(revenue.start(read_landing(spark, landing_dir, "payment"), every))
+    revenue = CategoryRevenue(spark, output_dir)
+    revenue.map_rentals(*read_tables(spark, data_dir, "rental", "inventory", "film"))
+    wait_for(revenue.start(read_landing(spark, landing_dir, "payment", max_bytes), every))
     return revenue.totals.read()
 
 
 def follow_unpaid_rentals(
-    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None, max_bytes: int | None = None
 ) -> DataFrame:
     """Match rentals and payments as they land. Returns the rentals that were not paid within a day."""
     unpaid = UnpaidRentals(spark, output_dir)
-    rentals, payments = (read_landing(spark, landing_dir, table) for table in ("rental", "payment"))
-    wait_for(unpaid.start(rentals, payments, every))
+    rentals, payments = (read_landing(spark, landing_dir, table, max_bytes) for table in ("rental", "payment"))
+    wait_for(unpaid.start(rentals, payments, every), upkeep=unpaid.matches.tidy)
     return unpaid.read()
 
 
-def _follow_feeds(
-    spark: SparkSession, landing_dir: str, output_dir: str, layout: Layout, continuous: bool
-) -> DataFrame:
-    store = MarketStore(spark, output_dir)
-    files = read_landing(spark, landing_dir, "staged_files")
+def _follow_feeds(files: DataFrame, output_dir: str, layout: Layout, continuous: bool) -> DataFrame:
+    store = MarketStore(files.sparkSession, output_dir)
     wait_for(*stream_feeds(files, store, feeds_of(layout), CADENCES if continuous else {}))
     return store.read(layout)

@@ -3,23 +3,33 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.sources import folders
 from tallyhouse.sources.schemas import TABLES
 
+_SECONDS_BETWEEN_LOOKS = 5
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+
+def read_landing(spark: SparkSession, landing_dir: str, table: str, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in a table's subfolder, as a stream with the table's declared schema.
 
     Files that must be taken together can land as one folder. By default Spark skips a file that is a week older than
     the newest it has seen; here none is too old.
+
+    With `max_bytes`, a backlog is worked off in batches of about that size, the oldest files first; none is dropped.
+    That can part files that landed together, so where order matters each file must follow on from the one before it.
     """
     path = f"{landing_dir}/{table}"
     folders.require(spark, path, "Landing folder")
     reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(path)
+    return limited(reader, max_bytes).parquet(path)
+
+
+def limited(reader: DataStreamReader, max_bytes: int | None) -> DataStreamReader:
+    """The reader, taking no more than about `max_bytes` of files into one batch."""
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 def start(
@@ -39,12 +49,16 @@ def start(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def wait_for(*queries: StreamingQuery, upkeep: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile `upkeep` is called again and again, beside the batches, so that none of them has to wait for it.
+    """
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(_SECONDS_BETWEEN_LOOKS)]
+            upkeep()
     finally:
         for query in queries:
             query.stop()

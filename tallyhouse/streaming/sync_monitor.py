@@ -26,7 +26,7 @@ class SyncMonitor:
     """
 
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 5):
-        self._history = KeyedTable(spark, f"{folder}/history", HISTORY, compact_after=8)
+        self.history = KeyedTable(spark, f"{folder}/history", HISTORY)
         self._checkpoint = f"{folder}/checkpoint"
         self._seconds = seconds
 
@@ -37,7 +37,7 @@ class SyncMonitor:
 
     def read(self) -> DataFrame:
         """The samples, with the difference of the counts and the graded lag."""
-        return self._history.read().select(
+        return self.history.read().select(
             "sample_time",
             "source_rows",
             "target_rows",
@@ -47,19 +47,19 @@ class SyncMonitor:
 
     def add_batch(self, orders: DataFrame, batch_id: int) -> None:
         """Count one batch of orders, each with its `side` and `created_at`."""
-        if self._history.stored.state().has_reached(batch_id):
+        if self.history.stored.state().has_reached(batch_id):
             return
         slots, batch = pin_and_measure(self._slots(orders), earliest=F.min("sample_time").cast("string"))
         affected = F.col("sample_time") >= F.lit(batch["earliest"]).cast("timestamp_ntz")
 
         # The last sample that stays as it is stands in for all orders before the first slot that changes.
-        history = self._history.read()
+        history = self.history.read()
         opening = history.where(~affected).orderBy(F.desc("sample_time")).limit(1)
         opening = opening.withColumns({f"{side}_added": F.col(f"{side}_rows") for side in SIDES})
         known = opening.union(history.where(affected)).select(*slots.columns)
 
         samples = _accumulate(_add_up_slots(known.union(slots)))
-        self._history.merge(as_images(samples.where(affected)), progress=batch_id)
+        self.history.merge(as_images(samples.where(affected)), progress=batch_id)
 
     def _slots(self, orders: DataFrame) -> DataFrame:
         created = F.col("created_at")

@@ -2,67 +2,63 @@
 
 Of a rental's payments only the first and the last of each calendar day are kept. A span of 24 hours cannot lie
 between those two, so if it holds any payment of that day it holds one of them. However often a rental is paid, it
-thus has no more rows than there are days.
+thus has no more than two times a day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.columns import stack
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.operators.changes import as_images
+from tallyhouse.plans.scratch import pin
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.streaming.runner import start
 
-OPEN_ITEMS = (
-    "kind string, rental_id bigint, customer_id bigint, rental_date timestamp_ntz, first_paid timestamp_ntz, "
-    "last_paid timestamp_ntz"
+MATCHES = (
+    "rental_id bigint, customer_id bigint, rental_date timestamp_ntz, settled boolean, waiting array<timestamp_ntz>"
 )
 
 _RENTAL = ("rental_id", "customer_id", "rental_date")
 
 
 class UnpaidRentals:
-    """The table of open items below one folder: unsettled rentals, and payments that have not met their rental.
+    """The table `matches` below one folder: per rental whether it is `settled`, or the payments `waiting` for it.
 
     A rental is settled by any payment above zero, whoever made it, from its start until 24 hours later. It stays
-    open until such a payment arrives, however much later that is. Items that are done with leave the table, so a
-    batch never has to look at them again.
+    open until such a payment arrives, however much later that is. Payments are only kept until their rental has come.
+    A batch reads and writes the rows of its own rentals and no others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._open_items = VersionedTable(spark, f"{folder}/open_items", OPEN_ITEMS)
-        self._checkpoint = f"{folder}/checkpoint"
+        self.matches = KeyedTable(spark, f"{folder}/matches", MATCHES)
+        self._checkpoint = f"{folder}/matches_checkpoint"
 
     def start(self, rentals: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the two streams. Each rental is expected once."""
-        times = [F.col("payment_date").alias(name) for name in ("first_paid", "last_paid")]
-        paid = payments.where(F.col("amount") > 0).select("rental_id", *times)
-        items = stack("kind", {"rental": rentals.select(*_RENTAL), "payment": paid})
-        return start(items, self._add_batch, self._checkpoint, every)
+        """Follow the two streams."""
+        paid = payments.where(F.col("amount") > 0).select("rental_id", F.col("payment_date").alias("paid_at"))
+        arrivals = rentals.select(*_RENTAL).unionByName(paid, allowMissingColumns=True)
+        return start(arrivals, self._add_batch, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The rentals that nothing has settled so far."""
-        return self._open_items.read().where(F.col("kind") == "rental").select(*_RENTAL)
+        return self.matches.read().where(F.col("rental_date").isNotNull() & ~F.col("settled")).select(*_RENTAL)
 
-    def _add_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        self._open_items.replace(_still_open(self._open_items.read().unionByName(arrived)), progress=batch_id)
+    def _add_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        arrivals = pin(arrivals)
+        known = self.matches.read_keys(arrivals).withColumn("paid_at", F.explode_outer("waiting"))
+        matched = _matched(known.unionByName(arrivals, allowMissingColumns=True))
+        self.matches.merge(as_images(matched), progress=batch_id)
 
 
-def _still_open(items: DataFrame) -> DataFrame:
-    is_rental = F.col("kind") == "rental"
-    paid_days = (
-        items.where(~is_rental)
-        .groupBy("kind", "rental_id", day_of("first_paid").alias("day"))
-        .agg(F.min("first_paid").alias("first_paid"), F.max("last_paid").alias("last_paid"))
-    )
-    same_rental = Window.partitionBy("rental_id")
-    begun, deadline = F.col("begun"), F.col("begun") + F.make_dt_interval(hours=F.lit(24))
-    in_time = F.col("first_paid").between(begun, deadline) | F.col("last_paid").between(begun, deadline)
-    return (
-        items.where(is_rental)
-        .unionByName(paid_days, allowMissingColumns=True)
-        .withColumn("begun", F.max("rental_date").over(same_rental))
-        .withColumn("settled", F.bool_or(in_time.eqNullSafe(True)).over(same_rental))
-        .where(F.when(is_rental, ~F.col("settled")).otherwise(begun.isNull()))
+def _matched(items: DataFrame) -> DataFrame:
+    """One row per rental, from rows that each tell of the rental, of a time it was `paid_at`, or of both."""
+    facts = [F.max(name).alias(name) for name in ("customer_id", "rental_date", "settled")]
+    days = items.groupBy("rental_id", day_of("paid_at")).agg(
+        *facts, F.array(F.min("paid_at"), F.max("paid_at")).alias("paid")
     )
+    times = F.array_distinct(F.array_compact(F.flatten(F.collect_list("paid"))))
+    begun, deadline = F.col("rental_date"), F.col("rental_date") + F.make_dt_interval(hours=F.lit(24))
+    settled = F.col("settled") | F.exists("paid", lambda paid_at: paid_at.between(begun, deadline))
+    rentals = days.groupBy("rental_id").agg(*facts, times.alias("paid"))
+    return rentals.withColumns({"settled": settled.eqNullSafe(True), "waiting": F.when(begun.isNull(), F.col("paid"))})

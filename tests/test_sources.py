@@ -1,11 +1,12 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import DELETED, VERSION
+from tallyhouse.operators.changes import DELETED, VERSION, as_images
 from tallyhouse.sources import files, generators
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table
@@ -14,7 +15,7 @@ from tallyhouse.sources.literals import from_rows, series
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.schemas import SchemaMismatchError
 from tallyhouse.sources.versioned import VersionedTable
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, plan_of, rows_of
 from tests.tables import failing
 
 # Texts made up to trip a careless CSV or JSON writer.
@@ -107,15 +108,37 @@ class TestVersionedTable:
 
 
 def test_a_keyed_table_keeps_the_highest_version_through_compaction(spark, out):
-    table = KeyedTable(spark, out, "id int, v string", compact_after=2)
+    table = KeyedTable(spark, out, "id int, v string")
     table.replace(from_rows(spark, [(1, "copy"), (2, "copy"), (3, "copy")], "id int, v string"))
     late = [(1, "old", 4, False), (2, "revived", 5, False), (4, "new", 1, False)]
     for images in ([(1, "new", 5, False)], [(2, None, 6, True)], late):
         table.merge(from_rows(spark, images, f"id int, v string, {VERSION} bigint, {DELETED} boolean"))
+        table.tidy(merges=2)
     assert rows_of(table.read()) == [(1, "new"), (3, "copy"), (4, "new")]
     assert len(table.stored.state().appends) == 1
 
 
+def test_a_merge_during_compaction_is_kept_and_some_keys_are_read_by_their_ranges(spark, as_if_large, out):
+    table = KeyedTable(spark, out, "id bigint, v int")
+
+    def merge(first, last, value):
+        table.merge(as_images(series(spark, first, last).withColumn("v", F.lit(value))))
+
+    def rewrite_after_a_merge(*arguments, **options):
+        merge(3, 3, 3)
+        VersionedTable.rewrite(table.stored, *arguments, **options)
+
+    merge(1, 900, 1)
+    merge(2, 3, 2)
+    with patch.object(table.stored, "rewrite", rewrite_after_a_merge):
+        table.tidy(merges=2)
+    state = table.stored.state()
+    assert (len(state.base), len(state.appends), state.rows, state.appended_rows) == (1, 1, 901, 1)
+
+    some = table.read_keys(from_rows(spark, zip([2, 3, 3, 800, None, -(2**63), 2**63 - 1]), "id bigint"))
+    assert "LessThanOrEqual(id,800)" in plan_of(some) and rows_of(some) == [(2, 2), (3, 3), (800, 1)]
+
+
 def test_a_partitioned_table_adds_only_unseen_keys_and_lists_only_what_is_asked(spark, out):
     table = PartitionedTable(spark, out, "id int, day date", "day", ["id"])
     monday, tuesday = date(2026, 3, 9), date(2026, 3, 10)

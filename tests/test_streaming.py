@@ -10,13 +10,15 @@ from unittest.mock import patch
 
 from tallyhouse.market.feeds import BARS
 from tallyhouse.market.store import MarketStore
+from tallyhouse.migration.replica import Replica
 from tallyhouse.rental.duckdb_sql import REVENUE_BY_MONTH_AND_CATEGORY
-from tallyhouse.sources.datasets import read_tables
+from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import jobs, market
 from tallyhouse.streaming.category_revenue import CategoryRevenue
 from tallyhouse.streaming.runner import read_landing
+from tallyhouse.streaming.unpaid_rentals import UnpaidRentals
 from tests.comparing import assert_matches_sql, in_order, records_of, rows_of
 from tests.replay import random_order_changes, random_statements, replay_order_changes, replay_statements
 from tests.tables import bar, dicts, land, staged, stopped_at, write_tables
@@ -76,6 +78,17 @@ def test_replication_under_shuffled_and_repeated_delivery_equals_a_replay(spark,
         assert rows_of(target) == in_order(replay_order_changes(orders, changes[:end]))
 
 
+def test_a_backlog_is_worked_off_in_limited_batches_that_leave_the_base_alone(spark, tmp_path, out):
+    orders, changes = [{"order_id": key} for key in range(5000)], random_order_changes(seed=3, count=40, truncate_at=-1)
+    source = write_tables(tmp_path / "source", source_orders=orders)
+    for change in changes:
+        landing = land(tmp_path, order_changes=[change, {"change_id": -1, "op": "DELETE", "order_id": -1}])
+    target = jobs.follow_order_changes(spark, source, landing, out, max_bytes=1)
+    assert rows_of(target) == in_order(replay_order_changes(orders, changes))
+    state = Replica(spark, out).table.stored.state()
+    assert state.version == 1 + 40 + 1 and state.base[0].startswith("1-") and len(state.appends) < 10
+
+
 def test_the_audit_stream_equals_a_replay_although_a_batch_was_cut_short(spark, tmp_path, out):
     statements = random_statements(seed=4, count=120)
     source = write_tables(tmp_path / "source", renter=[{"customer_id": 1}], renter_changes=statements)
@@ -94,9 +107,8 @@ def test_category_revenue_counts_each_payment_once(spark, awkward_dir, tmp_path,
     for delivery in (payments[1::2], [], payments[::2]):
         jobs.follow_category_revenue(spark, awkward_dir, land(tmp_path, payment=delivery), out)
 
-    payment, *static = read_tables(spark, awkward_dir, "payment", "rental", "inventory", "film")
-    revenue = CategoryRevenue(out, *static)
-    revenue.add_batch(payment, batch_id=2)
+    revenue = CategoryRevenue(spark, out)
+    revenue.add_batch(read_table(spark, awkward_dir, "payment"), batch_id=2)
     assert_matches_sql(revenue.totals.read(), awkward_dir, REVENUE_BY_MONTH_AND_CATEGORY)
 
 
@@ -114,7 +126,8 @@ def test_rentals_are_settled_by_early_and_late_arrivals_within_the_day(spark, tm
         deliver([5], (3, 1, deadline), (4, 1, too_late), (6, 1, too_early), (7, 1, start))
     assert deliver([6, 7, 8], (1, 1, too_late)) == [2, 4, 6, 8]
     around = [(key, 1, time) for key in (8, 9) for time in (too_early, too_late)]
-    assert deliver([9], *around, (9, 1, "2022-03-13 06:00")) == [2, 4, 6, 8]
+    assert deliver([9], *around, (9, 1, "2022-03-13 06:00"), (10, 1, start)) == [2, 4, 6, 8]
+    assert rows_of(UnpaidRentals(spark, out).matches.read().where("waiting IS NOT NULL").select("rental_id")) == [(10,)]
 
 
 def test_a_late_order_corrects_every_later_sample(spark, as_if_large, tmp_path, out):
