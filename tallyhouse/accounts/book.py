@@ -13,6 +13,7 @@ from tallyhouse.operators.changes import DELETED, as_images
 from tallyhouse.operators.columns import update_where
 from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.keys import latest_per_key
+from tallyhouse.operators.ranking import row_numbers
 from tallyhouse.plans.scratch import pin, scratch_scope
 from tallyhouse.plans.together import run_together
 from tallyhouse.sources.keyed import KeyedTable
@@ -59,14 +60,14 @@ class CustomerBook:
             return
 
         with scratch_scope():
-            outcomes = pin(resolve(self.customers.read(), _not_yet_in(self.customers.stored, statements)))
+            new = _not_yet_in(self.customers.stored, statements)
+            outcomes = pin(resolve(self.customers.read_keys(new), new))
             applied = outcomes.where(F.col("skip_reason").isNull())
-            entries = _audit_entries(_not_yet_in(self.audit, applied))
             skipped = _not_yet_in(self.skipped, outcomes.where(F.col("skip_reason").isNotNull()))
             run_together(
                 self.spark,
                 [
-                    lambda: self.audit.append_numbered(entries, "audit_id", ["change_id"], progress=last_id),
+                    lambda: self._log(_not_yet_in(self.audit, applied), last_id),
                     lambda: self.skipped.append(skipped, progress=last_id),
                 ],
             )
@@ -90,10 +91,12 @@ class CustomerBook:
         logged_before_a_stop = self.audit.read().where(F.col("changed_at") == moment(at))
         entries = _audit_entries(changes).join(logged_before_a_stop, ["old_data", "new_data"], "left_anti")
         self.audit.append_numbered(entries, "audit_id", ["customer_id"])
-        self.customers.replace(after)
+        return self.customers.replace_flagged(after, "updated")
 
-        flagged = self.customers.read().join(changes.select("customer_id", "updated"), "customer_id", "left")
-        return flagged.fillna({"updated": False})
+    def _log(self, applied: DataFrame, progress: int) -> None:
+        """Only the change ids are sorted to be numbered. The row images become JSON once, as they are written."""
+        numbers = row_numbers(applied.select("change_id"), ["change_id"], "audit_id", self.audit.state().rows + 1)
+        self.audit.append(_audit_entries(applied.join(numbers, "change_id"), "audit_id"), progress=progress)
 
     def _set_aside_late(self, statements: DataFrame) -> None:
         """Of statements older than the table, copies are dropped; any other can no longer be applied in order."""
@@ -112,8 +115,9 @@ def _not_yet_in(table: VersionedTable, changes: DataFrame) -> DataFrame:
     return changes if reached is None else changes.where(F.col("change_id") > reached)
 
 
-def _audit_entries(applied: DataFrame) -> DataFrame:
+def _audit_entries(applied: DataFrame, *kept: str) -> DataFrame:
     return applied.select(
+        *kept,
         "change_id",
         "customer_id",
         F.col("op").alias("operation_type"),

@@ -1,11 +1,5 @@
 """What the customer maintenance queries return, stated independently as DuckDB SQL over the input tables."""
 
-CUSTOMER_BULK_UPDATE = """
-SELECT customer_id, store_id, first_name, last_name, if(r.activebool, r.email, NULL) AS email, address_id,
-       NOT updated AS activebool, create_date, if(updated, TIMESTAMP '2022-08-01', r.last_update) AS last_update,
-       if(updated, 0, r.active) AS active, updated
-FROM (SELECT *, coalesce(active = 0 OR NOT activebool, false) AS updated FROM renter) r"""
-
 CUSTOMER_CHANGE_HISTORY = """
 WITH holders AS (
     SELECT email, customer_id, count(*) OVER (PARTITION BY email) AS holders FROM renter WHERE email IS NOT NULL

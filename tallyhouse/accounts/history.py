@@ -26,7 +26,7 @@ def for_email(customers: DataFrame, log: DataFrame, email: str) -> DataFrame:
     holders = [row.customer_id for row in customers.where(F.col("email") == email).select("customer_id").take(2)]
     if len(holders) > 1:
         raise AmbiguousEmailError(f"Several customers have this email, among them {holders[0]} and {holders[1]}.")
-    return log.where(F.col("customer_id").isin(holders)).orderBy(*_newest_first())
+    return log.where(F.col("customer_id").isin(holders)).orderBy(*_newest_first(log))
 
 
 def for_all_emails(customers: DataFrame, log: DataFrame) -> DataFrame:
@@ -37,11 +37,11 @@ def for_all_emails(customers: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("customer_id"))
     )
     owned = lookup(log, emails.where(F.col("holders") == 1), "customer_id")
-    numbered = row_numbers_within(owned, ["customer_id"], _newest_first())
+    numbered = row_numbers_within(owned, ["customer_id"], _newest_first(log))
     ambiguous = emails.where(F.col("holders") > 1).select("email", "holders", F.lit(0).alias("position"))
     listed = numbered.unionByName(ambiguous, allowMissingColumns=True)
     return listed.select("email", "position", "holders", *log.columns)
 
 
-def _newest_first() -> list[Column]:
-    return [F.desc("changed_at"), F.desc("change_id")]
+def _newest_first(log: DataFrame) -> list[Column]:
+    return [F.desc("changed_at"), F.desc("audit_id" if "audit_id" in log.columns else "change_id")]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.accounts import deletions, duplicates, history, renumbering
-from tallyhouse.accounts.book import DEFAULT_USER, CustomerBook
+from tallyhouse.accounts.book import CustomerBook
+from tallyhouse.functions.times import now
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.files import write_output
@@ -33,13 +34,17 @@ def customer_bulk_update(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    at: datetime = datetime(2022, 8, 1),
-    user: str = DEFAULT_USER,
+    at: datetime | None = None,
+    user: str | None = None,
 ) -> DataFrame:
-    """Deactivate every customer whom either flag calls inactive, and drop the email of those already closed."""
+    """Deactivate every customer whom either flag calls inactive, and drop the email of those already closed.
+
+    The changes are logged under the time `at` and the `user`: by default now, and whoever runs the job.
+    """
     inactive = (F.col("active") == 0) | ~F.col("activebool")
     assignments = {"activebool": F.lit(False), "active": F.lit(0), "email": F.when(F.col("activebool"), F.col("email"))}
-    return _open_book(spark, data_dir, output_dir).update_where(inactive, assignments, at, user)
+    book = _open_book(spark, data_dir, output_dir)
+    return book.update_where(inactive, assignments, at or now(), user or spark.sparkContext.sparkUser())
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +53,13 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.for_all_emails(renter, history.issued_changes(statements))
 
 
+def customer_audit_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the pending statements, then look up every current email in the stored audit trail, newest change first."""
+    book = _open_book(spark, data_dir, output_dir)
+    book.apply(read_table(spark, data_dir, "renter_changes"))
+    return history.for_all_emails(book.customers.read(), book.audit.read().drop("change_id"))
+
+
 def audit_history(spark: SparkSession, book_dir: str, email: str) -> DataFrame:
     """The audit rows, newest first, of the one customer who now has this email in the stored customer table."""
     book = CustomerBook(spark, book_dir)

@@ -43,12 +43,11 @@ def resolve(customers: DataFrame, statements: DataFrame) -> DataFrame:
     """The outcome of each distinct statement when all are applied to `customers` in `change_id` order.
 
     An applied statement has the customer's `old_row` and `new_row`, null where there is none. Any other has a
-    `skip_reason`.
+    `skip_reason`. `customers` need only hold those that the statements name.
     """
     values = [name for name in customers.columns if name != "customer_id"]
-    affected = customers.join(statements.select("customer_id").distinct(), "customer_id", "left_semi")
     issued = with_defaults(statements.drop("new_customer_id").distinct())
-    timeline = issued.unionByName(affected, allowMissingColumns=True)
+    timeline = issued.unionByName(customers, allowMissingColumns=True)
 
     is_stored_row = F.col("change_id").isNull()
     sets = {name: assigns(name) for name in values}

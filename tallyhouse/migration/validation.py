@@ -104,7 +104,9 @@ def _profile(orders: DataFrame) -> DataFrame:
         F.max("newest").alias("newest"),
         digest(F.sum("rows"), [F.sum(part) for part in HASH_PARTS]).alias("checksum"),
     )
-    first_rows = orders.orderBy("order_id").limit(SAMPLE_ROWS).agg(F.sort_array(F.collect_list(F.struct("*"))))
+    # The key column alone tells where the first rows end. Spark pushes that limit into the scan that fetches them.
+    last_sampled = orders.select("order_id").orderBy("order_id").limit(SAMPLE_ROWS).agg(F.max("order_id")).scalar()
+    first_rows = orders.where(F.col("order_id") <= last_sampled).agg(F.sort_array(F.collect_list(F.struct("*"))))
     return figures.withColumns(
         {"customer_count": orders.agg(F.count_distinct("customer_name")).scalar(), "sample": first_rows.scalar()}
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.accounts import history, queries
 from tallyhouse.accounts.book import CustomerBook
+from tallyhouse.functions.times import now
 from tallyhouse.sources.datasets import read_tables
 from tests.comparing import in_order, records_of, rows_of
 from tests.replay import in_issue_order, random_statements, replay_statements
@@ -154,3 +155,22 @@ def test_duplicate_groups_equal_a_search_over_all_pairs(spark, request, tables):
                 groups |= dict.fromkeys(merged, merged)
     expected = [(key, min(group), len(group)) for key, group in groups.items()]
     assert rows_of(queries.customer_duplicate_groups(spark, folder)) == in_order(expected)
+
+
+def test_a_bulk_update_is_logged_under_the_current_time_and_user(spark, awkward_dir, out):
+    before = now()
+    queries.customer_bulk_update(spark, awkward_dir, out)
+    [(at, user)] = CustomerBook(spark, out).audit.read().select("changed_at", "changed_by").distinct().collect()
+    assert before <= at <= now() and user == spark.sparkContext.sparkUser()
+
+
+def test_every_current_email_is_looked_up_in_the_stored_audit_trail(spark, data_dir):
+    customers, audit = replay_statements(records_of(data_dir, "renter"), records_of(data_dir, "renter_changes"))
+    emails = {customer[0]: customer[4] for customer in customers if customer[4] is not None}
+    holders, positions = Counter(emails.values()), Counter()
+    expected = [(email, 0, count, *[None] * 7) for email, count in holders.items() if count > 1]
+    for audit_id, _, customer_id, *logged in sorted(audit, key=lambda row: (row[4], row[0]), reverse=True):
+        if holders[email := emails.get(customer_id)] == 1:
+            positions[email] += 1
+            expected.append((email, positions[email], 1, audit_id, customer_id, *logged))
+    assert rows_of(queries.customer_audit_lookup(spark, data_dir)) == in_order(expected)

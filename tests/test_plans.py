@@ -3,30 +3,31 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.accounts import queries as accounts
+from tallyhouse.market import queries as market
+from tallyhouse.market.frames import frame_bars
 from tallyhouse.migration import queries as migration
+from tallyhouse.migration.validation import validation_report
 from tallyhouse.operators.changes import VERSION, merge_images
 from tallyhouse.operators.joins import unseen
+from tallyhouse.operators.ordered import SortedRows
 from tallyhouse.plans.scratch import pin, scratch_scope, shared_root
 from tallyhouse.plans.summaries import NotPopulatedError, Summaries
 from tallyhouse.plans.together import run_together
 from tallyhouse.rental import queries as rental
-from tallyhouse.rental.revenue import by_month_and_category
 from tallyhouse.sources.datasets import read_tables
 from tallyhouse.sources.literals import from_rows
-from tests.comparing import rows_of
+from tallyhouse.streaming.category_revenue import CategoryRevenue
+from tests.comparing import plan_of, rows_of
 from tests.tables import failing, settings
 
 
-def plan_of(df) -> str:
-    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return df._jdf.queryExecution().executedPlan().toString()
-
-
 class TestScratch:
     def test_pinned_rows_live_in_the_shared_folder_until_their_scope_ends(self, spark):
         with scratch_scope():
@@ -85,11 +86,17 @@ class TestSmallBatches:
         assert merged.count() == 100_002
         assert rows_of(merged.where(F.col(VERSION) != 5)) == [(-1, 1), (2, 6), (None, 3)]
 
-    def test_tracing_payments_to_categories(self, spark, data_dir):
+    def test_tracing_payments_to_categories(self, spark, data_dir, out):
         payment, *static = read_tables(spark, data_dir, "payment", "rental", "inventory", "film")
+        revenue = CategoryRevenue(spark, out)
+        for _ in range(2):
+            revenue.map_rentals(*static)
+        assert revenue.categories.state().version == 1
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-            assert plan_of(by_month_and_category(payment.limit(5), *static)).count("BroadcastHashJoin") == 3
-            assert "Broadcast" not in plan_of(by_month_and_category(payment, *static))
+            small = plan_of(revenue.revenue_of(payment.limit(5)))
+            assert small.count("Join") == small.count("BroadcastHashJoin") == 1
+            assert "GreaterThanOrEqual(rental_id," in small
+            assert "Broadcast" not in plan_of(revenue.revenue_of(payment))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -113,9 +120,31 @@ class TestPlanShapes:
 
     def test_top_lists_are_cut_before_they_are_gathered(self, spark, tiny_dir):
         assert "TakeOrderedAndProject(limit=6" in plan_of(rental.top_customers(spark, tiny_dir))
-        assert "TakeOrderedAndProject(limit=9" in plan_of(spark.sql("SELECT * FROM top_customers(9)"))
+        for n in (9, 1001, 5_000_000):
+            assert f"TakeOrderedAndProject(limit={n}" in plan_of(spark.sql(f"SELECT * FROM top_customers({n})"))
         assert re.search(r"WindowGroupLimit.*Partial", plan_of(rental.top_films_per_category(spark, tiny_dir)))
 
+    def test_validation_reads_whole_rows_once_a_side_and_then_only_the_sample(self, spark, tiny_dir):
+        report = validation_report(*read_tables(spark, tiny_dir, "source_orders", "replica_orders"))
+        scans = {line.partition("FileScan")[2] for line in plan_of(report).splitlines()}
+        of_whole_rows = [scan for scan in scans if "order_id:bigint,customer_name:string" in scan]
+        assert sorted("<= Subquery" in scan for scan in of_whole_rows) == [False, False, True, True]
+
+    def test_the_board_keeps_one_row_per_ticker_before_it_shuffles(self, spark, tiny_dir):
+        shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(market.market_latest_board(spark, tiny_dir)))
+        assert sorted(re.sub(r"#\w+", "", keys) for keys in shuffles) == ["file_id", "file_id", "ticker", "ticker"]
+
+    def test_a_bulk_update_reads_its_flag_back_without_a_join(self, spark, tiny_dir):
+        assert not re.search("Join|Exchange", plan_of(accounts.customer_bulk_update(spark, tiny_dir)))
+
+    def test_the_audit_trail_sorts_only_ids_to_number_them(self, spark, tiny_dir):
+        with patch.object(SortedRows, "of", wraps=SortedRows.of) as sorts:
+            accounts.customer_audit_trail(spark, tiny_dir)
+        assert sorts.call_args.args[0].columns == ["change_id"]
+
+    def test_the_cells_of_frames_are_grouped_without_a_further_shuffle(self, spark, tiny_dir):
+        assert plan_of(frame_bars(*read_tables(spark, tiny_dir, "quote_frames"))).count("Exchange") == 1
+
     @pytest.mark.parametrize(
         "query",
         [rental.rental_details, rental.actor_revenue, rental.longest_kept_films, migration.orders_sync_status],
