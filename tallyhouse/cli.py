@@ -3,15 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.accounts import queries as accounts
 from tallyhouse.accounts.history import AmbiguousEmailError
+from tallyhouse.functions.times import now
 from tallyhouse.learning import queries as learning
 from tallyhouse.market import queries as market
 from tallyhouse.measures import queries as measures
@@ -35,7 +37,13 @@ _WRITERS = {"parquet": write_output, "csv": write_csv, "json": write_json_lines}
 
 def _time(text: str) -> datetime:
     """An ISO date or time, or 'now' for the current time in UTC."""
-    return datetime.now(UTC).replace(tzinfo=None) if text == "now" else datetime.fromisoformat(text)
+    return now() if text == "now" else datetime.fromisoformat(text)
+
+
+def _settings_file(path: str) -> dict[str, str]:
+    """The lines `name=value` of a file, which unlike the command line can keep a password from other users."""
+    lines = (line.partition("=") for line in Path(path).read_text().splitlines() if not line.startswith("#"))
+    return {name.strip(): value.strip() for name, equals, value in lines if equals}
 
 
 # How a parameter of each type is read from the command line. Parameters of other types keep their defaults.
@@ -43,13 +51,14 @@ _ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     bool: {"action": "store_true"},
     Decimal: {"type": Decimal},
     date: {"type": lambda text: _time(text).date()},
     datetime: {"type": _time},
     datetime | None: {"type": _time},
     Sequence[str]: {"nargs": "+"},
-    Sequence[datetime]: {"type": _time, "nargs": "+"},
+    Mapping[str, str] | None: {"type": _settings_file, "metavar": "FILE"},
 }
 
 
@@ -84,6 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     function, save_to, write = arguments.pop("function"), arguments.pop("save"), _WRITERS[arguments.pop("format")]
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
     exit_code = 0
     try:

@@ -50,3 +50,36 @@ SELECT customer_id, store_id, coalesce(active, 0)::BIGINT AS active,
        coalesce(CASE WHEN regexp_full_match(postal_code, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                      THEN try_cast(trunc(try_cast(postal_code AS DECIMAL(38,18))) AS BIGINT) END, 0) AS postal_code
 FROM renter"""
+
+RENTAL_CLEAN_LOAD = """
+WITH films AS (
+    SELECT film_id AS id, if(rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17')
+                             OR release_year NOT BETWEEN 1901 AND 2155, 'rule', 'loaded') AS outcome FROM film
+), roles AS (
+    SELECT actor_id AS id,
+           CASE WHEN film_id IS NOT NULL AND film_id NOT IN (SELECT id FROM films WHERE outcome = 'loaded')
+                THEN 'orphan' WHEN row_number() OVER (PARTITION BY actor_id, film_id) > 1 THEN 'duplicate'
+                ELSE 'loaded' END AS outcome FROM film_actor
+), copies AS (
+    SELECT inventory_id AS id,
+           if(film_id IN (SELECT id FROM films WHERE outcome = 'loaded'), 'loaded', 'orphan') AS outcome FROM inventory
+), rentals AS (
+    SELECT rental_id AS id,
+           CASE WHEN inventory_id NOT IN (SELECT id FROM copies WHERE outcome = 'loaded')
+                     OR customer_id NOT IN (SELECT customer_id FROM renter) THEN 'orphan'
+                WHEN rental_id > min(rental_id) OVER (PARTITION BY rental_date, inventory_id, customer_id)
+                THEN 'duplicate' ELSE 'loaded' END AS outcome FROM rental
+), payments AS (
+    SELECT payment_id AS id, amount,
+           if(rental_id IN (SELECT id FROM rentals WHERE outcome = 'loaded')
+              AND customer_id IN (SELECT customer_id FROM renter), 'loaded', 'orphan') AS outcome FROM payment
+)
+SELECT table_name, outcome, count(*) AS row_count, sum(id)::DECIMAL(38,0) AS id_total, sum(amount) AS amount_total
+FROM (
+    SELECT 'film' AS table_name, * FROM films
+    UNION ALL BY NAME SELECT 'film_actor' AS table_name, * FROM roles
+    UNION ALL BY NAME SELECT 'inventory' AS table_name, * FROM copies
+    UNION ALL BY NAME SELECT 'renter' AS table_name, customer_id AS id, 'loaded' AS outcome FROM renter
+    UNION ALL BY NAME SELECT 'rental' AS table_name, * FROM rentals
+    UNION ALL BY NAME SELECT 'payment' AS table_name, * FROM payments)
+GROUP BY ALL"""

@@ -7,25 +7,13 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from tallyhouse.accounts.statements import REQUIRED_COLUMNS, assigns, with_defaults
 from tallyhouse.functions.times import microseconds_text
 from tallyhouse.operators.columns import coerce_numeric, stack
-from tallyhouse.operators.constraints import duplicate_keys, in_range, not_null, one_of, orphan_rows, violations
+from tallyhouse.operators.constraints import duplicate_keys, not_null, orphan_rows, violations
 from tallyhouse.plans.scratch import new_folder
+from tallyhouse.quality.clean_load import load_clean
+from tallyhouse.quality.schema_rules import FOREIGN_KEYS, UNIQUE_KEYS, value_rules
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.stored import store_table
 
-# The film ratings, and the first and last release year, that the rental schema allows.
-RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
-RELEASE_YEARS = (1901, 2155)
-
-# Child table, key column and parent table.
-FOREIGN_KEYS = (
-    ("film_actor", "film_id", "film"),
-    ("inventory", "film_id", "film"),
-    ("rental", "inventory_id", "inventory"),
-    ("rental", "customer_id", "renter"),
-    ("payment", "customer_id", "renter"),
-    ("payment", "rental_id", "rental"),
-)
-
 # The columns of a customer extract that are meant to hold whole numbers, where an extract has them.
 WHOLE_NUMBER_COLUMNS = ("store_id", "active", "postal_code", "country_id")
 
@@ -33,10 +21,9 @@ WHOLE_NUMBER_COLUMNS = ("store_id", "active", "postal_code", "country_id")
 def check_column_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the illegal ratings and years of films, and the statements that null a required column."""
     film, statements = read_tables(spark, data_dir, "film", "renter_changes")
-    film_rules = [one_of("rating", RATINGS), in_range("release_year", *RELEASE_YEARS)]
     statement_rules = [not_null(name, when=assigns(name)) for name in REQUIRED_COLUMNS]
     found = {
-        "film": violations(film, "film_id", film_rules),
+        "film": violations(film, "film_id", value_rules("film")),
         "renter_changes": violations(with_defaults(statements), "change_id", statement_rules).distinct(),
     }
     return store_table(stack("table_name", found), f"{output_dir or new_folder(spark, 'quality')}/violations")
@@ -46,9 +33,9 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that occur more than once in keys that are meant to be unique, with their fields joined by '|'."""
     film_actor, film, rental, payment = read_tables(spark, data_dir, "film_actor", "film", "rental", "payment")
     keys = {
-        "film_actor": film_actor.select("actor_id", "film_id"),
+        "film_actor": film_actor.select(*UNIQUE_KEYS["film_actor"]),
         "film_category": film.select("film_id", F.explode("categories").alias("category")),
-        "rental": rental.select("rental_date", "inventory_id", "customer_id"),
+        "rental": rental.select(*UNIQUE_KEYS["rental"]),
         "payment": payment.select("payment_id"),
     }
 
@@ -71,6 +58,11 @@ def check_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy(*found.columns).agg(F.count("*").alias("copies"))
 
 
+def rental_clean_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the six rental tables without the rows that break a constraint or depend on one that does; count each."""
+    return load_clean(spark, data_dir, output_dir or new_folder(spark, "clean-load"))
+
+
 def coerce_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's numeric columns forced to whole numbers, with 0 for what is missing or unreadable."""
     coerced = coerce_numeric(read_table(spark, data_dir, "renter"), WHOLE_NUMBER_COLUMNS)

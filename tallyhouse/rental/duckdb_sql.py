@@ -4,7 +4,6 @@ _CATEGORIES = "(SELECT film_id, unnest(list_distinct(categories)) AS category FR
 _ROLES = "(SELECT DISTINCT actor_id, first_name, last_name, film_id FROM film_actor)"
 _FILM_RENTALS = "rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)"
 _FILM_PAYMENTS = "payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id) JOIN film USING (film_id)"
-_RUNS = "(SELECT unnest([TIMESTAMP '2022-08-01', TIMESTAMP '2022-08-02']) AS run_time)"
 _NAME = "first_name || ' ' || last_name"
 
 _SPENDING = f"""(
@@ -257,23 +256,3 @@ SELECT strftime(payment_date, '%Y-%m') AS month, date_trunc('month', payment_dat
        last_day(payment_date) AS last_day, count(*) AS payments, sum(amount) AS total,
        min(payment_date) AS earliest, max(payment_date) AS latest
 FROM payment GROUP BY ALL"""
-
-LOG_TABLE_COUNTS = f"""
-SELECT row_number() OVER (ORDER BY run_time) AS id, run_time AS log_timestamp,
-       (SELECT count(*) FROM renter) AS total_customers, (SELECT count(*) FROM rental) AS total_rentals,
-       (SELECT count(*) FROM payment) AS total_payments
-FROM {_RUNS}"""
-
-CATEGORY_SUMMARY = f"""
-SELECT row_number() OVER (ORDER BY run_time, category) AS id, category AS category_name, count(*) AS film_count,
-       run_time AS calculated_at
-FROM {_CATEGORIES}, {_RUNS} GROUP BY run_time, category"""
-
-CUSTOMER_METRICS = f"""
-SELECT c.customer_id AS id, c.customer_id, {_NAME} AS customer_name, count(rental_id) AS total_rentals,
-       coalesce(sum(amount), 0) AS total_spent, TIMESTAMP '2022-08-02' AS calculated_at
-FROM renter c LEFT JOIN rental USING (customer_id) LEFT JOIN payment USING (rental_id) GROUP BY ALL"""
-
-FILM_SUGGESTIONS_APPEND = f"""
-SELECT row_number() OVER (ORDER BY run_time, film_id) AS id, title, run_time AS registered_at
-FROM film, {_RUNS} WHERE length(title) <= 255"""

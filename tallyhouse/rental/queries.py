@@ -4,31 +4,28 @@ Those that write take an `output_dir`. Without one they use a new folder in the
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import now
 from tallyhouse.operators.ranking import row_numbers
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.plans.summaries import Summaries
 from tallyhouse.rental import activity, actors, customers, films, report_run, revenue, scheduled, search, stock
-from tallyhouse.rental.extract import extract_all
+from tallyhouse.rental.extract import extract_all, extract_query
 from tallyhouse.rental.sql_api import publish_rental_sql, run_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments, refresh_revenue, rental_summaries
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import CONNECTIONS, Database
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.stored import store_table
 from tallyhouse.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# The times at which the scheduled jobs run unless others are given.
-RUN_TIMES = (datetime(2022, 8, 1), datetime(2022, 8, 2))
-
 
 # Revenue
 
@@ -202,11 +199,17 @@ def film_search_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_vectors(read_table(spark, data_dir, "film"))
 
 
-def search_films(spark: SparkSession, data_dir: str, phrase: str) -> DataFrame:
-    """The films whose title or description holds some form of every word of the phrase, best first."""
-    film = read_table(spark, data_dir, "film")
-    found = film.select("film_id", "title").join(search.find_films(search.lexeme_index(film), phrase), "film_id")
-    return found.orderBy(F.desc("hits"), "film_id")
+def search_films(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the search index of the films, in English where there is a translation, and answer the whole search log."""
+    film, english, searches = read_tables(spark, data_dir, "film", "film_english", "film_searches")
+    index = search.SearchIndex(spark, output_dir or new_folder(spark, "film-search"))
+    index.build(search.searched_texts(film, english))
+    return index.answer(searches)
+
+
+def find_films(spark: SparkSession, index_dir: str, phrase: str) -> DataFrame:
+    """The films in the index that `search_films` stored that hold some form of every word of a phrase, best first."""
+    return search.SearchIndex(spark, index_dir).find(phrase)
 
 
 # Rentals and stock
@@ -296,9 +299,9 @@ def refresh_summaries(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 
 
 def payments_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the payments into a table divided by month, and report what each month holds."""
+    """Add the payments that it lacks to a table divided by month, and report what each month holds."""
     payments = MonthlyPayments(spark, f"{output_dir or new_folder(spark, 'payments')}/payment")
-    payments.add(read_table(spark, data_dir, "payment"), load_name="initial")
+    payments.add(read_table(spark, data_dir, "payment"))
     return payments.overview()
 
 
@@ -306,42 +309,62 @@ def payments_by_month(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def log_table_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Log the numbers of customers, rentals and payments at each run time, and return the log."""
+    """Log the numbers of customers, rentals and payments under the time `at` or now, and return the log."""
     job = partial(scheduled.log_table_counts, *read_tables(spark, data_dir, "renter", "rental", "payment"))
-    return _run_at(spark, job, output_dir, run_times)
+    return _run_once(spark, job, output_dir, at)
 
 
 def category_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Record the film count of every category at each run time, and return the history."""
+    """Record the film count of every category under the time `at` or now, and return the history."""
     job = partial(scheduled.record_category_counts, read_table(spark, data_dir, "film"))
-    return _run_at(spark, job, output_dir, run_times)
+    return _run_once(spark, job, output_dir, at)
 
 
 def customer_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Rebuild the table of rentals and spend per customer at each run time, and return it."""
+    """Rebuild the table of rentals and spend per customer under the time `at` or now, and return it."""
     job = partial(scheduled.rebuild_customer_metrics, *read_tables(spark, data_dir, "renter", "rental", "payment"))
-    return _run_at(spark, job, output_dir, run_times)
+    return _run_once(spark, job, output_dir, at)
 
 
 def film_suggestions_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: Sequence[datetime] = RUN_TIMES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Append every film's title to the suggestions at each run time, and return them all."""
-    return _run_at(spark, partial(scheduled.suggest_films, read_table(spark, data_dir, "film")), output_dir, run_times)
+    """Append every film's title to the suggestions under the time `at` or now, and return them all."""
+    return _run_once(spark, partial(scheduled.suggest_films, read_table(spark, data_dir, "film")), output_dir, at)
 
 
 # Databases and SQL
 
 
-def extract_rental_database(spark: SparkSession, url: str, output_dir: str) -> DataFrame:
+def extract_rental_database(
+    spark: SparkSession,
+    url: str,
+    output_dir: str,
+    connections: int = CONNECTIONS,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Extract the rental tables from the database at a JDBC URL into a data folder, and report what arrived."""
-    return extract_all(Database(spark, url), output_dir)
+    return extract_all(Database.at(spark, url, connections, properties), output_dir)
+
+
+def extract_query_result(
+    spark: SparkSession,
+    url: str,
+    statement: str,
+    schema: str,
+    output_dir: str,
+    split_by: str | None = None,
+    connections: int = CONNECTIONS,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Extract the result of a SELECT statement, checked against a DDL `schema`, into a new folder, and return it."""
+    return extract_query(Database.at(spark, url, connections, properties), statement, schema, output_dir, split_by)
 
 
 def rental_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -369,12 +392,7 @@ def _summaries(
     return rental_summaries(spark, folder, partial(read_table, spark, data_dir), name, populate=populate)
 
 
-def _run_at(
-    spark: SparkSession,
-    job: Callable[[str, datetime], VersionedTable],
-    output_dir: str | None,
-    run_times: Sequence[datetime],
+def _run_once(
+    spark: SparkSession, job: Callable[[str, datetime], VersionedTable], output_dir: str | None, at: datetime | None
 ) -> DataFrame:
-    folder = output_dir or new_folder(spark, "scheduled")
-    tables = [job(folder, at) for at in run_times]
-    return tables[-1].read()
+    return job(output_dir or new_folder(spark, "scheduled"), at or now()).read()

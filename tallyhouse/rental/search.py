@@ -5,15 +5,16 @@ Words are numbered from 1 through the whole text before stop words are dropped,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stemming import with_stems
 from tallyhouse.functions.text import words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.partitions import spread
-from tallyhouse.plans.scratch import pin
+from tallyhouse.plans.scratch import pin, scratch_scope
 from tallyhouse.sources.literals import from_rows
+from tallyhouse.sources.stored import read_stored_table, store_table
 
 # The stop words of the plain word index.
 INDEX_STOP_WORDS = "a an and at by for from in is of on s the to who with".split()
@@ -66,13 +67,63 @@ def search_vectors(film: DataFrame) -> DataFrame:
     return film.select("film_id").join(vectors, "film_id", "left").fillna({"lexemes": 0, "search_vector": ""})
 
 
-def find_films(index: DataFrame, phrase: str) -> DataFrame:
-    """The films in a `lexeme_index` that hold some form of every word of the phrase, with the number of `hits`."""
-    asked = from_rows(index.sparkSession, [(0, phrase, None)], "film_id bigint, title string, description string")
-    wanted = {row.lexeme for row in _stems(_tokens(asked, ENGLISH_STOP_WORDS).select("term")).collect()}
-    found = index.where(F.col("lexeme").isin(list(wanted))).groupBy("film_id")
-    scored = found.agg(F.count_distinct("lexeme").alias("lexemes"), F.sum(F.size("positions")).alias("hits"))
-    return scored.where(F.col("lexemes") == len(wanted)).select("film_id", "hits")
+def searched_texts(film: DataFrame, english: DataFrame) -> DataFrame:
+    """Every film's `title` and `description`: both from its English version if it has one, else both its own."""
+    texts = F.struct("title", "description")
+    translated = english.select("film_id", texts.alias("english"))
+    both = film.select("film_id", texts.alias("own")).join(translated, "film_id", "left")
+    return both.select("film_id", F.coalesce("english", "own").alias("texts")).select("film_id", "texts.*")
+
+
+class SearchIndex:
+    """The stored tables `postings`, the films of each lexeme, and `films`, the lexemes of each film, in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._postings, self._films = f"{folder}/postings", f"{folder}/films"
+
+    def build(self, film: DataFrame) -> None:
+        """Index the films' titles and descriptions, replacing what was stored."""
+        with scratch_scope():
+            counted = lexeme_index(film).groupBy("lexeme", "film_id").agg(F.sum(F.size("positions")).alias("hits"))
+            postings = store_table(counted.sortWithinPartitions("lexeme"), self._postings)
+        hits = F.map_from_entries(F.collect_list(F.struct("lexeme", "hits"))).alias("hits")
+        store_table(postings.groupBy("film_id").agg(hits).join(film.select("film_id", "title"), "film_id"), self._films)
+
+    def answer(self, searches: DataFrame) -> DataFrame:
+        """For each distinct `phrase`, the films that hold every lexeme of it, with their `hits` on these.
+
+        Phrases with the same lexemes are answered once, and only films with the rarest of them are looked at. A phrase
+        without lexemes, such as one of stop words, matches nothing.
+        """
+        return self._matches(pin(_phrase_lexemes(searches)), read_stored_table(self.spark, self._postings))
+
+    def find(self, phrase: str) -> DataFrame:
+        """The `answer` to one phrase, best first. Only the postings of its lexemes are read."""
+        asked = pin(_phrase_lexemes(from_rows(self.spark, [(phrase,)], "phrase string")))
+        wanted = [lexeme for row in asked.collect() for lexeme in row.wanted]
+        postings = read_stored_table(self.spark, self._postings).where(F.col("lexeme").isin(wanted))
+        return self._matches(asked, postings).drop("phrase").orderBy(F.desc("hits"), "film_id")
+
+    def _matches(self, phrases: DataFrame, postings: DataFrame) -> DataFrame:
+        questions = phrases.select("wanted").distinct().withColumn("lexeme", F.explode("wanted"))
+        rated = lookup(questions, postings.groupBy("lexeme").count(), "lexeme", "left")
+        rarest = pin(rated.groupBy("wanted").agg(F.min(F.struct("count", "lexeme"))["lexeme"].alias("lexeme")))
+        candidates = lookup(postings.select("lexeme", "film_id"), rarest, "lexeme")
+
+        # The sum is null as soon as the film lacks one of the lexemes.
+        hits = F.aggregate("wanted", F.lit(0).cast("bigint"), lambda total, lexeme: total + F.col("hits")[lexeme])
+        films = read_stored_table(self.spark, self._films)
+        found = candidates.join(films, "film_id").select("wanted", "film_id", "title", hits.alias("hits"))
+        return lookup(pin(found.dropna(subset="hits")), phrases, "wanted").select("phrase", "film_id", "title", "hits")
+
+
+def _phrase_lexemes(searches: DataFrame) -> DataFrame:
+    """Each distinct `phrase` that has any, with its sorted lexemes as `wanted`."""
+    spoken = searches.select("phrase").distinct().withColumn("term", F.explode(words(F.col("phrase"))))
+    terms = pin(spoken.withColumn("term", F.lower("term")).where(~F.col("term").isin(ENGLISH_STOP_WORDS)))
+    stemmed = lookup(terms, pin(_stems(terms.select("term").distinct())), "term")
+    return stemmed.groupBy("phrase").agg(F.sort_array(F.collect_set("lexeme")).alias("wanted"))
 
 
 def _tokens(film: DataFrame, stop_words: Sequence[str]) -> DataFrame:

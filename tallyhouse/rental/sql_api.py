@@ -70,7 +70,7 @@ _COPIES_WHERE = """(which_film BIGINT, which_store BIGINT) RETURNS TABLE RETURN
     SELECT inventory_id FROM inventory_status WHERE film_id = which_film AND store_id = which_store AND {condition}"""
 
 TABLE_FUNCTIONS = {
-    # LIMIT takes no parameter, but for up to 1,000 rows Spark plans this filter on the row number as the same top-k.
+    # LIMIT takes no parameter, but Spark plans this filter on the row number as the same top-k.
     "top_customers": SqlFunction(
         ("customer_spending",),
         """(list_length INT) RETURNS TABLE RETURN
@@ -109,11 +109,16 @@ TABLE_FUNCTIONS = {
     "film_not_in_stock": SqlFunction(("inventory_status",), _COPIES_WHERE.format(condition="NOT in_stock")),
 }
 
+# By default Spark gives up the top-k plan of `top_customers` above 1,000 rows, and sorts all customers in one task.
+_TOP_K_SETTING, _ANY_LENGTH = "spark.sql.optimizer.windowGroupLimitThreshold", 2**31 - 1
+
 _CATALOG = VIEWS | SCALAR_FUNCTIONS | TABLE_FUNCTIONS
 
 
 def publish_rental_sql(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Offer the named views and functions, or all, to SQL in this session, over the tables in `data_dir`."""
+    if spark.conf.get(_TOP_K_SETTING, None) is None:
+        spark.conf.set(_TOP_K_SETTING, _ANY_LENGTH)
     publish(spark, data_dir, _CATALOG, *names)
 
 

@@ -10,9 +10,15 @@ def test_every_command_has_help():
     assert all(name in text for name in cli.commands())
 
 
-def test_parameters_become_typed_options():
-    arguments = cli.build_parser().parse_args(["category_summary", "data", "--run-times", "2022-09-01T06:00"])
-    assert (arguments.data_dir, arguments.run_times) == ("data", [datetime(2022, 9, 1, 6)])
+def test_parameters_become_typed_options(tmp_path):
+    arguments = cli.build_parser().parse_args(["category_summary", "data", "--at", "2022-09-01T06:00"])
+    assert (arguments.data_dir, arguments.at) == ("data", datetime(2022, 9, 1, 6))
+
+    # The credentials are made up.
+    (tmp_path / "login").write_text("# comment\nuser = clerk\npassword=a=b\n")
+    command = ["extract_rental_database", "url", "out", "--connections", "3", "--properties", str(tmp_path / "login")]
+    arguments = cli.build_parser().parse_args(command)
+    assert (arguments.connections, arguments.properties) == (3, {"user": "clerk", "password": "a=b"})
 
 
 def test_a_result_can_be_saved(spark, tiny_dir, out):

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -5,15 +6,20 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.functions.stemming import with_stems
+from tallyhouse.functions.times import now
+from tallyhouse.quality.queries import rental_clean_load
 from tallyhouse.rental import duckdb_sql, queries, scheduled
 from tallyhouse.rental.extract import RENTAL_TABLES, database_schema, extract_query, extract_table
+from tallyhouse.rental.search import ENGLISH_STOP_WORDS
 from tallyhouse.rental.sql_api import VIEWS, publish_rental_sql
 from tallyhouse.rental.summaries import MonthlyPayments
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.datasets import read_table, read_tables
+from tallyhouse.sources.literals import from_rows
 from tallyhouse.sources.schemas import SchemaMismatchError
 from tallyhouse.sources.stored import read_stored_table
-from tests.comparing import assert_matches_sql, records_of, rows_of
+from tests.comparing import assert_matches_sql, in_order, records_of, rows_of
 from tests.tables import dicts, failing, frame, write_tables
 
 AUGUST = datetime(2022, 8, 1)
@@ -122,7 +128,7 @@ class TestSearch:
             (3, "Into It", ""),
             (4, "Long", "word " * 20_000 + "dinosaurs battled"),
         ]
-        return write_tables(tmp_path, film=dicts("film_id title description", *rows))
+        return write_tables(tmp_path, film=dicts("film_id title description", *rows), film_english=[], film_searches=[])
 
     def test_forms_of_a_word_share_a_lexeme_and_whole_texts_are_indexed(self, spark, films):
         vectors = rows_of(queries.film_search_lexemes(spark, films))
@@ -130,16 +136,37 @@ class TestSearch:
         assert vectors[1:3] == [(2, 1, "'battl':2"), (3, 0, "")]
         assert vectors[3][2].startswith("'battl':20003 'dinosaur':20002 'long':1 'word':2,3,4,")
 
-    def test_a_search_needs_every_word_in_some_form(self, spark, films):
-        found = queries.search_films(spark, films, "the battles of DINOSAURS").collect()
+    def test_a_search_needs_every_word_in_some_form(self, spark, films, out):
+        assert queries.search_films(spark, films, out).count() == 0
+        found = queries.find_films(spark, out, "the battles of DINOSAURS").collect()
         assert [(row.film_id, row.hits) for row in found] == [(1, 4), (4, 2)]
+        assert queries.find_films(spark, out, "into it").count() == 0
+
+    def test_the_search_log_gets_the_answers_of_trying_every_film(self, spark, tiny_dir):
+        def tokens(text):
+            return [word for word in re.findall(r"[^\W_]+", text.lower()) if word not in ENGLISH_STOP_WORDS]
+
+        english = {row["film_id"]: row for row in records_of(tiny_dir, "film_english")}
+        versions = {row["film_id"]: english.get(row["film_id"], row) for row in records_of(tiny_dir, "film")}
+        texts = {key: tokens(f"{row['title']} {row['description'] or ''}") for key, row in versions.items()}
+        phrases = {row["phrase"]: tokens(row["phrase"] or "") for row in records_of(tiny_dir, "film_searches")}
+        vocabulary = from_rows(spark, zip(set().union(*texts.values(), *phrases.values())), "word string")
+        stems = dict(with_stems(vocabulary, "word").where("word NOT RLIKE '[0-9]'").select("word", "stem").collect())
+
+        held = {key: Counter(stems.get(word, word) for word in words) for key, words in texts.items()}
+        expected = []
+        for phrase, words in phrases.items():
+            for key, counts in held.items():
+                if (hits := [counts[stem] for stem in {stems.get(word, word) for word in words}]) and all(hits):
+                    expected.append((phrase, key, versions[key]["title"], sum(hits)))
+        assert expected and rows_of(queries.search_films(spark, tiny_dir)) == in_order(expected)
 
 
 class TestStoredTables:
     def test_late_payments_touch_only_their_month(self, spark, awkward_dir, out):
         payments = MonthlyPayments(spark, out)
         for _ in range(2):
-            payments.add(read_table(spark, awkward_dir, "payment"), load_name="first")
+            payments.add(read_table(spark, awkward_dir, "payment"))
         before = {path: path.stat().st_mtime_ns for path in Path(out).rglob("*.parquet")}
         payments.add(frame(spark, "payment", [{"payment_id": 99, "payment_date": "2021-12-01"}]))
 
@@ -148,6 +175,30 @@ class TestStoredTables:
         december = payments.read("2021-12")
         assert december.count() == 2 and all("month=2021-12" in name for name in december.inputFiles())
 
+    def test_a_rerun_adds_late_payments_exactly_once(self, spark, tmp_path, out):
+        march, april = dicts("payment_id payment_date", (1, "2022-03-31 23:59:59.999999"), (2, "2022-04-02"))
+        queries.payments_by_month(spark, write_tables(tmp_path, payment=[march, april]), out)
+        files_of_march = set(Path(out).glob("payment/month=2022-03/**/*"))
+
+        late = dicts("payment_id payment_date", (2, "2022-04-01"), (3, "2022-05-01"))
+        for _ in range(2):
+            overview = queries.payments_by_month(spark, write_tables(tmp_path, payment=[march, april, *late]), out)
+        assert rows_of(overview.select("month", "payments")) == [("2022-03", 1), ("2022-04", 2), ("2022-05", 1)]
+        assert set(Path(out).glob("payment/month=2022-03/**/*")) == files_of_march
+
+    def test_a_scheduled_job_runs_once_at_the_current_time(self, spark, tiny_dir):
+        before = now()
+        [entry] = queries.log_table_counts(spark, tiny_dir).collect()
+        assert before <= entry.log_timestamp <= now()
+
+    def test_a_clean_load_keeps_every_row_somewhere_and_its_output_loads_without_rejects(self, spark, awkward_dir, out):
+        rental_clean_load(spark, awkward_dir, out)
+        for name in RENTAL_TABLES:
+            loaded, rejected = (read_stored_table(spark, f"{out}/{place}/{name}") for place in ("loaded", "quarantine"))
+            assert rows_of(loaded.union(rejected.drop("outcome"))) == rows_of(read_table(spark, awkward_dir, name))
+            loaded.write.parquet(f"{out}/again/{name}.parquet")
+        assert {row.outcome for row in rental_clean_load(spark, f"{out}/again", out).collect()} == {"loaded"}
+
     def test_summaries_are_stale_until_one_call_refreshes_them(self, spark, awkward_dir, tmp_path, out):
         static = {name: records_of(awkward_dir, name) for name in ("rental", "inventory", "film")}
         april, may = dicts("payment_id payment_date", (1, "2022-04-01"), (2, "2022-05-01"))
@@ -176,7 +227,7 @@ class TestStoredTables:
         assert [row.calculated_at for row in table.read().collect()] == [AUGUST] * renter.count()
 
     def test_overlong_suggestions_are_set_aside(self, spark, awkward_dir, out):
-        queries.film_suggestions_append(spark, awkward_dir, out, [AUGUST])
+        queries.film_suggestions_append(spark, awkward_dir, out, AUGUST)
         assert rows_of(read_stored_table(spark, f"{out}/rejected_suggestions")) == [(6, "x" * 256, AUGUST)]
 
 
