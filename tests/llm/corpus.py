@@ -28,7 +28,3 @@ def by_id(rows: DataFrame) -> dict:
 
 def random_words(chance: random.Random, count: int, letters: str = ascii_lowercase) -> list[str]:
     return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(count)]
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

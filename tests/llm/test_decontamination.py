@@ -11,8 +11,8 @@ from tallyhouse.llm.duckdb_sql import BENCHMARK_CONTAMINATION
 from tallyhouse.llm.queries import benchmark_contamination
 from tallyhouse.llm.tables import CORPUS_TABLES
 from tallyhouse.sources.literals import from_rows
-from tests.comparing import assert_matches_sql, rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, with_clashes
+from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes
 
 
 def benchmark(spark, rows):

@@ -14,8 +14,8 @@ from tallyhouse.llm.arrays import as_structs
 from tallyhouse.llm.tokens import Encoder
 from tallyhouse.llm.words import Words
 from tallyhouse.llm.workers import group_chunks, with_results
-from tests.comparing import records_of, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of
+from tests.comparing import plan_of, records_of, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents
 
 PIECES = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85"]
 PIECES += ["'s", "'", "the", "É", "12", ".", "星", "🙂", "<|endoftext|>"]

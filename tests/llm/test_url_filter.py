@@ -8,7 +8,8 @@ import pytest
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from tallyhouse.plans.scratch import pin
 from tallyhouse.sources.literals import from_rows
-from tests.llm.corpus import plan_of, with_clashes
+from tests.comparing import plan_of
+from tests.llm.corpus import with_clashes
 
 TOPICS = {"casino": True, "pills": True, "poker": True, "garden": False, "news": False, "school": False, "maps": False}
 LABELLED = "url string, blocked boolean"
