@@ -9,6 +9,7 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import as_lists, bounds_of
 from tallyhouse.llm.bin_search import best_fit, improve
 from tallyhouse.llm.tokens import Encoder
-from tallyhouse.llm.workers import map_batches, python_text, text_chunks
+from tallyhouse.llm.workers import map_batches, python_text, text_chunks, whole_groups
 from tallyhouse.plans.scratch import pin_and_measure
+from tallyhouse.plans.sizes import shuffle_partitions
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -41,7 +43,7 @@ def pack_documents(
     its little-endian 32-bit ids, its `sequence_id`, and its `offset` there, gapless from 0. `with_ids` adds its `ids`.
 
     A null text is empty and so one token long. Every row is packed, also a repeated one or one without a `doc_id`.
-    Other columns are not read.
+    Other columns are not read. Pieces of equal length are interchangeable. An empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
@@ -53,7 +55,8 @@ def pack_documents(
 
     groups = max(1, math.ceil(measured["pieces"] / group_pieces))
     dealt = pieces.select(*_PIECE_COLUMNS, "row", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int").alias("group"))
-    ordered = dealt.repartitionById(groups, "group").sortWithinPartitions("doc_id", "piece", "row")
+    tasks = min(groups, shuffle_partitions(dealt))
+    ordered = dealt.repartitionById(tasks, "group").sortWithinPartitions("group", "doc_id", "piece", "row")
     placing = f"{_PIECE}, sequence_id bigint, offset bigint, row bigint"
     placed = map_batches(ordered, lambda batches: _place(batches, capacity), placing)
     return (placed.join(pieces.select("row", "ids"), "row") if with_ids else placed).drop("row")
@@ -89,10 +92,11 @@ def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, end
 
 
 def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[dict]:
-    """Pack the one group that a task receives."""
-    if not (received := list(batches)):
-        return
-    group = pa.concat_batches(received)
+    for rows, groups in whole_groups(batches, "group"):
+        yield from (_pack_group(rows[first:last], capacity) for first, last in pairwise(groups.tolist()))
+
+
+def _pack_group(group: pa.RecordBatch, capacity: int) -> dict:
     lengths, waiting = group["length"].to_pylist(), defaultdict(list)
     for row, length in enumerate(lengths):
         waiting[length].append(row)
@@ -104,4 +108,4 @@ def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[dict]:
             row = waiting[length].pop()
             sequence_ids[row], offsets[row] = sequence_id, offset
             offset += length
-    yield {**dict(zip(group.schema.names, group.columns, strict=True)), "sequence_id": sequence_ids, "offset": offsets}
+    return {**dict(zip(group.schema.names, group.columns, strict=True)), "sequence_id": sequence_ids, "offset": offsets}

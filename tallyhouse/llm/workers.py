@@ -82,16 +82,22 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in chunks(batch["text"]))
 
 
-def group_chunks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Like `text_chunks`, for rows sorted by `key`. Rows with one key stay together, so they must be bounded."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """For rows sorted into bounded groups by `key`: batches, each with the bounds of the groups that it completes."""
     unfinished = None
     for batch in batches:
         rows = pa.concat_batches([unfinished, batch]) if unfinished else batch
         groups = run_bounds(rows[key].to_numpy())[:-1]
-        yield from (rows[part] for part in chunks(rows["text"], groups))
+        yield rows, groups
         unfinished = rows[int(groups[-1]) :]
     if unfinished:
-        yield unfinished
+        yield unfinished, np.array([0, len(unfinished)])
+
+
+def group_chunks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Like `text_chunks`, but the rows of each of the `whole_groups` stay together."""
+    for rows, groups in whole_groups(batches, key):
+        yield from (rows[part] for part in chunks(rows["text"], groups))
 
 
 def _prepare(spark: SparkSession) -> None:
