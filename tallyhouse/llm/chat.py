@@ -98,7 +98,8 @@ def format_conversations(
 
     The mask covers the texts of the `learned_roles`, and with `learn_turn_end` the marker after each. Turns are ordered
     by `turn`, null last, then by role and text. A null role or text is empty, a repeated row is a repeated turn, and
-    rows without a `conv_id` are one conversation. Other columns are not read.
+    rows without a `conv_id` are one conversation. Other columns are not read. A turn is never cut, however long. An
+    empty table gives no rows.
 
     A conversation is one row, with `part` 0 and `whole` true. One of over `part_bytes` is spread over several tasks and
     rows instead, cut between turns. In the order of `part` they add up to exactly what one row would hold.

@@ -38,6 +38,7 @@ def find_contamination(
 
     A null text has no words, an item without an id hits without being named, and repeated rows count once. Other
     columns are not read. Windows beyond `max_broadcast_bytes` are split into parts of that size, with a scan for each.
+    An empty benchmark hits nothing, and an empty corpus gives no rows.
     """
     windows, measured = pin_and_measure(
         _windows(benchmark, window), shortest=F.min(F.size("window")), bytes=F.sum(_bytes_in_memory())

@@ -35,8 +35,9 @@ def exact_duplicate_groups(
     """Group the documents whose `text` is identical after `normalize`; null counts as empty.
 
     Each input row gives `doc_id`, the `keep_id` of its group (the smallest or largest `doc_id`), the `group_size` in
-    rows, whether it is `kept`, and the `text_sha256` of the normalized text. A repeated row is reported each time.
-    Rows without a `doc_id` are left out, and other columns are not read.
+    rows, whether it is `kept`, and the `text_sha256` of the normalized text. A repeated row is reported each time. Rows
+    without a `doc_id` are left out, and other columns are not read. Texts of any length are digested whole. An empty
+    table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("A merge needs at least two runs.")

@@ -106,7 +106,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, *, html: str =
     """Add `text` to every row: the main blocks of its whole HTML in page order, joined by line breaks.
 
     Character references are decoded, and white space within a block is one space. Scripts, styles and hidden elements
-    never count as text. A page that is null or has no main block gives the empty text.
+    never count as text. A page that is null or has no main block gives the empty text. Repeated rows are each read, an
+    empty table stays empty, and an input column `text` is replaced.
     """
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
 

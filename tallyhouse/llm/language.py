@@ -110,7 +110,8 @@ def identify_languages(
     its share of the letters, each weighted by how sure the model is of its span.
 
     A text that is null or has no letter gets `und`, score 0 and no spans, and so does every text if the model has
-    learned no language. Words in a script that no language writes take the language of their neighbors.
+    learned no language. Words in a script that no language writes take the language of their neighbors. Repeated rows
+    are each judged, an empty table stays empty, and input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     penalty = round(switch_penalty * _TICKS_PER_NAT)

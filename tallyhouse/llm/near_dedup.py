@@ -68,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Each input row gives `doc_id`, `class_id` (the lowest `doc_id` of its class), the `class_size` in documents, and
     whether it is the one `kept`. Case and punctuation do not count. A text shorter than a shingle only matches texts of
     the same words, and one without words only identical texts; null counts as empty. A repeated row is reported each
-    time. Rows without a `doc_id` are left out, and other columns are not read.
+    time. Rows without a `doc_id` are left out, and other columns are not read. An empty table gives no rows.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     texts = identified.select(F.col("doc_id").cast("bigint"), python_text("text").alias("text"))

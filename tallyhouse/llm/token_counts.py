@@ -40,7 +40,8 @@ def count_tokens(
     none counts in `n_outside`, so that the sections and `n_outside` always add up to `n_tokens`.
 
     A null text is empty. Sections with a null start or end are ignored, the others are clipped to the text, and one
-    that overlaps an earlier one begins where that ends.
+    that overlaps an earlier one begins where that ends. Repeated rows are each counted, an empty table stays empty, and
+    input columns with these names are replaced.
     """
     if rule not in Rule.__args__:
         raise ValueError(f"The rule is one of {Rule.__args__}, not {rule!r}.")

@@ -96,7 +96,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", threshold: float = 0.3) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on, to every row.
 
-    The score depends on the whole text and on nothing else. Null and empty texts get that of the bias alone.
+    The score depends on the whole text and on nothing else. Null and empty texts get that of the bias alone. Repeated
+    rows are each judged, an empty table stays empty, and input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = with_results(docs, lambda texts: as_structs(score=shared.value.scores(texts)), "score double", text)

@@ -81,7 +81,8 @@ def judge_urls(
 
     The host follows the first `://` and has A to Z in lower case. A URL that is null or has no `://` has an empty host
     and path, and is judged like any other. Of the rules that fit, the longest decides; on a tie the one with the longer
-    host, then the one that blocks. If none fits, `rule` is null and a risk from `threshold` on blocks.
+    host, then the one that blocks. If none fits, `rule` is null and a risk from `threshold` on blocks. Repeated rows
+    are each judged, an empty table stays empty, and input columns with these names are replaced.
     """
     host, path = _host_and_path(url)
     ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == BLOCK), reverse=True)
