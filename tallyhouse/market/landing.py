@@ -1,12 +1,15 @@
-"""A landing folder: plain JSON files called `<feed>_<run id>.json`, which are loaded and then moved to an archive."""
+"""A landing folder: plain JSON files called `<feed>_<run id>.json`, which are loaded and then moved to an archive.
+
+Characters of a run id that the file system does not allow in a name, and the percent sign, are percent-escaped.
+"""
 
 import logging
-from collections.abc import Iterator
+import re
 from functools import partial
 from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,9 +24,6 @@ from tallyhouse.sources.literals import from_rows
 
 logger = logging.getLogger(__name__)
 
-# How a file name spells the characters of a run id that it cannot hold.
-_ESCAPES = {"%": "%25", "/": "%2F", "\0": "%00"}
-
 _READING = {
     # No file is too old to be loaded.
     "maxFileAge": "36500d",
@@ -32,17 +32,11 @@ _READING = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_FILE_NAME = re.compile(rf"(?P<feed>{'|'.join(FEEDS)})_(?P<run>.*)\.json", re.DOTALL)
+_RUN, _NAMED_RUN = ["feed", "run_id"], "feed string, run_id string, name string"
 _MOVES_AT_ONCE = 1000
 
 
-def file_name() -> Column:
-    """The name of the file of a row's `feed` and `run_id`."""
-    run_id = F.col("run_id")
-    for character, escaped in _ESCAPES.items():
-        run_id = F.replace(run_id, F.lit(character), F.lit(escaped))
-    return F.concat("feed", F.lit("_"), run_id, F.lit(".json"))
-
-
 class LandingFolder:
     """The files waiting in `path`. Those that have been loaded are moved to `archive`; none is ever deleted."""
 
@@ -52,12 +46,12 @@ class LandingFolder:
         self.path = path
         self.archive = archive
 
-    def read(self, reader: DataFrameReader | DataStreamReader, feed: str = "*") -> DataFrame:
-        """The files of a feed as staged files with their `name`. Pass `spark.read` or `spark.readStream`.
+    def read(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+        """The files that fit a glob `pattern`, as staged files with a `name`. Pass `spark.read` or `spark.readStream`.
 
         They take their `turn` by the full time at which they landed, then by name.
         """
-        files = reader.options(**_READING, pathGlobFilter=f"{feed}_*.json").text(self.path, wholetext=True)
+        files = reader.options(**_READING, pathGlobFilter=pattern).text(self.path, wholetext=True)
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         landed = F.col("_metadata.file_modification_time")
         return files.select(
@@ -79,32 +73,14 @@ class LandingFolder:
         again after a stop in between adds nothing.
         """
         waiting = self._waiting()
-        runs = waiting if expected is None else expected.withColumn("name", file_name())
-        contents = self.read(self.spark.read).drop(*set(runs.columns) - {"name"})
-        # Spark does not read a file of length 0, so only the listing tells it from a missing one.
-        listed = runs.join(waiting.select("name", F.lit("").alias("nothing")), "name", "left")
-        files = listed.join(contents, "name", "left").withColumns(
-            {
-                "body": F.coalesce("body", "nothing"),
-                "file_id": F.coalesce("file_id", F.xxhash64("name")),
-                "landed_at": F.coalesce("landed_at", moment(now())),
-            }
-        )
-        outcomes = load_and_count(store, files).join(runs.select("feed", "run_id", "name"), ["feed", "run_id"])
-        report, counts = pin_and_measure(outcomes, failed=F.count_if(F.col("status").isin("missing", "unreadable")))
-        if counts["failed"]:
-            logger.error("%d files in %s are missing or unreadable", counts["failed"], self.path)
-
-        self.retire(report.where(F.col("status") == "loaded"))
-        afterwards = report.join(self._waiting().select("name", F.lit(True).alias("left_in_folder")), "name", "left")
-        return afterwards.drop("name", "file_id", "received_on").fillna({"left_in_folder": False})
+        return self._drain(store, waiting if expected is None else expected.join(waiting, _RUN, "left"), "*_*.json")
 
     def load_run(self, store: MarketStore, feed: str, run_id: str) -> DataFrame:
-        """`drain` the file of one run. It is an error if there is none."""
-        run = from_rows(self.spark, [(feed, run_id)], "feed string, run_id string")
-        if (feed, run_id) not in (waiting[1:] for waiting in self._listing()):
+        """`drain` the file of one run, without reading any other. It is an error if there is none."""
+        if not (name := self._names().get((feed, run_id))):
             raise FileNotFoundError(f"No file of feed {feed!r} and run {run_id!r} in {self.path}")
-        return self.drain(store, run)
+        just_this_name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+        return self._drain(store, from_rows(self.spark, [(feed, run_id, name)], _NAMED_RUN), just_this_name)
 
     def retire(self, files: DataFrame) -> None:
         """Move the files with these `name`s into a new subfolder of the archive."""
@@ -115,11 +91,29 @@ class LandingFolder:
             moves = (partial(folders.move, self.spark, f"{self.path}/{name}", f"{destination}/{name}") for name in some)
             run_together(self.spark, moves)
 
+    def _drain(self, store: MarketStore, runs: DataFrame, pattern: str) -> DataFrame:
+        contents = self.read(self.spark.read, pattern).drop(*set(runs.columns) - {"name"})
+        files = runs.join(contents, "name", "left").withColumns(
+            {
+                # Spark does not read a file of length 0, so only its listed name tells it from a missing one.
+                "body": F.coalesce("body", F.when(F.col("name").isNotNull(), "")),
+                "file_id": F.coalesce("file_id", F.xxhash64(*_RUN)),
+                "landed_at": F.coalesce("landed_at", moment(now())),
+            }
+        )
+        outcomes = load_and_count(store, files).join(runs.select(*_RUN, "name"), _RUN)
+        report, counts = pin_and_measure(outcomes, failed=F.count_if(F.col("status").isin("missing", "unreadable")))
+        if counts["failed"]:
+            logger.error("%d files in %s are missing or unreadable", counts["failed"], self.path)
+
+        self.retire(report.where(F.col("status") == "loaded"))
+        left = self._waiting().select("name", F.lit(True).alias("left_in_folder"))
+        return report.join(left, "name", "left").drop("name", "file_id", "received_on").fillna(False)
+
     def _waiting(self) -> DataFrame:
-        return from_rows(self.spark, self._listing(), "name string, feed string, run_id string")
+        return from_rows(self.spark, [(*run, name) for run, name in self._names().items()], _NAMED_RUN)
 
-    def _listing(self) -> Iterator[tuple[str, str, str]]:
-        for name in folders.child_names(self.spark, self.path):
-            feed, _, rest = name.partition("_")
-            if feed in FEEDS and rest.endswith(".json"):
-                yield name, feed, unquote(rest.removesuffix(".json"))
+    def _names(self) -> dict[tuple[str, str], str]:
+        """The name of the waiting file of each feed and run id."""
+        listed = (_FILE_NAME.fullmatch(name) for name in folders.child_names(self.spark, self.path))
+        return {(found["feed"], unquote(found["run"])): found[0] for found in listed if found}

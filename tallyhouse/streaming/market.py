@@ -46,7 +46,7 @@ def stream_landing_folder(
         # A batch that is replayed after a stop may name files that it has already loaded and retired.
         reader = limited(store.spark.readStream, max_bytes).option("ignoreMissingFiles", archive)
         return start(
-            landing.read(reader, feed),
+            landing.read(reader, f"{feed}_*.json"),
             lambda batch, _: load_files(store, batch, FEEDS[feed].layout, then=then),
             f"{store.folder}/checkpoints/{feed}",
             cadences.get(feed),
