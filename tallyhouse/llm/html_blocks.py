@@ -3,8 +3,9 @@
 import re
 from collections import Counter
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html.parser import HTMLParser
+from operator import and_
 from typing import NamedTuple
 
 # Elements by how browsers show them: within the line, not at all, or without content of their own.
@@ -57,7 +58,11 @@ def read_blocks(html: str, bits: Mapping[str, int], seen_names: set[str] | None
     if not _MARKUP_OPENING.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    return reader.blocks
+
+    # What wraps the whole page, be it a form or a class `has-sidebar`, says nothing about any one block.
+    paths = {block.path for block in reader.blocks}
+    everywhere = reduce(and_, paths) if len(paths) > 1 else 0
+    return [Block(text, path & ~everywhere, *shape) for text, path, *shape in reader.blocks]
 
 
 class _BlockReader(HTMLParser):

@@ -44,7 +44,7 @@ class BlockLabeller:
     network: BiLstm
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, str]], steps: int = 250) -> BlockLabeller:
+    def fit(cls, examples: Sequence[tuple[str, str]], steps: int = 400) -> BlockLabeller:
         """Learn from pairs of a page's HTML and its main text, which has one line per block."""
         bits = {name: 1 << place for place, name in enumerate(_common_names(html for html, _ in examples))}
         pages = [(read_blocks(html, bits), set(main_text.split("\n"))) for html, main_text in examples]
@@ -84,7 +84,7 @@ def train_block_labeller(
     main_text: str | None = None,
     max_pages: int = 300,
     max_page_bytes: int = 100_000,
-    practice_pages: int = 1200,
+    practice_pages: int = 1500,
 ) -> BlockLabeller:
     """Fit a labeller to a sample of at most `max_pages` distinct pages, none larger than `max_page_bytes`.
 

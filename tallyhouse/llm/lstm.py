@@ -25,7 +25,11 @@ class BiLstm:
     def untrained(cls, inputs: int, width: int, random: np.random.Generator) -> BiLstm:
         shapes = {"embedding": (inputs, width), "output": (3 * width + 1,)}
         shapes |= dict.fromkeys(_DIRECTIONS, (2 * width + 1, 4 * width))
-        return cls({name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()})
+        weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+        for direction in _DIRECTIONS:
+            # Some cells retain their memory from the start, or what distant steps say would never be learned.
+            weights[direction][-1, width : 2 * width] += np.linspace(-1, 3, width)
+        return cls(weights)
 
     def embed(self, inputs: np.ndarray) -> np.ndarray:
         """The narrow vectors that the LSTMs read. Rows are independent, so wide inputs can be passed in slices."""

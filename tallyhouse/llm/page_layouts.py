@@ -1,7 +1,7 @@
 """Practice pages for the block labeller: words of a crawl, set in random layouts whose main text is known.
 
-The layouts range from semantic HTML to nested `div`s with meaningless names, so that the labeller learns to use names
-where there are any, and the shape and order of the blocks where there are none.
+The layouts range from semantic HTML to tables and nested `div`s with meaningless names, so that the labeller learns to
+use names where there are any, and the shape and order of the blocks where there are none.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,9 +9,9 @@ from html import escape
 from random import Random
 from string import ascii_lowercase
 
-# For each part of a page: the semantic element for it, if any, and class names that sites commonly give it.
+# For each part of a page: the semantic element for it, if any, and its common class names, the usual one first.
 _PARTS = {
-    "frame": ("", "page wrapper container site layout row inner content"),
+    "frame": ("", "page wrapper container site layout row inner content content-sidebar-wrap"),
     "main": ("main", "main content primary main-content column"),
     "article": ("article", "article post entry story blog-post news-item"),
     "title": ("header", "entry-header post-title headline article-header"),
@@ -54,7 +54,10 @@ class _Layout:
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self.main_text: list[str] = []
         self._words, self._random = words, random
-        self._semantic, self._named = random.choice(((1, 0.2), (1, 1), (0.5, 0.9), (0, 1), (0, 1), (0, 0)))
+        self._semantic, self._named = random.choice(((1, 0.2), (1, 1), (0.5, 0.9), (0, 1), (0, 1), (0, 0), (0, 0)))
+        self._marks_article = self._chance(0.4)
+        self._tabular = not self._semantic and self._chance(0.25)
+        self._paragraph = "div" if self._chance(0.1) else "p"
 
     def page(self) -> str:
         if self._chance(0.08):
@@ -62,7 +65,7 @@ class _Layout:
         article = self._article() if self._chance(0.95) else ""
         column = self._some(0.3, self._advert, self._menu) + article
         column += self._some(0.25, self._share, self._related, self._advert, self._form)
-        column += self._some(0.4, self._comments)
+        column += self._some(0.5, self._comments)
         middle = self._some(0.2, self._sidebar) + self._perhaps("main", column) + self._some(0.4, self._sidebar)
         top = self._some(0.25, self._notice) + self._some(0.7, self._header, self._menu)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice)
@@ -73,16 +76,26 @@ class _Layout:
         title, body = self._perhaps("title", self._some(0.85, self._headline)), ""
         for _ in range(self._random.choice((1, 1, 2, 3))):
             body += self._paragraphs(self._random.choice((1, 1, 2, 3, 5, 12)))
-            body += self._some(0.1 if self._named else 0, self._advert, self._related, self._form, self._notice)
+            body += self._some(0.15 if self._named else 0, self._advert, self._sidebar, self._form, self._notice)
         end = self._some(0.15 if self._named else 0, self._share, self._comments, self._footer)
-        return self._part("article", title + self._perhaps("body", body) + end)
+        content = title + self._perhaps("body", body) + end
+        if self._named and self._chance(0.2):
+            return content
+        article = self._part("article", content)
+        # Where an article is marked as one, running text outside it is no part of it, even without a telling name.
+        before, after = (self._some(0.35 * article.startswith("<article"), self._stray_text) for _ in range(2))
+        return before + article + after
+
+    def _stray_text(self) -> str:
+        tag = self._random.choice(("p", "p", "div", "td"))
+        return _element("div", self._several(3, lambda: self._line(tag, 120)))
 
     def _headline(self) -> str:
         return self._main(self._random.choice(("h1", "h1", "h1", "h2")), 12)
 
     def _paragraphs(self, count: int) -> str:
         kinds = (
-            lambda: self._main("p", self._random.choice((4, 30, 80, 250))),
+            lambda: self._main(self._paragraph, self._random.choice((4, 30, 80, 250))),
             lambda: self._main(self._random.choice(("h2", "h3", "h4")), 8) + self._main("p", 80),
             lambda: _element(self._random.choice(("ul", "ol")), self._several(5, lambda: self._main("li", 20))),
             lambda: _element("blockquote", self._main("p", 40)),
@@ -113,7 +126,8 @@ class _Layout:
         return self._part("related", self._line("h3", 3, "related") + self._links("", 10))
 
     def _sidebar(self) -> str:
-        blurbs = self._some(0.5, lambda: self._line("h3", 3)) + self._several(2, lambda: self._line("p", 50))
+        tag = self._random.choice(("p", "p", "td", ""))
+        blurbs = self._some(0.5, lambda: self._line("h3", 3)) + self._several(2, lambda: self._line(tag, 80))
         return self._part("sidebar", self._some(0.5, self._related, self._advert, self._form, lambda: blurbs) or blurbs)
 
     def _notice(self) -> str:
@@ -121,7 +135,7 @@ class _Layout:
         return self._part("notice", self._line(self._random.choice(("p", "span", "")), 40, "notice") + buttons)
 
     def _advert(self) -> str:
-        return self._part("advert", self._line(self._random.choice(("", "", "a", "p")), 30, "advert"))
+        return self._part("advert", self._line(self._random.choice(("", "", "a", "p", "td")), 30, "advert"))
 
     def _form(self) -> str:
         prompt = self._line(self._random.choice(("label", "p", "h3")), 16, "form")
@@ -132,7 +146,7 @@ class _Layout:
 
         def comment() -> str:
             byline = self._line(author, 3) if author else ""
-            return self._part("comment", byline + self._several(2, lambda: self._line(said, 70, "comments")))
+            return self._part("comment", byline + self._several(2, lambda: self._line(said, 120, "comments")))
 
         heading = self._some(0.7, lambda: self._line(self._random.choice(("h2", "h3")), 3, "comments"))
         return self._part("comments", heading + self._several(4, comment))
@@ -149,10 +163,15 @@ class _Layout:
     def _part(self, part: str, content: str) -> str:
         element, names = _PARTS[part]
         semantic = element and self._chance(self._semantic * (0.4 if part in ("advert", "notice", "comment") else 1))
-        tag = element if semantic else self._random.choice(("div", "div", "div", "section"))
-        if self._chance(self._named) or self._named and not semantic:
-            return f'<{tag} class="{self._random.choice(names.split())}">{content}</{tag}>'
-        return f'<{tag} class="{"".join(self._random.choices(ascii_lowercase, k=6))}">{content}</{tag}>'
+        named = self._chance(self._named) or (self._named and not semantic)
+        usual = names.split()[: 1 if self._chance(0.4) else None]
+        name = self._random.choice(usual) if named else "".join(self._random.choices(ascii_lowercase, k=6))
+        if semantic or (part == "article" and self._marks_article):
+            return f'<{element} class="{name}">{content}</{element}>'
+        if self._tabular:
+            return f'<table><tr><td class="{name}">{content}</td></tr></table>'
+        tag = "section" if self._chance(0.25) else "div"
+        return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _perhaps(self, part: str, content: str) -> str:
         return self._part(part, content) if self._chance(0.4) else content

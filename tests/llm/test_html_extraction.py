@@ -22,6 +22,7 @@ STORY = [
     "The council expects the line to pay for itself within five years, as long as the summers stay dry.",
 ]
 TITLE, FIRST, SECOND, THIRD = map(html.escape, STORY)
+BARE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">Sport</a><li><a href="/b">Culture</a></ul>'
 REMARK = "I rode it as a child and cannot wait to take my own children across, well done to everybody involved."
 
@@ -37,9 +38,11 @@ LAYOUTS = {
         <p>{FIRST}</p><p>{SECOND}</p><div class="ad">Cheap flights to the sun, book today.</div><p>{THIRD}</p>
         </div></div><div class="comments"><div class="comment"><p>{REMARK}</p></div></div>
         <div class="sidebar"><p>Sign up for our weekly letter.</p></div></div><div class="footer">© Herald</div>""",
-    "nameless": f"""<div class="k1">{MENU}</div><div class="k2"><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>
-        <p>{THIRD}</p></div><div class="k3">{MENU}Copyright. All rights reserved.</div>""",
-    "bare": f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>",
+    "nameless": f"<div>{MENU}</div><div class='k2'>{BARE}</div><div>{MENU}Copyright. All rights reserved.</div>",
+    "table": f"<table><tr><td>{MENU}<td>{BARE}<td class='sidebar'>{REMARK}</table>",
+    "one form": f"<form id='form1'><div class='menu'>{MENU}</div><div class='article'>{BARE}</div></form>",
+    "stray text": f"<nav>{MENU}</nav><article>{BARE}</article><div><p>{REMARK}</p></div>",
+    "bare": BARE,
 }
 
 
