@@ -18,16 +18,12 @@ from tallyhouse.sources.files import write_output
 
 def customer_apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customers, apply the pending statements to them, and return the resulting table."""
-    book = _open_book(spark, data_dir, output_dir)
-    book.apply(read_table(spark, data_dir, "renter_changes"))
-    return book.customers.read()
+    return _updated_book(spark, data_dir, output_dir).customers.read()
 
 
 def customer_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the pending statements and return the audit trail, with each row before and after as JSON."""
-    book = _open_book(spark, data_dir, output_dir)
-    book.apply(read_table(spark, data_dir, "renter_changes"))
-    return book.audit.read()
+    return _updated_book(spark, data_dir, output_dir).audit.read()
 
 
 def customer_bulk_update(
@@ -55,8 +51,7 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_audit_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the pending statements, then look up every current email in the stored audit trail, newest change first."""
-    book = _open_book(spark, data_dir, output_dir)
-    book.apply(read_table(spark, data_dir, "renter_changes"))
+    book = _updated_book(spark, data_dir, output_dir)
     return history.for_all_emails(book.customers.read(), book.audit.read().drop("change_id"))
 
 
@@ -94,3 +89,10 @@ def _open_book(spark: SparkSession, data_dir: str, output_dir: str | None) -> Cu
     book = CustomerBook(spark, output_dir or new_folder(spark, "customer-book"))
     book.initialize(read_table(spark, data_dir, "renter"))
     return book
+
+
+def _updated_book(spark: SparkSession, data_dir: str, output_dir: str | None) -> CustomerBook:
+    book = _open_book(spark, data_dir, output_dir)
+    book.apply(read_table(spark, data_dir, "renter_changes"))
+    book.customers.tidy()
+    return book

@@ -54,11 +54,17 @@ class KeyedTable:
         if len(state.appends) < merges:
             return
         if state.appended_rows >= changed_share * (state.rows - state.appended_rows):
-            folded = self._images(state.base, state.appends).sortWithinPartitions(self.key)
-            self.stored.rewrite([*state.base, *state.appends], folded, as_base=True)
+            self.compact()
         elif len(peers := state.appends_of_one_size()) >= merges:
             self.stored.rewrite(peers, self._latest(self.stored.scan(peers)).sortWithinPartitions(self.key))
 
+    def compact(self) -> None:
+        """Fold all merges so far into the base."""
+        state = self.stored.state()
+        if state.appends:
+            folded = self._images(state.base, state.appends).sortWithinPartitions(self.key)
+            self.stored.rewrite([*state.base, *state.appends], folded, as_base=True)
+
     def images(self) -> DataFrame:
         """The current image of every key, deleted ones included."""
         state = self.stored.state()

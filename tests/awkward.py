@@ -225,7 +225,7 @@ def _downloads():
         "company_profiles": dicts(
             "profile_id ticker body",
             (1, "ACME", '{"marketCap": Infinity}'),
-            (2, "ACME", '{"ticker": "NO", "marketCap": "7.5", "trailingPE": 1.005, "sector": "", "x": {"sector": "y"}}'),
+            (2, "ACME", '{"ticker": "NO", "marketCap": "7.5", "trailingPE": 1.005, "sector": "", "x": {"sector": 1}}'),
             (3, "ACME", '{"marketCap": 1}'),
             (4, "acme", " {}\n"),
             (5, "NAN", '{"marketCap": NaN, "trailingPE": "NaN", "sector": "NaN", "MARKETCAP": 3}'),
