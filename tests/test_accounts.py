@@ -67,7 +67,7 @@ def test_a_bulk_update_logs_each_matched_row_once_despite_a_stop(spark, out):
     book = CustomerBook(spark, out)
     book.initialize(frame(spark, "renter", dicts("customer_id active", (1, 0), (2, 1), (3, None))))
     update = (F.col("active") == 0, {"store_id": F.lit(5)}, datetime(2022, 8, 1), "clerk")
-    with stopped_at(book.customers, "replace"):
+    with stopped_at(book.customers, "replace_flagged"):
         book.update_where(*update)
     updated = book.update_where(*update)
 
