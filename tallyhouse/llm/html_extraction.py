@@ -86,15 +86,15 @@ def train_block_labeller(
     max_page_bytes: int = 100_000,
     practice_pages: int = 1500,
 ) -> BlockLabeller:
-    """Fit a labeller to a sample of at most `max_pages` distinct pages, none larger than `max_page_bytes`.
+    """Fit a labeller to a sample of at most `max_pages` distinct pages, less those larger than `max_page_bytes`.
 
     A sampled page is an example if the column `main_text` has its main text, or else if its only article is plain
     running text. Besides, the sample's words are set in `practice_pages` layouts, so no labels are needed at all.
     """
     known = F.lit(None).cast("string") if main_text is None else F.col(main_text)
     candidates = pages.select(python_text(html).alias("html"), known.alias("main_text"))
-    small = candidates.where(F.octet_length(F.concat_ws("", "html", "main_text")) <= max_page_bytes)
-    sample = bounded_sample(small, max_pages, "html", "main_text").collect()
+    drawn = bounded_sample(candidates, max_pages, "html", "main_text")
+    sample = drawn.where(F.octet_length(F.concat_ws("", "html", "main_text")) <= max_page_bytes).collect()
 
     labelled = [(page, _marked_main_text(page) if text is None else text) for page, text in sample]
     words = [word for page, _ in sample for block in read_blocks(page, {}) for word in block.text.split()]
