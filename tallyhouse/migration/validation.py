@@ -69,7 +69,18 @@ def validation_report(source: DataFrame, target: DataFrame) -> DataFrame:
         _check("lag_seconds", source_number=seconds_between(F.col("target.newest"), F.col("source.newest"))),
         _check("verdict", matches=reduce(and_, agrees.values())),
     ]
-    return side_by_side(_profile(source), _profile(target)).select(F.inline(F.array(*checks)))
+    sampled = _up_to_the_last_sampled_id(source)
+    return side_by_side(_profile(source, sampled), _profile(target, sampled)).select(F.inline(F.array(*checks)))
+
+
+def _up_to_the_last_sampled_id(source: DataFrame) -> Column:
+    """Both sides begin with the same rows exactly if they agree up to the source's last one, or wholly if it has fewer.
+
+    So the key column of one side is all that has to be read ahead, and the sample is digested with the other rows.
+    """
+    first_ids = source.select("order_id").orderBy("order_id").limit(SAMPLE_ROWS)
+    last_id = first_ids.agg(F.when(F.count("*") == SAMPLE_ROWS, F.max("order_id"))).scalar()
+    return F.coalesce(F.col("order_id") <= last_id, F.lit(True))
 
 
 def _check(name: str, **cells: Column) -> Column:
@@ -77,10 +88,10 @@ def _check(name: str, **cells: Column) -> Column:
     return F.struct(F.lit(name).alias("check_name"), *typed)
 
 
-def _profile(orders: DataFrame) -> DataFrame:
+def _profile(orders: DataFrame, sampled: Column) -> DataFrame:
     """One row with a column per check. Summing up day by day yields the number of days without a distinct count."""
     days = (
-        orders.select("amount", "created_at", *hash_parts(orders.columns))
+        orders.select("amount", "created_at", sampled.alias("sampled"), *hash_parts(orders.columns))
         .groupBy(day_of("created_at").alias("day"))
         .agg(
             F.count("*").alias("rows"),
@@ -91,6 +102,7 @@ def _profile(orders: DataFrame) -> DataFrame:
             F.min("created_at").alias("oldest"),
             F.max("created_at").alias("newest"),
             *(F.sum(part).alias(part) for part in HASH_PARTS),
+            *(F.sum(F.when(F.col("sampled"), F.col(part))).alias(f"sampled_{part}") for part in HASH_PARTS),
         )
     )
     figures = days.agg(
@@ -103,10 +115,6 @@ def _profile(orders: DataFrame) -> DataFrame:
         F.min("oldest").alias("oldest"),
         F.max("newest").alias("newest"),
         digest(F.sum("rows"), [F.sum(part) for part in HASH_PARTS]).alias("checksum"),
+        F.array(*(F.sum(f"sampled_{part}") for part in HASH_PARTS)).alias("sample"),
     )
-    # The key column alone tells where the first rows end. Spark pushes that limit into the scan that fetches them.
-    last_sampled = orders.select("order_id").orderBy("order_id").limit(SAMPLE_ROWS).agg(F.max("order_id")).scalar()
-    first_rows = orders.where(F.col("order_id") <= last_sampled).agg(F.sort_array(F.collect_list(F.struct("*"))))
-    return figures.withColumns(
-        {"customer_count": orders.agg(F.count_distinct("customer_name")).scalar(), "sample": first_rows.scalar()}
-    )
+    return figures.withColumn("customer_count", orders.agg(F.count_distinct("customer_name")).scalar())

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.migration import duckdb_sql, monitoring, queries
 from tallyhouse.migration.phases import Migration
 from tallyhouse.migration.replica import OutOfSyncError, Replica
-from tallyhouse.migration.validation import ValidationFailedError
+from tallyhouse.migration.validation import ValidationFailedError, validation_report
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.stored import read_stored_table
@@ -108,6 +108,21 @@ class TestValidation:
             queries.validate_migration(spark, write_tables(tmp_path, source_orders=source, replica_orders=replica), out)
 
 
+@pytest.mark.parametrize(
+    ("source", "target", "same"),
+    [
+        (range(7), [0, 1, 2, 3, 4, 9], True),
+        (range(7), [0, 1, 2, 3, 5, 6], False),
+        (range(7), range(-9, 7), False),
+        (range(3), range(3), True),
+        (range(3), range(4), False),
+    ],
+)
+def test_the_sample_check_compares_the_five_lowest_rows_of_each_side(spark, source, target, same):
+    sides = (frame(spark, "source_orders", [{"order_id": key} for key in keys]) for keys in (source, target))
+    assert validation_report(*sides).where("check_name = 'sample'").first().matches == same
+
+
 def test_checksums_differ_in_exactly_the_buckets_that_drifted(spark, data_dir, awkward_dir):
     for folder in (data_dir, awkward_dir):
         buckets = queries.orders_compare_checksums(spark, folder)

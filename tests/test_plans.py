@@ -124,11 +124,10 @@ class TestPlanShapes:
             assert f"TakeOrderedAndProject(limit={n}" in plan_of(spark.sql(f"SELECT * FROM top_customers({n})"))
         assert re.search(r"WindowGroupLimit.*Partial", plan_of(rental.top_films_per_category(spark, tiny_dir)))
 
-    def test_validation_reads_whole_rows_once_a_side_and_then_only_the_sample(self, spark, tiny_dir):
-        report = validation_report(*read_tables(spark, tiny_dir, "source_orders", "replica_orders"))
-        scans = {line.partition("FileScan")[2] for line in plan_of(report).splitlines()}
-        of_whole_rows = [scan for scan in scans if "order_id:bigint,customer_name:string" in scan]
-        assert sorted("<= Subquery" in scan for scan in of_whole_rows) == [False, False, True, True]
+    def test_validation_reads_whole_rows_only_once_a_side(self, spark, tiny_dir):
+        plan = plan_of(validation_report(*read_tables(spark, tiny_dir, "source_orders", "replica_orders")))
+        widths = [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+        assert [width for width in widths if width > 1] == [4, 4]
 
     def test_the_board_keeps_one_row_per_ticker_before_it_shuffles(self, spark, tiny_dir):
         shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(market.market_latest_board(spark, tiny_dir)))
