@@ -15,7 +15,6 @@ from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.keys import latest_per_key
 from tallyhouse.operators.ranking import row_numbers
 from tallyhouse.plans.scratch import pin, scratch_scope
-from tallyhouse.plans.together import run_together
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import CUSTOMER
 from tallyhouse.sources.versioned import VersionedTable
@@ -32,7 +31,7 @@ SKIPPED = "change_id bigint, customer_id bigint, op string, changed_at timestamp
 class CustomerBook:
     """The tables `customers`, `audit` and `skipped` below one folder.
 
-    Each table records the last change it has taken in, and the customers are written last. A run that stops halfway
+    Each table records the last change it has taken in, and the customers are published last. A run that stops halfway
     can therefore be repeated, even with more changes, without logging one twice or losing one.
     """
 
@@ -64,14 +63,11 @@ class CustomerBook:
             outcomes = pin(resolve(self.customers.read_keys(new), new))
             applied = outcomes.where(F.col("skip_reason").isNull())
             skipped = _not_yet_in(self.skipped, outcomes.where(F.col("skip_reason").isNotNull()))
-            run_together(
-                self.spark,
-                [
-                    lambda: self._log(_not_yet_in(self.audit, applied), last_id),
-                    lambda: self.skipped.append(skipped, progress=last_id),
-                ],
-            )
-            self.customers.merge(self._final_images(applied), progress=last_id)
+            logs = [
+                lambda: self._log(_not_yet_in(self.audit, applied), last_id),
+                lambda: self.skipped.append(skipped, progress=last_id),
+            ]
+            self.customers.merge(self._final_images(applied), progress=last_id, after=logs)
 
     def update_where(self, condition: Column, assignments: Mapping[str, Column], at: datetime, user: str) -> DataFrame:
         """Update, stamp and log the customers that meet the condition; return the new table with an `updated` flag."""

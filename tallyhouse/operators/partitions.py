@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.plans.sizes import fills_cluster
+from tallyhouse.plans.sizes import fills_cluster, fits_broadcast
 
 _WRITERS_PER_FOLDER = 8
 
@@ -24,7 +24,10 @@ def for_partitioned_write(df: DataFrame, partition: str, *varied: str) -> DataFr
     """Gather the rows of each output folder in a few tasks, dealing them out by the `varied` columns.
 
     Adaptive execution then merges small shares and splits large ones, which avoids both tiny files and a hot task.
+    Rows that are few enough to broadcast can cause neither, and are written without a shuffle.
     """
+    if fits_broadcast(df):
+        return df.coalesce(_WRITERS_PER_FOLDER)
     lanes = df.withColumn("_lane", F.pmod(F.hash(*varied), F.lit(_WRITERS_PER_FOLDER)))
     return lanes.hint("rebalance", partition, "_lane").drop("_lane")
 

@@ -1,6 +1,6 @@
 """A table with one row per key that takes upserts and deletes at the cost of the batch, not of the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +41,11 @@ class KeyedTable:
         self.stored.replace(stamped.withColumn(_WRITE, F.when(F.col(flag), F.col(_WRITE))))
         return self.images().select(*self.columns, F.col(_WRITE).isNotNull().alias(flag))
 
-    def merge(self, images: DataFrame, *, progress: int | None = None) -> None:
-        """Apply row images, all at once. See `VersionedTable` for `progress`."""
-        self.stored.append(self._stamped(images).sortWithinPartitions(self.key), progress=progress)
+    def merge(
+        self, images: DataFrame, *, progress: int | None = None, after: Sequence[Callable[[], None]] = ()
+    ) -> None:
+        """Apply row images, all at once. See `VersionedTable` for `progress` and `after`."""
+        self.stored.append(self._stamped(images).sortWithinPartitions(self.key), progress=progress, after=after)
 
     def tidy(self, *, changed_share: float = 0.25, merges: int = 32) -> None:
         """Once `merges` have piled up, rewrite them as one or, if they are large enough, fold them into the base.

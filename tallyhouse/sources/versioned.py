@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ranking import row_numbers
 from tallyhouse.plans.scratch import scratch_scope
+from tallyhouse.plans.together import run_together
 from tallyhouse.sources import folders
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.schemas import as_struct, require_schema
@@ -108,13 +109,16 @@ class VersionedTable:
                 check(self.scan([name]))
             self._publish(state._replace(base=[name], appends=[], rows=count, appended_rows=0), progress)
 
-    def append(self, rows: DataFrame, *, progress: int | None = None) -> None:
-        """Add the rows, creating the table if it is absent."""
+    def append(self, rows: DataFrame, *, progress: int | None = None, after: Sequence[Callable[[], None]] = ()) -> None:
+        """Add the rows, creating the table if it is absent.
+
+        The actions in `after` run while the rows are written, and the rows are only published if all of them succeed.
+        """
         with self._turn:
             state = self.state()
             if state.has_reached(progress):
                 return
-            name, count = self._write(rows, state)
+            (name, count), *_ = run_together(self.spark, [lambda: self._write(rows, state), *after])
             if count:
                 grown = {"rows": state.rows + count, "appended_rows": state.appended_rows + count}
                 state = state._replace(appends=[*state.appends, name], **grown)

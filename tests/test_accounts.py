@@ -48,7 +48,7 @@ class TestStatements:
         renter, statements = read_tables(spark, tiny_dir, "renter", "renter_changes")
         book = CustomerBook(spark, out)
         book.initialize(renter)
-        with stopped_at(book.customers, "merge"):
+        with stopped_at(book.customers.stored, "_publish"):
             book.apply(statements.orderBy("change_id").limit(40))
         book.apply(statements)
         assert_book_equals_replay(book, tiny_dir)

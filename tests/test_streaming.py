@@ -8,6 +8,8 @@ from decimal import Decimal
 from time import sleep
 from unittest.mock import patch
 
+import pytest
+
 from tallyhouse.market.feeds import BARS
 from tallyhouse.market.store import MarketStore
 from tallyhouse.migration.replica import Replica
@@ -93,7 +95,13 @@ def test_the_audit_stream_equals_a_replay_although_a_batch_was_cut_short(spark,
     statements = random_statements(seed=4, count=120)
     source = write_tables(tmp_path / "source", renter=[{"customer_id": 1}], renter_changes=statements)
     landing = land(tmp_path, renter_changes=statements[:60])
-    with stopped_at(KeyedTable, "merge"):
+
+    def log_and_stop(*_, after, **__):
+        for log in after:
+            log()
+        raise InterruptedError("stopped")
+
+    with patch.object(KeyedTable, "merge", log_and_stop), pytest.raises(Exception, match="stopped"):
         jobs.follow_customer_changes(spark, source, landing, out)
     land(tmp_path, renter_changes=statements[50:])
     audit = jobs.follow_customer_changes(spark, source, landing, out)
