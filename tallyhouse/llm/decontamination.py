@@ -36,40 +36,42 @@ def find_contamination(
     `item_id` as text) with such a window; the hit `spans`, as half-open ranges of word numbers from 0; and
     `contaminated`: at least one word in `one_word_in` is hit.
 
-    A null text has no words, an item without an id hits without being named, and repeated rows count once. Other
-    columns are not read. Windows beyond `max_broadcast_bytes` are split into parts of that size, with a scan for each.
-    An empty benchmark hits nothing, and an empty corpus gives no rows.
+    A null text has no words, an item without an id hits without being named, and repeated rows count once. Different
+    texts with the same `doc_id`, or with none, get a row each, told apart by `text_hash`. Other columns are not read.
+    Windows beyond `max_broadcast_bytes` are split into parts of that size, with a scan for each. An empty benchmark
+    hits nothing, and an empty corpus gives no rows.
     """
     windows, measured = pin_and_measure(
         _windows(benchmark, window), shortest=F.min(F.size("window")), bytes=F.sum(_bytes_in_memory())
     )
     parts = math.ceil((measured["bytes"] or 1) / max_broadcast_bytes)
-    words = docs.select("doc_id", _words("text").alias("words"))
+    words = docs.select("doc_id", _text_hash(), _words("text").alias("words"))
     part_of_window = F.pmod(F.xxhash64("window"), F.lit(parts))
     scans = (_scan(words, windows.where(part_of_window == part), measured["shortest"] or 1) for part in range(parts))
 
-    occurrence = F.when(F.col("end").isNotNull(), F.struct("start", "end"))
-    found = reduce(DataFrame.union, scans).groupBy("doc_id")
+    found = reduce(DataFrame.union, scans).groupBy("doc_id", "text_hash")
     report = found.agg(
         F.max("n_words").cast("bigint").alias("n_words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        _merged(F.sort_array(F.collect_set(occurrence))).alias("spans"),
-    )
+        F.sort_array(F.collect_list("start")).alias("starts"),
+        F.sort_array(F.collect_list("end")).alias("ends"),
+    ).withColumn("spans", _merged(F.col("starts"), F.col("ends")))
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     contaminated = (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words"))
-    counted = report.select("doc_id", "n_words", n_hit.alias("n_hit"), "items", "spans")
-    return counted.withColumn("contaminated", contaminated)
+    judged = report.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
+    return judged.select("doc_id", "n_words", "n_hit", "items", "spans", "contaminated", "text_hash")
 
 
 def drop_contaminated(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The unchanged rows that the `report` of `find_contamination` does not call contaminated."""
+    """The unchanged rows whose `doc_id` is null or not called contaminated by the `report` of `find_contamination`."""
     return without_ids(docs, report.where("contaminated"))
 
 
 def cut_contaminated_spans(docs: DataFrame, report: DataFrame) -> DataFrame:
     """All rows, with each hit word of the `report` and the separators after it cut out of `text`."""
-    hits = pin(report.where(F.col("n_hit") > 0).select("doc_id", "spans"))
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(hits, "doc_id", "left")
+    hits = pin(report.where(F.col("n_hit") > 0).select(F.struct("doc_id", "text_hash").alias("key"), "spans"))
+    keyed = docs.select(F.struct("doc_id", _text_hash()).alias("key"), F.struct("*").alias("row"))
+    joined = keyed.join(hits, "key", "left")
     is_hit, text = F.col("spans").isNotNull(), F.col("row.text")
     pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.size("pieces"))
@@ -79,6 +81,10 @@ def cut_contaminated_spans(docs: DataFrame, report: DataFrame) -> DataFrame:
     return joined.withColumn("pieces", F.when(is_hit, pieces)).select(row.alias("row")).select("row.*")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(or_empty("text")).alias("text_hash")
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(f"[^{_SEPARATORS}]+"), 0)
 
@@ -106,35 +112,23 @@ def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
         return F.xxhash64(*(F.get(words, start + ahead) for ahead in range(shortest)))
 
     openings = windows.select(opening("window", F.lit(0)).alias("opening"), F.size("window").alias("length")).distinct()
-    positions = docs.select("doc_id", "words", F.posexplode_outer("words").alias("start", "word"))
+    positions = docs.select("*", F.posexplode_outer("words").alias("start", "word"))
     probed = positions.withColumn("opening", opening("words", F.col("start")))
     suspects = probed.join(F.broadcast(openings), "opening", "left")
     spelled_out = suspects.withColumn("window", F.slice("words", F.col("start") + 1, F.col("length")))
     verified, is_hit = spelled_out.join(F.broadcast(windows), "window", "left"), F.col("items").isNotNull()
     return verified.where(is_hit | (F.coalesce("start", F.lit(0)) == 0)).select(
         "doc_id",
+        "text_hash",
         F.size("words").alias("n_words"),
-        "start",
+        F.when(is_hit, F.col("start")).alias("start"),
         F.when(is_hit, F.col("start") + F.col("length")).alias("end"),
         "items",
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
-
-    def state(closed: Column, start: Column, end: Column) -> Column:
-        return F.struct(closed.alias("closed"), F.struct(start.alias("start"), end.alias("end")).alias("open"))
-
-    def close(so_far: Column) -> Column:
-        closed, last = so_far["closed"], so_far["open"]
-        return F.when(last["end"] > last["start"], F.array_append(closed, last)).otherwise(closed)
-
-    def step(so_far: Column, span: Column) -> Column:
-        last = so_far["open"]
-        extended = state(so_far["closed"], last["start"], F.greatest(last["end"], span["end"]))
-        opened = state(close(so_far), span["start"], span["end"])
-        return F.when(span["start"] <= last["end"], extended).otherwise(opened)
-
-    nothing = state(F.array().cast("array<struct<start:int, end:int>>"), F.lit(0), F.lit(0))
-    return F.aggregate(spans, nothing, step, close)
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of spans whose starts and ends were sorted apart. It has a gap where a start exceeds the end before."""
+    opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

@@ -11,7 +11,7 @@ from tallyhouse.llm.duckdb_sql import BENCHMARK_CONTAMINATION
 from tallyhouse.llm.queries import benchmark_contamination
 from tallyhouse.llm.tables import CORPUS_TABLES
 from tallyhouse.sources.literals import from_rows
-from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.comparing import assert_matches_sql, in_order, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes
 
 
@@ -72,6 +72,21 @@ def test_the_limit_odd_texts_repeated_rows_and_clashing_columns(spark):
     assert rows_of(drop_contaminated(docs, report)) == rows_of(docs.where("doc_id IS DISTINCT FROM 20"))
 
 
+def test_different_texts_under_one_id_or_none_are_reported_apart(spark):
+    rows = [(doc_id, text) for doc_id in (1, None) for text in ("key fact w w", "w w key fact", "clean")]
+    docs = with_clashes(documents(spark, rows), "text_hash starts ends")
+    report = find_contamination(docs, benchmark(spark, [(1, "key fact")]))
+    expected = [(doc_id, *counts) for doc_id in (1, None) for counts in ((4, 2), (4, 2), (1, 0))]
+    assert rows_of(report.select("doc_id", "n_words", "n_hit")) == in_order(expected)
+    left = [(doc_id, text) for doc_id in (1, None) for text in ("w w", "w w ", "clean")]
+    assert rows_of(cut_contaminated_spans(docs, report).select("doc_id", "text")) == in_order(left)
+
+
+def test_a_long_text_with_a_separate_hit_at_every_other_word(spark):
+    (found,) = find_contamination(documents(spark, ["yes w " * 60_000]), benchmark(spark, [(1, "Yes")])).collect()
+    assert found.spans == [(start, start + 1) for start in range(0, 120_000, 2)] and found.n_hit == 60_000
+
+
 def test_cutting_spans_leaves_the_rest_as_it_was(spark):
     texts = ['"So: Key, fact! And key fact key fact; Done."', "key fact", "- clean -", None]
     docs = with_clashes(documents(spark, texts), "spans pieces row")
@@ -82,4 +97,5 @@ def test_cutting_spans_leaves_the_rest_as_it_was(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert find_contamination(documents(spark, ["a b"]), benchmark(spark, [])).collect() == [(0, 2, 0, [], [], False)]
+    report = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
+    assert report.drop("text_hash").collect() == [(0, 2, 0, [], [], False)]
