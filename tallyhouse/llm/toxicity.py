@@ -2,6 +2,9 @@
 
 The weights are learned by FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013). Each
 feature has a learning rate of its own, and the L1 penalty leaves all but a few hundred weights at exactly zero.
+
+A few hundred labels are soon learned by heart from chance words. So each feature is first scaled by how much more often
+toxic texts hold it (after Wang and Manning, "Baselines and bigrams", 2012), and the penalty removes the others first.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +31,22 @@ _HALF_BITS = 21
 _FIRST_PAIR, _BIAS = 1 << _HALF_BITS, 2 << _HALF_BITS
 _FEATURE_BITS = _BIAS.bit_length()
 
-_STEM_LENGTH, _MOST_SKIPPED = 4, 2
+_SHORTEST_STEM, _LONGEST_STEM, _MOST_SKIPPED = 3, 7, 2
 
 # A text has three times as many pairs as words, most of them seen once. At full value they would be learned by heart.
 _PAIR_VALUE = 0.3
 
+# The scale of a feature that says nothing for toxicity, and how many average texts every feature's counts start from.
+_LEAST_SCALE, _PRIOR_HOLDERS = 0.5, 20
+
 
 @dataclass(frozen=True)
 class Ftrl:
     """The settings of FTRL-proximal. A small sample is passed over more often, until about `updates` were made."""
 
-    alpha: float = 0.7
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 8.0
     l2: float = 0.1
     updates: int = 30_000
     max_epochs: int = 12
@@ -76,19 +82,21 @@ def train_toxicity_model(
     """Learn from the `text` of `docs` and the column `toxic` (0 or 1) of `labels`, matched by `doc_id`.
 
     FTRL is sequential, so one task streams through a sample of at most `max_examples` labelled documents. Null labels
-    are skipped, repeated rows count once, and of conflicting labels the higher holds. Without any label the model
-    finds nothing toxic.
+    are skipped and repeated rows count once. Of conflicting labels the higher holds, and of conflicting texts the last
+    in sort order. Without any label the model finds nothing toxic.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = F.broadcast(bounded_sample(known, max_examples, "doc_id"))
-    texts = docs.select("doc_id", python_text("text").alias("text")).join(sample, "doc_id").distinct()
+    labelled = docs.select("doc_id", python_text("text").alias("text")).join(sample, "doc_id")
+    texts = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples, measured = pin_and_measure(texts, examples=F.count("*"), toxic=F.count_if(F.col("toxic") == 1))
 
-    epochs = min(settings.max_epochs, math.ceil(settings.updates / max(measured["examples"], 1)))
-    prior = math.log((measured["toxic"] + 1) / (measured["examples"] - measured["toxic"] + 9))
-    passes = examples.coalesce(1).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    shuffled = passes.sortWithinPartitions("epoch", F.xxhash64("epoch", "doc_id"), "text").select("text", "toxic")
-    fitted = map_batches(shuffled, lambda batches: _fit(batches, settings, prior), "feature int, weight double")
+    count, toxic = measured["examples"], measured["toxic"]
+    epochs = min(settings.max_epochs, math.ceil(settings.updates / max(count, 1)))
+    prior = math.log((toxic + 1) / (count - toxic + 9))
+    passes = examples.coalesce(1).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs))))
+    shuffled = passes.sortWithinPartitions("epoch", F.xxhash64("epoch", "doc_id"), "doc_id").select("text", "toxic")
+    fitted = map_batches(shuffled, lambda batches: _fit(batches, count, settings, prior), "feature int, weight double")
     table = fitted.toArrow()
     return ToxicityModel(table["feature"].to_numpy(), table["weight"].to_numpy())
 
@@ -110,19 +118,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text", thr
     return score_toxicity(wrapped, model, threshold=threshold).where(F.col("predicted") == 0).select("row.*")
 
 
-def _fit(batches: Iterator[pa.RecordBatch], settings: Ftrl, prior: float) -> Iterator[dict]:
+def _fit(batches: Iterator[pa.RecordBatch], count: int, settings: Ftrl, prior: float) -> Iterator[dict]:
+    """The first pass over the `count` examples sets the scales. They end up in the weights, so scoring needs none."""
+    examples = _examples(batches)
+    scales = _scales(islice(examples, count))
     z, root_n = np.zeros((2, _BIAS + 1), np.float32)
+    for own, unscaled, label in examples:
+        value, own_z, old_root = unscaled * scales[own], z[own], root_n[own]
+        weights = settings.weights(own_z, old_root)
+        gradient = (sigmoid(weights @ value + prior) - label) * value
+        root_n[own] = new_root = np.sqrt(old_root**2 + gradient**2)
+        z[own] = own_z + gradient - (new_root - old_root) / settings.alpha * weights
+    used = np.union1d(np.flatnonzero(np.abs(z) > settings.l1), [_BIAS])
+    yield {"feature": used, "weight": settings.weights(z[used], root_n[used]) * scales[used] + prior * (used == _BIAS)}
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The distinct features of each text, their values, and its label."""
     for chunk in text_chunks(batches):
         text, features, values = _features(chunk["text"].to_pylist())
         for (first, last), label in zip(pairwise(run_bounds(text)), chunk["toxic"].to_pylist(), strict=True):
-            own, value = features[first:last], values[first:last]
-            own_z, old_root = z[own], root_n[own]
-            weights = settings.weights(own_z, old_root)
-            gradient = (sigmoid(weights @ value + prior) - label) * value
-            root_n[own] = new_root = np.sqrt(old_root**2 + gradient**2)
-            z[own] = own_z + gradient - (new_root - old_root) / settings.alpha * weights
-    used = np.union1d(np.flatnonzero(np.abs(z) > settings.l1), [_BIAS])
-    yield {"feature": used, "weight": settings.weights(z[used], root_n[used]) + prior * (used == _BIAS)}
+            yield features[first:last], values[first:last], label
+
+
+def _scales(examples: Iterator[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """Per feature, the least scale plus the smoothed log ratio of its shares in toxic and clean texts, if positive."""
+    clean, toxic = np.zeros((2, _BIAS + 1), np.float32)
+    for features, _, label in examples:
+        (toxic if label else clean)[features] += 1
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    ratios = (toxic / share + _PRIOR_HOLDERS) / (clean / (1 - share) + _PRIOR_HOLDERS)
+    scales = _LEAST_SCALE + np.log(np.maximum(ratios, 1))
+    scales[_BIAS] = 1
+    return scales
 
 
 def _features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +171,8 @@ def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     text, texts = owners(words.bounds), len(words.bounds) - 1
     yield np.arange(texts), np.full(texts, _BIAS)
     yield text, _bucket(words.hashes)
-    yield text, _bucket(words.stems(_STEM_LENGTH))
+    for stemmed, stems in words.stems(_SHORTEST_STEM, _LONGEST_STEM):
+        yield text[stemmed], _bucket(stems)
     for distance in range(1, _MOST_SKIPPED + 2):
         inside = text[:-distance] == text[distance:]
         pairs = mix(words.hashes[:-distance] * GOLDEN + words.hashes[distance:] + np.uint64(distance > 1))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 
@@ -48,13 +48,16 @@ class Words:
         starts, ends = np.flatnonzero(in_word & apart[:-1]), np.flatnonzero(in_word & apart[1:]) + 1
         return cls(codes, text_bounds, starts, ends, _hashes(codes, starts, ends), np.searchsorted(starts, text_bounds))
 
-    def stems(self, length: int) -> np.ndarray:
-        """A hash of the first `length` characters of each word."""
-        hashes = np.zeros(len(self.starts), np.uint64)
-        for place in range(length):
-            hashes += np.where(self.starts + place < self.ends, self.codes.take(self.starts + place, mode="clip"), 0)
-            hashes *= GOLDEN
-        return mix(hashes)
+    def stems(self, shortest: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length in turn, the words that are at least as long and a hash of so many first characters."""
+        words, hashes = np.arange(len(self.starts)), np.zeros(len(self.starts), np.uint64)
+        sizes = self.ends - self.starts
+        for length in range(1, longest + 1):
+            going_on = np.flatnonzero(sizes[words] >= length)
+            words = words[going_on]
+            hashes = (hashes[going_on] + self.codes[self.starts[words] + length - 1]) * GOLDEN
+            if length >= shortest:
+                yield words, mix(hashes)
 
 
 def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

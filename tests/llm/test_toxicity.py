@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tallyhouse.llm.queries import toxicity_scores
+from tallyhouse.llm.tables import held_out, read_corpus_table
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tallyhouse.sources.literals import from_rows
 from tests.comparing import records_of, rows_of
@@ -56,6 +57,22 @@ def test_held_out_documents_of_the_corpus(spark, large_dir):
     assert caught > 0.9 * (caught + judged.count((1, 0))) and caught > 0.95 * (caught + judged.count((0, 1)))
 
 
+def test_three_hundred_labels_catch_most_toxic_documents_of_a_larger_corpus(spark, data_dir, large_dir):
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.where(~held_out()))
+    docs, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
+    judged = rows_of(score_toxicity(docs.join(labels, "doc_id").where(held_out()), model).select("toxic", "predicted"))
+    caught = judged.count((1, 1))
+    assert caught > 0.75 * (caught + judged.count((1, 0))) and caught > 0.95 * (caught + judged.count((0, 1)))
+
+
+def test_many_texts_under_one_id_are_one_example(spark):
+    labels = from_rows(spark, [(0, 1)], LABELS)
+    crowded = train_toxicity_model(documents(spark, [(0, f"blockhead {number}") for number in range(100)]), labels)
+    single = train_toxicity_model(documents(spark, ["blockhead 99"]), labels)
+    assert crowded.weights.tolist() == single.weights.tolist()
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     docs = documents(spark, [*ODD_TEXTS, (5, "x"), (None, "x"), (20, "kind words " * 60_000 + "BLOCKHEAD")])
     docs = with_clashes(docs, "score predicted row")
