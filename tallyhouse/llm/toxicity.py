@@ -147,8 +147,9 @@ def _scales(examples: Iterator[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarra
     for features, _, label in examples:
         (toxic if label else clean)[features] += 1
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    ratios = (toxic / share + _PRIOR_HOLDERS) / (clean / (1 - share) + _PRIOR_HOLDERS)
-    scales = _LEAST_SCALE + np.log(np.maximum(ratios, 1))
+    scales, seen = np.full(_BIAS + 1, _LEAST_SCALE, np.float32), np.flatnonzero(toxic)
+    ratios = (toxic[seen] / share + _PRIOR_HOLDERS) / (clean[seen] / (1 - share) + _PRIOR_HOLDERS)
+    scales[seen] += np.log(np.maximum(ratios, 1))
     scales[_BIAS] = 1
     return scales
 
