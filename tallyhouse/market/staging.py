@@ -1,6 +1,7 @@
 """The hand-over between fetching and loading: records as JSON lines, in one folder per batch."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import EXACT_JSON, row_json
 from tallyhouse.operators.partitions import for_partitioned_write
+from tallyhouse.plans.together import run_together
 from tallyhouse.sources import folders
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.schemas import as_struct
@@ -16,14 +18,16 @@ from tallyhouse.sources.schemas import as_struct
 def stage(records: DataFrame, schema: str, fetched: DataFrame, batch: Column, folder: str) -> list[str]:
     """Write the records into a folder for each `batch` that occurs in `fetched`, and return the batches' names.
 
-    Staging a batch again replaces it and no other. Every batch has a line `[]`, which reads as no record, so that a
-    run without records can be told from one that never happened.
+    Staging a batch again replaces it and no other; its earlier files are set aside, not deleted. Every batch has a line
+    `[]`, which reads as no record, so that a run without records can be told from one that never happened.
     """
     filled = records.select(batch.alias("batch"), row_json(F.struct(*as_struct(schema).names)).alias("line"))
     runs = fetched.select(batch.alias("batch"), F.lit("[]").alias("line")).distinct()
+    _set_aside_earlier(runs, folder)
     staged = Observation()
     lines = for_partitioned_write(filled.union(runs), "batch", "line")
     writer = lines.observe(staged, F.collect_set("batch").alias("batches")).write
+    # Nothing is left to overwrite. The mode keeps the files of a killed job from being committed by the next.
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(folder)
     return sorted(staged.get["batches"])
 
@@ -41,3 +45,10 @@ def read_staged(spark: SparkSession, schema: str, folder: str, batches: Collecti
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"Staged batch not found at {error.getMessageParameters()['path']}") from None
+
+
+def _set_aside_earlier(runs: DataFrame, folder: str) -> None:
+    spark = runs.sparkSession
+    if present := {f"{folder}/{name}" for name in folders.child_names(spark, folder)}:
+        wanted = {folders.partition_folder(spark, folder, "batch", run.batch) for run in runs.collect()}
+        run_together(spark, [partial(folders.set_aside, spark, path) for path in present & wanted])

@@ -1,11 +1,13 @@
 """CSV, JSON lines and Parquet output, with options under which every text survives a write and a read.
 
-A writer refuses a folder that already exists, unless it is told to `overwrite` it.
+A writer refuses a folder that already exists, unless it is told to `overwrite` it. Even then nothing is deleted: the
+earlier folder stays in place until the new one is complete, and is then set aside.
 """
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.rows import EXACT_JSON
@@ -26,7 +28,8 @@ _UNUSED_NULL_TOKEN = "\uffff\ufffe"
 
 def write_csv(df: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write the rows to a folder as UTF-8 CSV, each file with a header."""
-    _writer(df, path, overwrite).options(**_CSV, timestampNTZFormat=EXACT_JSON["timestampNTZFormat"]).csv(path)
+    writer = df.write.options(**_CSV, timestampNTZFormat=EXACT_JSON["timestampNTZFormat"])
+    _write(df.sparkSession, writer.csv, path, overwrite)
 
 
 def read_csv(
@@ -55,7 +58,7 @@ def read_csv(
 
 def write_json_lines(df: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write the rows to a folder as one JSON object per line."""
-    _writer(df, path, overwrite).options(**EXACT_JSON).json(path)
+    _write(df.sparkSession, df.write.options(**EXACT_JSON).json, path, overwrite)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -66,12 +69,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | N
 
 def write_output(df: DataFrame, path: str, *, overwrite: bool = False) -> DataFrame:
     """Write the rows to a folder as Parquet, and return them as read from there."""
-    _writer(df, path, overwrite).parquet(path)
+    _write(df.sparkSession, df.write.parquet, path, overwrite)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _writer(df: DataFrame, path: str, overwrite: bool) -> DataFrameWriter:
-    if overwrite:
-        return df.write.mode("overwrite")
-    folders.require_absent(df.sparkSession, path)
-    return df.write
+def _write(spark: SparkSession, save: Callable[[str], None], path: str, overwrite: bool) -> None:
+    if overwrite and folders.exists(spark, path):
+        draft = folders.beside(path, f"_draft-{uuid.uuid4().hex}")
+        save(draft)
+        folders.set_aside(spark, path)
+        folders.move(spark, draft, path)
+        spark.catalog.refreshByPath(path)
+    else:
+        folders.require_absent(spark, path)
+        save(path)

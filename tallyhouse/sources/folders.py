@@ -1,5 +1,6 @@
 """Paths on whatever file system the cluster is configured for: local, HDFS or an object store."""
 
+import posixpath
 import uuid
 from contextlib import closing
 from datetime import UTC, datetime
@@ -73,6 +74,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
+def beside(path: str, name: str) -> str:
+    """The path of `name` in the folder that holds `path`."""
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), name)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free the path for newer output. What it holds is kept beside it, below `_replaced`, which readers skip."""
+    kept = for_this_run(beside(path, "_replaced"))
+    make_folder(spark, kept)
+    move(spark, path, f"{kept}/{posixpath.basename(path.rstrip('/'))}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = resolve(spark, path)

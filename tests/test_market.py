@@ -192,6 +192,7 @@ def test_staging_a_run_again_replaces_only_its_batch(spark, out):
     assert stage((1, 1, "a:1", ["A"], time, 3.0)) == [("a:1", 3.0), ("a:2", 2.0)]
     assert stage((2, 2, "a:2", ["A"], None, None), (3, 3, "a:3", ["A"], None, None)) == [("a:1", 3.0)]
     assert len(list(Path(out).glob("batch=*"))) == 3
+    assert len({part.parent for part in Path(out).glob("_replaced/*/batch=*/part-*")}) == 2
     with pytest.raises(FileNotFoundError, match="Staged batch"):
         downloads.read_staged_bars(spark, out, ["1min@a:1", "1min@never"])
 

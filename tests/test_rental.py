@@ -110,7 +110,9 @@ def test_spend_quantiles_are_within_a_percentage_point(spark, data_dir, awkward_
 def test_a_report_run_replaces_its_earlier_output(spark, tiny_dir, awkward_dir, out):
     queries.rental_report_run(spark, tiny_dir, out)
     assert_matches_sql(queries.rental_report_run(spark, awkward_dir, out), awkward_dir, duckdb_sql.RENTAL_REPORT_RUN)
-    assert {path.name for path in Path(out).iterdir()} == {"films", "customers", "categories", "ratings"}
+    reports = {"films", "customers", "categories", "ratings"}
+    assert {path.name for path in Path(out).iterdir()} == {*reports, "_replaced"}
+    assert {path.name for path in Path(out).glob("_replaced/*/*")} == reports
 
 
 def test_repeated_roles_are_reported(spark, awkward_dir, out, caplog):

@@ -54,6 +54,18 @@ class TestFiles:
             assert rows_of(files.read_csv(spark, f"{out}/csv", schema, line_end="\n")) == in_order(rows)
         assert rows_of(files.read_json_lines(spark, f"{out}/json", table.schema)) == in_order(rows)
 
+    def test_overwriting_deletes_nothing_and_a_failure_leaves_the_earlier_output(self, spark, tmp_path):
+        path = str(tmp_path / "report")
+        files.write_output(spark.range(1), path)
+        (tmp_path / "report" / "_notes.txt").write_text("by hand")
+        with pytest.raises(Exception, match="stopped halfway"):
+            files.write_output(spark.range(2).where("raise_error('stopped halfway') IS NULL"), path, overwrite=True)
+        assert rows_of(spark.read.parquet(path)) == [(0,)]
+
+        assert rows_of(files.write_output(spark.range(5, 6), path, overwrite=True)) == [(5,)]
+        (kept,) = tmp_path.glob("_replaced/*/report")
+        assert (kept / "_notes.txt").read_text() == "by hand" and rows_of(spark.read.parquet(str(kept))) == [(0,)]
+
     def test_windows_line_endings_are_detected_and_types_inferred(self, spark, tmp_path):
         (tmp_path / "people.csv").write_bytes("id,name\r\n1,María\r\n".encode())
         people = files.read_csv(spark, str(tmp_path / "people.csv"))
