actor_info: shuffle titles once after the join

Symptom: actor_info wrote and read 46.5 MB of shuffle for 7 MB of input, about 6,600 MB per input GB.
Evidence: After the join every title was shuffled twice, by actor and category (19.1 MB) and again by actor (10.7 MB); the first partial aggregate only cut 393,955 rows to 296,486.
Fix: Partition the joined roles by actor before categories multiply them, so both groupings share one shuffle. Actors that would crowd a task are found in a sample and stay spread by category. No broadcast is added.
Effect: at 1 GB of input CPU 178 -> 191 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 86 -> 86 MB; at 6 GB of input CPU 497 -> 479 s, shuffle 3.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.25 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 230 -> 232 s, shuffle 0.54 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -3,14 +3,18 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.plans.sizes import fills_cluster, fits_broadcast
+from tallyhouse.plans.sizes import fills_cluster, fits_broadcast, shuffle_partitions
 
 _WRITERS_PER_FOLDER = 8
 
+_SAMPLE_FRACTION = 0.01
+# A key with fewer rows crowds no task, however small the partitions are, and the sample says little about it.
+_LEAST_HOT_ROWS = 10_000
+
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of the rows, by their unique `key`, ahead of costly work on each.
@@ -20,6 +24,23 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df if fills_cluster(df) else df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def is_hot(df: DataFrame, key: str) -> Column:
+    """Whether a row's `key` would fill over a tenth of a shuffle partition of `df`. Never null, even for a null key.
+
+    Such keys are found in a sample, and there can be no more than ten per partition, so none is left out. If all keys
+    together are small enough to broadcast, none is hot and nothing is read.
+    """
+    keys = df.select(key)
+    if fits_broadcast(keys):
+        return F.lit(False)
+    tenths = 10 * shuffle_partitions(df)
+    sample = keys.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("hash"))
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(tenths + 1).collect())
+    sampled = counts.pop(None, 0)
+    least = max(sampled / tenths, _LEAST_HOT_ROWS * _SAMPLE_FRACTION)
+    return F.xxhash64(key).isin([key_hash for key_hash, count in counts.items() if count > least])
+
+
 def for_partitioned_write(df: DataFrame, partition: str, *varied: str) -> DataFrame:
     """Gather the rows of each output folder in a few tasks, dealing them out by the `varied` columns.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import capitalize, full_name, join_sorted
 from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import is_hot
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.rental.films import per_category
 from tallyhouse.rental.totals import payments_per_film, total_paid
@@ -69,9 +70,19 @@ def film_casts(film: DataFrame, film_actor: DataFrame, capitalized_separator: st
 
 
 def filmographies(film: DataFrame, film_actor: DataFrame) -> DataFrame:
-    """Each actor's films as one text of 'category: title, title' groups; null for an actor without any."""
+    """Each actor's films as one text of 'category: title, title' groups; null for an actor without any.
+
+    One shuffle by actor serves both groupings, and moves a role once however many categories its film has. Actors
+    whose roles would crowd one task skip it, so that their titles are sorted in several tasks, by category.
+    """
     titles = film.select("film_id", "title", "categories")
-    titled = lookup(roles(film_actor), titles, "film_id", "left", keys_like=film_actor)
+    titled = lookup(roles(film_actor), titles, "film_id", "left", keys_like=film_actor).drop("film_id")
+    prolific = is_hot(film_actor, "actor_id")
+    by_actor = titled.where(~prolific).repartition("actor_id")
+    return _film_info(by_actor).unionByName(_film_info(titled.where(prolific)))
+
+
+def _film_info(titled: DataFrame) -> DataFrame:
     groups = (
         per_category(titled, keep_uncategorized=True)
         .groupBy(*ACTOR, "category")

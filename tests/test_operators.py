@@ -107,6 +107,18 @@ def test_losing_all_shuffle_output_halfway_changes_no_row(spark, skewed, as_if_l
     assert in_order([*first_half, *stream]) == rows_of(operator(skewed))
 
 
+def test_a_key_is_hot_from_a_tenth_of_a_partition_unless_its_rows_are_few(spark, as_if_large):
+    def hot_keys(rows):
+        percent = F.col("id") * 100 / rows
+        key = F.when(percent < 2, -1).when(percent < 2.8, -2).otherwise(F.col("id"))
+        keys = spark.range(rows).select(key.alias("key"))
+        return rows_of(keys.where(partitions.is_hot(keys, "key")).distinct())
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        assert hot_keys(3_000_000) == [(-1,)]
+        assert hot_keys(100_000) == []
+
+
 def test_first_and_latest_rows_stay_whole(spark):
     values = [("k", 2, None), ("k", 1, "a"), ("k", None, "b"), (None, 1, "c")]
     rows = from_rows(spark, values, "k string, n int, v string")

@@ -5,11 +5,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.stemming import with_stems
 from tallyhouse.functions.times import now
 from tallyhouse.quality.queries import rental_clean_load
-from tallyhouse.rental import duckdb_sql, queries, scheduled
+from tallyhouse.rental import actors, duckdb_sql, queries, scheduled
 from tallyhouse.rental.extract import RENTAL_TABLES, database_schema, extract_query, extract_table
 from tallyhouse.rental.search import ENGLISH_STOP_WORDS
 from tallyhouse.rental.sql_api import VIEWS, publish_rental_sql
@@ -19,8 +20,8 @@ from tallyhouse.sources.datasets import read_table, read_tables
 from tallyhouse.sources.literals import from_rows
 from tallyhouse.sources.schemas import SchemaMismatchError
 from tallyhouse.sources.stored import read_stored_table
-from tests.comparing import assert_matches_sql, in_order, records_of, rows_of
-from tests.tables import dicts, failing, frame, write_tables
+from tests.comparing import assert_matches_sql, in_order, plan_of, records_of, rows_of
+from tests.tables import dicts, failing, frame, settings, write_tables
 
 AUGUST = datetime(2022, 8, 1)
 
@@ -121,6 +122,72 @@ def test_repeated_roles_are_reported(spark, awkward_dir, out, caplog):
     assert "listed more than once" in caplog.text
 
 
+class TestFilmographies:
+    # All names and titles are made up for these tests.
+    FILM = "film_id bigint, title string, categories array<string>"
+    FILM_ACTOR = "actor_id bigint, first_name string, last_name string, film_id bigint"
+
+    @staticmethod
+    def of_numbered_films(spark, actor_id):
+        """The filmographies of 100,000 films in two categories, each with the one actor `actor_id`."""
+        ids = spark.range(0, 100_000, 1, 4).toDF("film_id")
+        film = ids.withColumns({"title": F.col("film_id").cast("string"), "categories": F.lit(["B", "A"])})
+        cast = ids.withColumns({"actor_id": actor_id, "first_name": F.lit("Ann"), "last_name": F.lit("Example")})
+        return actors.filmographies(film, cast)
+
+    def test_titles_are_shuffled_once_after_the_join_and_before_they_are_multiplied(self, spark, as_if_large):
+        plan = plan_of(self.of_numbered_films(spark, F.col("film_id") % 1000))
+        assert re.findall("Generate|Exchange|Union", plan.partition("Join")[0]) == ["Generate", "Exchange"]
+        assert "Broadcast" not in plan
+
+    @pytest.mark.parametrize("star", [-1, None])
+    def test_a_prolific_actor_stays_spread_by_category_and_keeps_every_film(self, spark, as_if_large, star):
+        film_id = F.col("film_id")
+        found = self.of_numbered_films(spark, F.when(film_id % 5 == 0, star).otherwise(film_id % 1000))
+        assert "REPARTITION_BY_COL" in plan_of(found)
+        assert re.search("Exchange hashpartitioning.*category", plan_of(found))
+
+        titles = defaultdict(list)
+        for n in range(100_000):
+            titles[n % 1000 if n % 5 else star].append(str(n))
+        texts = {actor: ", ".join(sorted(own)) for actor, own in titles.items()}
+        assert rows_of(found) == in_order((n, "Ann", "Example", f"A: {text}, B: {text}") for n, text in texts.items())
+
+    @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+    def test_null_repeated_and_empty_values(self, spark, tmp_path, broadcast_limit):
+        films = [
+            (1, "Twin", ["Noir", None, "Noir", "Noir Plus"]),
+            (2, "Twin", ["Noir"]),
+            (3, "Twice", ["Noir"]),
+            (3, "Twice", ["Noir"]),
+            (3, "Recut", ["Epic"]),
+            (4, None, ["Epic"]),
+            (5, "", [""]),
+            (6, "Unsorted", []),
+            (7, "Unsorted", None),
+            (None, "Unnumbered", ["Noir"]),
+        ]
+        credits = {
+            (1, "Ann", "Example"): ([1, 1, 2, 4], "Noir Plus: Twin, Noir: Twin, Twin"),
+            (1, "Ann", "Renamed"): ([2], "Noir: Twin"),
+            (2, None, None): ([3, 3], "Epic: Recut, Noir: Twice, Twice"),
+            (None, "", ""): ([5, None], ": "),
+            (3, "No", "Groups"): ([4, 6, 7, 99], None),
+            (4, "No", "Films"): ([None, None], None),
+        }
+        roles = [(*actor, film_id) for actor, (film_ids, _) in credits.items() for film_id in film_ids]
+        spark.createDataFrame(films, self.FILM).write.parquet(f"{tmp_path}/film.parquet")
+        spark.createDataFrame(roles, self.FILM_ACTOR).write.parquet(f"{tmp_path}/film_actor.parquet")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            found = rows_of(queries.actor_info(spark, str(tmp_path)))
+        assert found == in_order((*actor, text) for actor, (_, text) in credits.items())
+
+    @pytest.mark.parametrize(("roles", "expected"), [([], []), ([(1, 1)], [(1, "Ann", "Example", None)])])
+    def test_empty_tables(self, spark, tmp_path, as_if_large, roles, expected):
+        folder = write_tables(tmp_path, film=[], film_actor=dicts("actor_id film_id", *roles))
+        assert rows_of(queries.actor_info(spark, folder)) == expected
+
+
 class TestSearch:
     @pytest.fixture
     def films(self, spark, tmp_path):
